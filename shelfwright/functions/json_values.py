@@ -30,7 +30,7 @@ def is_whole(parsed: str, text: str) -> Column:
 
 def member_names(parsed: str, path: str) -> Column:
     """The names in the object at a path, those with null values included. Null if there is no object."""
-    return F.map_keys(F.try_variant_get(parsed, path, "map<string,boolean>"))
+    return F.map_keys(F.try_variant_get(parsed, path, "map<string,variant>"))
 
 
 def type_at(parsed: str, path: str) -> Column:

@@ -10,7 +10,8 @@ from shelfwright.functions.versions import is_live, runs_deleting_row, sunset_de
 from shelfwright.operators.documents import DroppedRows, search_documents
 from shelfwright.operators.flat import file_facts
 from shelfwright.operators.joins import skew_join
-from shelfwright.operators.scoping import run_scope
+from shelfwright.operators.releases import newest_release
+from shelfwright.operators.scoping import Scope
 from shelfwright.sources.staging import Staging
 
 
@@ -29,29 +30,25 @@ class ChangeSet:
 
 
 def change_set(
-    staging: Staging,
-    newest: Decimal | None,
-    public_id: str | None = None,
-    version: Decimal | None = None,
-    dropped: DroppedRows | None = None,
+    staging: Staging, scope: Scope, sunset: Decimal | None, dropped: DroppedRows | None = None
 ) -> ChangeSet:
-    """The changes of a run over the whole catalog, one public id or one release.
-
-    The run deletes the files that its version sunsets, or without a version those that the ``newest``
-    release sunsets. Files sunset earlier are not looked at again.
-    """
-    staging, published = run_scope(staging, public_id, version)
-    deleting = newest if version is None else version
-    is_due = F.lit(False)
-    if deleting is not None:
-        is_due = version_equals("release_sunset_version", sunset_deleted_by(deleting))
-    due = skew_join(staging.ar_file_info.where(is_due), sole_files(staging), "file_id")
+    """The documents in scope, and the deletes for one sunset. Files sunset earlier are not looked at again."""
+    in_scope = scope.narrow(staging)
+    candidates = staging if scope.public_ids is None else in_scope
+    is_due = F.lit(False) if sunset is None else version_equals("release_sunset_version", sunset)
+    due = skew_join(candidates.ar_file_info.where(is_due), sole_files(candidates), "file_id")
     return ChangeSet(
-        updates=search_documents(file_facts(staging, published), dropped),
+        updates=search_documents(file_facts(in_scope), dropped),
         deletes=due.select(F.col("dl_file_id").alias("doc_id")),
     )
 
 
+def due_sunset(staging: Staging, scope: Scope) -> Decimal | None:
+    """The sunset that a run deletes: that of its version, or else that of the newest release, if any."""
+    version = newest_release(staging) if scope.version is None else scope.version
+    return None if version is None else sunset_deleted_by(version)
+
+
 def sole_files(staging: Staging) -> DataFrame:
     """The files that have their public id to themselves, which are the only ones that a run deletes.
 

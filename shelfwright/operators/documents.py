@@ -72,7 +72,7 @@ def fold_facts(facts: DataFrame, dropped: DroppedRows | None = None, **aggregate
     """One row per document, with its ``first`` flat row, its number of flat rows and further aggregates."""
     groups = facts.groupBy(*_release_key(facts), "dl_file_id").agg(
         F.min("release").alias("first"),
-        F.sum(F.when(F.col("release").isNotNull(), F.col("n_rows"))).alias("n_rows"),
+        F.sum(F.when(F.col("is_release"), F.col("n_rows"))).alias("n_rows"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     return (dropped.watch(groups) if dropped else groups).where(F.col("dl_file_id").isNotNull())
@@ -90,7 +90,7 @@ def search_documents(facts: DataFrame, dropped: DroppedRows | None = None) -> Da
         facts,
         dropped,
         citations=F.sort_array(F.collect_set("citation")),
-        runs=F.sort_array(F.collect_list(F.when(F.col("participant").isNotNull(), run))),
+        runs=F.sort_array(F.collect_list(F.when(F.col("is_link"), run))),
     )
     slots = F.flatten(F.transform("runs", lambda run: F.array_repeat(run["participant"], run["length"])))
     fields = {name: F.col(f"first.{name}") for name in FIRST_ROW_FIELDS} | {

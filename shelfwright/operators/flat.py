@@ -1,11 +1,13 @@
 """The catalog's central join, in full and in factored form.
 
 A *flat row* combines a file with one of its participants, one of its DOI links (or none, if it has no
-link) and one of its release rows with that row's metadata. Repeated links multiply. Every document is
+link) and one of its live release rows with that row's metadata. Repeated links multiply. Every document is
 defined over the flat rows of a public id, taken in ``ROW_ORDER``.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.versions import is_live
@@ -32,6 +34,8 @@ FLAT_COLUMNS = (
     "tissue_source",
 )
 
+_LINK, _RELEASE, _CITATION = range(3)
+
 
 def participant_links(staging: Staging) -> DataFrame:
     """The links to known participants, with their values."""
@@ -43,76 +47,89 @@ def doi_links(staging: Staging) -> DataFrame:
     return staging.doi_files.join(staging.doi, "doi_id", "left")
 
 
-def classified_releases(staging: Staging, published: Column | None = None) -> DataFrame:
-    """The release rows that count as ``published``, by default the live ones, with their known metadata."""
-    rows = staging.ar_file_info.where(is_live() if published is None else published)
-    return rows.join(staging.metadata_type, "metadata_type_id")
+def classified_releases(staging: Staging) -> DataFrame:
+    """The live release rows that have known metadata, with its values."""
+    return staging.ar_file_info.where(is_live()).join(staging.metadata_type, "metadata_type_id")
 
 
-def flat_join(staging: Staging, published: Column | None = None) -> DataFrame:
+def flat_join(staging: Staging) -> DataFrame:
     """All flat rows, with the columns of all seven tables. The longest link table is joined last."""
-    releases = skew_join(classified_releases(staging, published), doi_links(staging), "file_id", "left")
+    releases = skew_join(classified_releases(staging), doi_links(staging), "file_id", "left")
     files = skew_join(releases, staging.data_file, "file_id")
     return skew_join(participant_links(staging), files, "file_id")
 
 
-def file_facts(staging: Staging, published: Column | None = None, per_release: bool = False) -> DataFrame:
+def file_facts(staging: Staging, per_release: bool = False) -> DataFrame:
     """What the flat rows say, without multiplying them out.
 
     A file with P participant links, D DOI links and R release rows has P * D * R flat rows but only
     P + D + R facts. Each fact has ``dl_file_id``, ``file_id``, ``n_rows`` (the number of flat rows that it
     appears in) and one of these structs:
 
-    - ``participant``: a participant link and the participant's values;
-    - ``citation``: a DOI link. The release facts of a file without links carry one too, with a null DOI;
-    - ``release``: a release row, with metadata and file values. The least belongs to the first flat row.
+    - ``participant``, where ``is_link``: a participant link and the participant's values;
+    - ``release``, where ``is_release``: a release row with its metadata and its file's values. Of a public
+      id's, the least belongs to its first flat row;
+    - ``citation``: a DOI link. The release facts of a file without links carry one too, with a null DOI.
 
     Files without flat rows have no facts. Files without a public id keep only their release facts, which
     is enough to count their rows. With ``per_release`` the facts are given once for each release of the
     file, named in ``source_release``, as if that release were the only one.
     """
-    releases = classified_releases(staging, published)
-    facts = skew_join(_unweighted_facts(staging, releases), _counted_files(staging, releases, per_release), "file_id")
-    is_link, is_release = F.col("participant").isNotNull(), F.col("release").isNotNull()
+    facts = skew_join(_unweighted_facts(staging), _counted_files(staging, per_release), "file_id")
+    is_link, is_release = F.col("kind") == _LINK, F.col("kind") == _RELEASE
     if per_release:
         facts = facts.where(~is_release | (F.col("release.release_version") == F.col("source_release")))
     n_links, n_releases, n_dois = F.col("n_links"), F.col("n_releases"), F.greatest("n_dois", F.lit(1))
-    no_citation = F.struct(F.lit(None).cast("string").alias("doi"))
+    n_rows = (
+        F.when(is_link, n_releases * n_dois)
+        .when(is_release, n_links * n_dois)
+        .otherwise(n_links * n_releases)
+    )
+    no_citation = F.when(is_release & (F.col("n_dois") == 0), F.struct(F.lit(None).alias("doi")))
     return facts.where(is_release | F.col("dl_file_id").isNotNull()).select(
         *(["source_release"] if per_release else []),
         "dl_file_id",
         "file_id",
-        F.when(is_link, n_releases * n_dois)
-        .when(is_release, n_links * n_dois)
-        .otherwise(n_links * n_releases)
-        .alias("n_rows"),
+        n_rows.alias("n_rows"),
+        is_link.alias("is_link"),
+        is_release.alias("is_release"),
         "participant",
-        F.when(is_release & (F.col("n_dois") == 0), no_citation).otherwise(F.col("citation")).alias("citation"),
         F.when(is_release, F.struct("file_id", "release.*", *FILE_FIELDS)).alias("release"),
+        F.coalesce(no_citation, "citation").alias("citation"),
     )
 
 
-def _unweighted_facts(staging: Staging, releases: DataFrame) -> DataFrame:
-    participant = F.struct("participant_id", *PARTICIPANT_FIELDS).alias("participant")
-    citation = F.struct("doi").alias("citation")
-    release = F.struct("release_version", "metadata_type_id", *METADATA_FIELDS).alias("release")
-    return (
-        participant_links(staging)
-        .select("file_id", participant)
-        .unionByName(doi_links(staging).select("file_id", citation), allowMissingColumns=True)
-        .unionByName(releases.select("file_id", release), allowMissingColumns=True)
-    )
+def identifiers_of(facts: DataFrame) -> DataFrame:
+    """A row of ``doc_id`` with either a ``study_id`` or a ``doi`` for every fact that has one."""
+    identifiers = facts.selectExpr("dl_file_id AS doc_id", "participant.redcap_id AS study_id", "citation.doi")
+    return identifiers.where(F.coalesce("study_id", "doi").isNotNull())
+
+
+def _unweighted_facts(staging: Staging) -> DataFrame:
+    """Telling facts apart by ``kind``, not by which struct is null, lets Spark prune unused fields."""
 
+    def facts(rows: DataFrame, kind: int, name: str, *fields: str) -> DataFrame:
+        return rows.select("file_id", F.lit(kind).alias("kind"), F.struct(*fields).alias(name))
 
-def _counted_files(staging: Staging, releases: DataFrame, per_release: bool) -> DataFrame:
+    release_fields = ("release_version", "metadata_type_id", *METADATA_FIELDS)
+    links = facts(participant_links(staging), _LINK, "participant", "participant_id", *PARTICIPANT_FIELDS)
+    releases = facts(classified_releases(staging), _RELEASE, "release", *release_fields)
+    citations = facts(doi_links(staging), _CITATION, "citation", "doi")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [links, releases, citations])
+
+
+def _counted_files(staging: Staging, per_release: bool) -> DataFrame:
     """The files that have flat rows, with the number of their links and release rows."""
-    links = participant_links(staging).select("file_id", F.lit(1).alias("is_link"), F.lit(0).alias("is_doi"))
     link_counts = (
-        links.union(staging.doi_files.select("file_id", F.lit(0), F.lit(1)))
+        participant_links(staging)
+        .selectExpr("file_id", "1 AS links", "0 AS dois")
+        .union(staging.doi_files.selectExpr("file_id", "0", "1"))
         .groupBy("file_id")
-        .agg(F.sum("is_link").alias("n_links"), F.sum("is_doi").alias("n_dois"))
+        .agg(F.sum("links").alias("n_links"), F.sum("dois").alias("n_dois"))
         .where(F.col("n_links") > 0)
     )
     by_release = [F.col("release_version").alias("source_release")] if per_release else []
-    release_counts = releases.groupBy("file_id", *by_release).agg(F.count("*").alias("n_releases")).dropna()
-    return staging.data_file.join(release_counts, "file_id").join(link_counts, "file_id")
+    release_counts = (
+        classified_releases(staging).groupBy("file_id", *by_release).agg(F.count("*").alias("n_releases"))
+    )
+    return staging.data_file.join(release_counts.dropna(), "file_id").join(link_counts, "file_id")

@@ -16,7 +16,7 @@ from shelfwright.operators.joins import skew_join
 from shelfwright.storage.scratch import checkpoint, materialize
 
 # A group of more rows than this is spread over several tasks.
-MAX_GROUP_ROWS = 50_000
+MAX_GROUP_ROWS = 20_000
 
 Order = Sequence[Column | str]
 

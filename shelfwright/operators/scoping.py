@@ -1,12 +1,17 @@
-"""Narrowing the catalog to the part that a run is about: some public ids, or one release."""
+"""Narrowing the catalog to the part that a run is about: some public ids, or some releases."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.versions import is_live, version_equals
+from shelfwright.functions.versions import in_force_at, is_live, optional_version, version_equals
 from shelfwright.operators.joins import skew_join
+from shelfwright.schemas import VERSION
 from shelfwright.sources.staging import Staging
 from shelfwright.storage.scratch import materialize_measured
 
@@ -16,21 +21,45 @@ MAX_BROADCAST_FILES = 1_000_000
 _FILE_LINK_TABLES = ("file_participant", "doi_files", "ar_file_info")
 
 
-def run_scope(staging: Staging, public_id: str | None, version: Decimal | None) -> tuple[Staging, Column]:
-    """The catalog that a run reads, and the condition on the release rows that it publishes.
+@dataclass(frozen=True)
+class Scope:
+    """What a run is about: the whole catalog, some public ids, or the release with some version."""
+
+    public_ids: tuple[str, ...] | None = None
+    version: Decimal | None = None
+
+    @classmethod
+    def parse(cls, public_ids: str | Sequence[str] | None = None, version: str | None = None) -> Scope:
+        """Check a caller's arguments. Ids are data and may hold any character; a bad version raises."""
+        ids = [public_ids] if isinstance(public_ids, str) else public_ids
+        return cls(None if ids is None else tuple(ids), optional_version(version))
+
+    def narrow(self, staging: Staging) -> Staging:
+        """The catalog that the run builds its documents from.
+
+        Public ids win over a version: the document of a named file always has all its live rows.
+        """
+        if self.public_ids is not None:
+            return _only_files(staging, staging.data_file.where(F.col("dl_file_id").isin(*self.public_ids)))
+        if self.version is not None:
+            return only_releases(staging, version_equals("release_version", self.version))
+        return staging
 
-    A public id wins over a version: the document of one file is always built from all its live rows.
-    """
-    if public_id is not None:
-        return only_public_id(staging, public_id), is_live()
-    if version is not None:
-        return staging, is_live() & version_equals("release_version", version)
-    return staging, is_live()
 
+EVERYTHING = Scope()
 
-def only_public_id(staging: Staging, public_id: str) -> Staging:
-    """The catalog of all versions of one public file."""
-    return _only_files(staging, staging.data_file.where(F.col("dl_file_id") == F.lit(public_id)))
+
+def only_releases(staging: Staging, condition: Column) -> Staging:
+    """The catalog with just the live release rows that meet a condition, and their files."""
+    rows = staging.ar_file_info.where(is_live() & condition)
+    return _only_files(staging.replacing(ar_file_info=rows), _files_named_in(staging, rows))
+
+
+def as_of(staging: Staging, version: Decimal) -> Staging:
+    """The catalog in which exactly those release rows are live that were in force at a version."""
+    in_force = staging.ar_file_info.where(in_force_at(version))
+    no_sunset = F.lit(None).cast(VERSION)
+    return staging.replacing(ar_file_info=in_force.withColumn("release_sunset_version", no_sunset))
 
 
 def only_public_ids(staging: Staging, ids: DataFrame) -> Staging:
@@ -40,8 +69,11 @@ def only_public_ids(staging: Staging, ids: DataFrame) -> Staging:
 
 def public_ids_of(staging: Staging, rows: DataFrame) -> DataFrame:
     """The distinct public ids of the files that the rows name in ``file_id``."""
-    files = staging.data_file.join(rows.select("file_id").distinct(), "file_id", "left_semi")
-    return files.select("dl_file_id").dropna().distinct()
+    return _files_named_in(staging, rows).select("dl_file_id").dropna().distinct()
+
+
+def _files_named_in(staging: Staging, rows: DataFrame) -> DataFrame:
+    return staging.data_file.join(rows.select("file_id").distinct(), "file_id", "left_semi")
 
 
 def _only_files(staging: Staging, files: DataFrame) -> Staging:

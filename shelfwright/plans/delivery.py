@@ -5,11 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.functions.versions import optional_version
 from shelfwright.operators.bulk_effects import net_effects
 from shelfwright.operators.bulk_lines import complete_actions, leftover_lines, pair_lines
-from shelfwright.operators.changes import change_set
-from shelfwright.operators.releases import newest_release
+from shelfwright.operators.changes import change_set, due_sunset
+from shelfwright.operators.scoping import Scope
 from shelfwright.schemas import INDEX_NAME, STORED_DOCUMENT
 from shelfwright.sinks.bulk_client import BulkClient
 from shelfwright.sinks.search_cluster import push_change_set, push_effects
@@ -31,9 +30,9 @@ def search_cluster_sync(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Send the change set of a run over all files, one public id or one release to the cluster."""
-    release = optional_version(version)
+    scope = Scope.parse(public_id, version)
     staging = read_staging(spark, data_dir)
-    changes = change_set(staging, newest_release(staging), public_id, release)
+    changes = change_set(staging, scope, due_sunset(staging, scope))
     return _record(push_change_set(changes, client, index_name), Workspace(spark, work_dir))
 
 

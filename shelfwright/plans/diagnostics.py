@@ -42,7 +42,7 @@ def first_row_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file that is both open and controlled is the case that matters most.
     """
-    facts = file_facts(read_staging(spark, data_dir)).dropna(subset=["dl_file_id", "release"])
+    facts = file_facts(read_staging(spark, data_dir)).where("is_release AND dl_file_id IS NOT NULL")
     releases = materialize(facts.select(F.col("dl_file_id").alias("doc_id"), "release", "n_rows"))
     firsts = (
         releases.groupBy("doc_id")
@@ -70,9 +70,8 @@ def first_row_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what multiplies the slots of each document, and find those that only seem to have several people."""
-    is_release = F.col("release").isNotNull()
     counted = {
-        "n_files": F.when(is_release, F.col("file_id")),
+        "n_files": F.when(F.col("is_release"), F.col("file_id")),
         "n_participants": F.col("participant.participant_id"),
         "n_dois": F.col("citation.doi"),
         "n_releases": F.col("release.release_version"),

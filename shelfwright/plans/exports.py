@@ -11,14 +11,14 @@ from pyspark.sql import types as T
 
 from shelfwright.functions.nested import flatten
 from shelfwright.functions.values import constant_list
-from shelfwright.functions.versions import optional_version, parse_version, version_equals
-from shelfwright.operators.changes import change_set
+from shelfwright.functions.versions import version_equals
+from shelfwright.operators.changes import change_set, due_sunset
 from shelfwright.operators.documents import DroppedRows, repository_documents
 from shelfwright.operators.flat import FLAT_COLUMNS, ROW_ORDER, file_facts, flat_join
 from shelfwright.operators.merging import empty_frame
 from shelfwright.operators.ordering import number_rows
-from shelfwright.operators.releases import newest_release, newest_release_column, releases_of_files
-from shelfwright.operators.scoping import run_scope
+from shelfwright.operators.releases import newest_release_column, releases_of_files
+from shelfwright.operators.scoping import EVERYTHING, Scope
 from shelfwright.schemas import INDEX_NAME, VERSION, struct, without_fields
 from shelfwright.session import run_together
 from shelfwright.sinks.csv_dump import write_csv
@@ -42,10 +42,10 @@ def change_set_export(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Write the upserts and deletes of a run as bulk payload files, and return the actions as read back."""
-    release = optional_version(version)
+    scope = Scope.parse(public_id, version)
     staging = read_staging(spark, data_dir)
     dropped = DroppedRows()
-    changes = change_set(staging, newest_release(staging), public_id, release, dropped)
+    changes = change_set(staging, scope, due_sunset(staging, scope), dropped)
     with Workspace(spark, work_dir).export("change_set").publishing() as draft:
         write_payload(changes, draft.folder, index_name)
         draft.notes |= dropped.report()
@@ -60,10 +60,10 @@ def repository_export(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Export the repository's documents, with value sets, sort keys and the newest-release label, as JSON."""
-    release = optional_version(version)
+    scope = Scope.parse(public_id, version)
     staging = read_staging(spark, data_dir)
     dropped = DroppedRows()
-    facts = file_facts(*run_scope(staging, public_id, release))
+    facts = file_facts(scope.narrow(staging))
     documents = repository_documents(facts, newest_release_column(staging), dropped)
     with Workspace(spark, work_dir).export("repository").publishing() as draft:
         write_json(documents, draft.folder)
@@ -78,15 +78,15 @@ def repository_export_by_release(
 
     With a version, only that release is exported, and the folders of all others stay in service.
     """
-    release = optional_version(version)
+    scope = Scope.parse(version=version)
     staging = read_staging(spark, data_dir)
-    facts = file_facts(*run_scope(staging, None, release), per_release=True)
+    facts = file_facts(scope.narrow(staging), per_release=True)
     documents = repository_documents(facts, newest_release_column(staging))
 
     with Workspace(spark, work_dir).export("repository_by_release").publishing() as draft:
         write_json(documents, draft.folder, folder_per="source_release")
-        earlier = {} if release is None else draft.replaces.folders
-        draft.parts = {name: folder for name, folder in earlier.items() if Decimal(name) != release}
+        earlier = {} if scope == EVERYTHING else draft.replaces.folders
+        draft.parts = {name: folder for name, folder in earlier.items() if Decimal(name) != scope.version}
         for name in SharedPath(spark, draft.folder).names(f"{_RELEASE_FOLDER}*"):
             draft.parts[name.removeprefix(_RELEASE_FOLDER)] = f"{draft.folder}/{name}"
 
@@ -110,23 +110,20 @@ def dump_release(
     work_dir: str | None = None,
 ) -> DataFrame:
     """The dry run for one release. A public id selects the flat rows instead, but not what is counted."""
-    release = parse_version(version)
-    export = Workspace(spark, work_dir).export("dump")
-    return write_dump(read_staging(spark, data_dir), export, public_id, release)
+    scope = Scope.parse(public_id, version)
+    return write_dump(read_staging(spark, data_dir), Workspace(spark, work_dir).export("dump"), scope)
 
 
-def write_dump(
-    staging: Staging, export: VersionedFolder, public_id: str | None = None, version: Decimal | None = None
-) -> DataFrame:
+def write_dump(staging: Staging, export: VersionedFolder, scope: Scope = EVERYTHING) -> DataFrame:
     """Write two unrelated lists side by side, the flat rows and the release counts, and return them.
 
     The n-th count stands in row n, and the shorter list is padded with nulls. The result has a ``row_no``
     that the files lack; they are in row order instead.
     """
     spark = export.spark
-    flat = flat_join(*run_scope(staging, public_id, version)).select(*ROW_ORDER, *FLAT_COLUMNS)
+    flat = flat_join(scope.narrow(staging)).select(*ROW_ORDER, *FLAT_COLUMNS)
     (rows, n_rows), counts = run_together(
-        spark, lambda: number_rows(flat, ROW_ORDER, "row_no"), lambda: _release_counts(staging, version)
+        spark, lambda: number_rows(flat, ROW_ORDER, "row_no"), lambda: _release_counts(staging, scope.version)
     )
     if len(counts) > n_rows:
         padding = spark.range(n_rows + 1, len(counts) + 1, numPartitions=1).toDF("row_no")

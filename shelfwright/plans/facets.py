@@ -1,6 +1,7 @@
 """What the repository's search page shows: facet counts, stable paging, and the availability matrix."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.values import known_bytes, non_blank
 from shelfwright.operators.documents import REPOSITORY_SETS, repository_documents
-from shelfwright.operators.flat import classified_releases, file_facts, participant_links
+from shelfwright.operators.flat import classified_releases, file_facts, identifiers_of, participant_links
 from shelfwright.operators.joins import skew_join
 from shelfwright.operators.ordering import number_rows, sequence_groups
 from shelfwright.operators.releases import newest_release_column
@@ -16,6 +17,7 @@ from shelfwright.sources.staging import Staging, read_staging
 from shelfwright.storage.scratch import materialize
 
 SCALAR_FACETS = ("access", "platform", "data_category", "data_format", "data_type")
+IDENTIFIER_FACETS = ("redcap_id", "dois")
 FACETS = (*SCALAR_FACETS, *REPOSITORY_SETS, "release_version")
 
 DEFAULT_SELECTION = MappingProxyType(
@@ -34,12 +36,22 @@ NO_VALUE = "(none)"
 
 
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the documents and bytes behind every value of every facet, and rank the values of each facet."""
-    documents = _documents(read_staging(spark, data_dir)).withColumn("bytes", known_bytes("file_size"))
-    counts = (
-        _facet_values(documents, {facet: _values_of(facet) for facet in FACETS}, "bytes")
-        .groupBy("facet", "facet_value")
-        .agg(F.count("*").alias("n_documents"), F.sum("bytes").alias("total_bytes"))
+    """Count the documents and bytes behind every value of every facet, and rank the values of each facet.
+
+    Labels have few values and are read from the documents. A document can hold any number of study ids
+    and DOIs, so these stay rows.
+    """
+    staging = read_staging(spark, data_dir)
+    labels = [facet for facet in FACETS if facet not in IDENTIFIER_FACETS]
+    documents = materialize(_documents(staging).select("file_id", known_bytes("file_size").alias("bytes"), *labels))
+    identifiers = identifiers_of(file_facts(staging)).toDF("file_id", *IDENTIFIER_FACETS).distinct()
+    held = _facet_values(documents, {facet: _values_of(facet) for facet in labels}, "bytes").unionByName(
+        skew_join(identifiers, documents.select("file_id", "bytes"), "file_id")
+        .unpivot("bytes", list(IDENTIFIER_FACETS), "facet", "facet_value")
+        .where(F.col("facet_value") != "")
+    )
+    counts = held.groupBy("facet", "facet_value").agg(
+        F.count("*").alias("n_documents"), F.sum("bytes").alias("total_bytes")
     )
     ranked = sequence_groups(materialize(counts), "facet", [F.desc("n_documents"), "facet_value"])
     return ranked.select(*counts.columns, F.col("position").alias("value_rank"))
@@ -87,29 +99,40 @@ def repository_sorted_positions(spark: SparkSession, data_dir: str) -> DataFrame
 def data_availability_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count participants and public files exactly by strategy, tissue type and access, with all subtotals.
 
-    A null dimension stands for all its values.
+    A null dimension stands for all its values. Members who occur under the same combinations fall into the
+    same cells, so they are counted first, and only those counts are copied into the subtotals.
     """
     staging = read_staging(spark, data_dir)
     kinds = classified_releases(staging).select("file_id", "experimental_strategy", "access").distinct()
     files = kinds.join(staging.data_file.where(F.col("dl_file_id").isNotNull()), "file_id")
-    members = (
+    combination = F.array(*(F.coalesce(non_blank(name), F.lit(NO_VALUE)) for name in MATRIX_DIMENSIONS))
+    counts = {"n_participants": "person", "n_documents": "document"}
+    alike = (
         skew_join(participant_links(staging), files, "file_id")
-        .withColumns({name: F.coalesce(non_blank(name), F.lit(NO_VALUE)) for name in MATRIX_DIMENSIONS})
-        .selectExpr(*MATRIX_DIMENSIONS, "stack(2, participant_id, NULL, NULL, dl_file_id) AS (person, document)")
-        .distinct()
+        .selectExpr("*", "stack(2, participant_id, NULL, NULL, dl_file_id) AS (person, document)")
+        .groupBy("document", "person")
+        .agg(F.sort_array(F.collect_set(combination)).alias("combinations"))
+        .groupBy("combinations")
+        .agg(*(F.count(member).alias(name) for name, member in counts.items()))
     )
-    # Repeats are removed before each member is copied into its eight cells, and again within each cell.
-    for name in MATRIX_DIMENSIONS:
-        members = members.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    cells = F.array_distinct(F.flatten(F.transform("combinations", _cells_containing)))
     empty_grand_total = spark.range(0, 1, numPartitions=1).select()
     return (
-        members.distinct()
+        alike.select(F.inline(cells), *counts)
         .unionByName(empty_grand_total, allowMissingColumns=True)
         .groupBy(*MATRIX_DIMENSIONS)
-        .agg(F.count("person").alias("n_participants"), F.count("document").alias("n_documents"))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
     )
 
 
+def _cells_containing(combination: Column) -> Column:
+    """The eight cells of the matrix that count a combination: each dimension is either kept or null."""
+    choices = [
+        (combination[number].alias(name), F.lit(None).alias(name)) for number, name in enumerate(MATRIX_DIMENSIONS)
+    ]
+    return F.array(*(F.struct(*cell) for cell in product(*choices)))
+
+
 def _documents(staging: Staging) -> DataFrame:
     """The repository documents. Spark computes only those of their sets that a report goes on to use."""
     return repository_documents(file_facts(staging), newest_release_column(staging))
@@ -123,4 +146,4 @@ def _facet_values(documents: DataFrame, lists: dict[str, Column], *kept: str) ->
     """One row per document, ``facet`` and non-null ``facet_value`` in that facet's list."""
     facets = F.array(*(F.struct(F.lit(facet).alias("facet"), held.alias("held")) for facet, held in lists.items()))
     held_values = documents.select(*kept, F.inline(facets)).withColumn("facet_value", F.explode("held"))
-    return held_values.where(F.col("facet_value").isNotNull())
+    return held_values.where(F.col("facet_value").isNotNull()).drop("held")

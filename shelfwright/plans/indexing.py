@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from decimal import Decimal
 from itertools import dropwhile
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwright.errors import CatalogError
 from shelfwright.functions.nested import flatten
-from shelfwright.functions.versions import in_force_at, is_live, parse_version
-from shelfwright.operators.changes import change_set, deletes_by_release
+from shelfwright.functions.versions import parse_version
+from shelfwright.operators.changes import change_set, deletes_by_release, due_sunset
 from shelfwright.operators.documents import DroppedRows, search_documents
 from shelfwright.operators.flat import FLAT_COLUMNS, file_facts, flat_join
 from shelfwright.operators.merging import conform
-from shelfwright.operators.releases import newest_release, release_versions
+from shelfwright.operators.releases import release_versions
+from shelfwright.operators.scoping import EVERYTHING, Scope, as_of, only_releases
 from shelfwright.schemas import DOCUMENT, INDEX_NAME, VERSION, with_fields
 from shelfwright.sources.staging import Staging, read_staging
 from shelfwright.storage.table import StoredTable
@@ -47,41 +48,32 @@ def index_rollback(
     spark: SparkSession, data_dir: str, version: str = "6.0", work_dir: str | None = None
 ) -> DataFrame:
     """Build a separate index from the release rows that were in force at an earlier version."""
-    as_of = parse_version(version)
-    index = Workspace(spark, work_dir).index(f"{INDEX_NAME}_as_of_{as_of}")
-    build_index(read_staging(spark, data_dir), index, in_force_at(as_of))
+    release = parse_version(version)
+    index = Workspace(spark, work_dir).index(f"{INDEX_NAME}_as_of_{release}")
+    build_index(as_of(read_staging(spark, data_dir), release), index)
     return flatten(index.read())
 
 
 def index_sync_all(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert every live file's document, then delete the files that the newest release sunsets."""
-    index = Workspace(spark, work_dir).working_index(data_dir)
-    sync_index(read_staging(spark, data_dir), index)
-    return flatten(index.read())
+    return _sync(spark, data_dir, EVERYTHING, work_dir)
 
 
 def index_sync_file(
     spark: SparkSession,
     data_dir: str,
-    public_ids: Sequence[str] = DEFAULT_PUBLIC_IDS,
+    public_ids: str | Sequence[str] = DEFAULT_PUBLIC_IDS,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh or remove the document of each given public id, one run after the other."""
-    index = Workspace(spark, work_dir).working_index(data_dir)
-    staging = read_staging(spark, data_dir)
-    for public_id in [public_ids] if isinstance(public_ids, str) else public_ids:
-        sync_index(staging, index, public_id=public_id)
-    return flatten(index.read())
+    """Refresh or remove the document of a public id. Runs for several ids are independent and share a pass."""
+    return _sync(spark, data_dir, Scope.parse(public_ids), work_dir)
 
 
 def index_sync_release(
     spark: SparkSession, data_dir: str, version: str = "2.5", work_dir: str | None = None
 ) -> DataFrame:
     """Publish the documents of one release, then delete the files that it sunsets."""
-    release = parse_version(version)
-    index = Workspace(spark, work_dir).working_index(data_dir)
-    sync_index(read_staging(spark, data_dir), index, version=release)
-    return flatten(index.read())
+    return _sync(spark, data_dir, Scope.parse(version=version), work_dir)
 
 
 def release_backfill(
@@ -93,26 +85,24 @@ def release_backfill(
     return flatten(index.read())
 
 
-def build_index(staging: Staging, index: StoredTable, published: Column | None = None) -> None:
+def build_index(staging: Staging, index: StoredTable) -> None:
     """Write all documents under the current mapping. An earlier index serves until they are complete."""
     dropped = DroppedRows()
-    index.replace(conform(search_documents(file_facts(staging, published), dropped), DOCUMENT))
+    index.replace(conform(search_documents(file_facts(staging), dropped), DOCUMENT))
     index.annotate(**dropped.report())
 
 
-def sync_index(
-    staging: Staging, index: StoredTable, public_id: str | None = None, version: Decimal | None = None
-) -> None:
+def sync_index(staging: Staging, index: StoredTable, scope: Scope = EVERYTHING) -> None:
     """Merge the change set of a run into the index, in one step. Running it again changes nothing.
 
     Values take the types of the index's mapping, and fields that staging does not supply are kept.
     """
-    newest = None
-    if version is None and (newest := newest_release(staging)) is None:
+    sunset = due_sunset(staging, scope)
+    if sunset is None:
         raise CatalogError("no release row has a version, so there is no telling which files to delete")
     dropped = DroppedRows()
-    changes = change_set(staging, newest, public_id, version, dropped)
-    index.merge(changes.surviving_updates(), changes.deletes, rewrite=public_id is None and version is None)
+    changes = change_set(staging, scope, sunset, dropped)
+    index.merge(changes.surviving_updates(), changes.deletes, rewrite=scope == EVERYTHING)
     index.annotate(**dropped.report())
 
 
@@ -133,12 +123,18 @@ def backfill_index(staging: Staging, index: StoredTable, releases_per_step: int)
         log.info("applied releases %s to %s", step[0], step[-1])
 
 
+def _sync(spark: SparkSession, data_dir: str, scope: Scope, work_dir: str | None) -> DataFrame:
+    index = Workspace(spark, work_dir).working_index(data_dir)
+    sync_index(read_staging(spark, data_dir), index, scope)
+    return flatten(index.read())
+
+
 def _net_of_runs(staging: Staging, versions: list[Decimal]) -> tuple[DataFrame, DataFrame]:
     """Of consecutive runs, an id's last document stands unless that run or a later one deletes it."""
-    published = is_live() & F.col("release_version").between(versions[0], versions[-1])
+    published = only_releases(staging, F.col("release_version").between(versions[0], versions[-1]))
     latest_first = Window.partitionBy("doc_id").orderBy(F.desc("written_by"))
     last_written = (
-        search_documents(file_facts(staging, published, per_release=True))
+        search_documents(file_facts(published, per_release=True))
         .withColumnRenamed("source_release", "written_by")
         .withColumn("age", F.row_number().over(latest_first))
         .where(F.col("age") == 1)

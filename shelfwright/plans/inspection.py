@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.nested import flatten
 from shelfwright.functions.values import names_where, or_empty, value_set
-from shelfwright.operators.documents import FIRST_ROW_FIELDS, fold_facts
-from shelfwright.operators.flat import file_facts
+from shelfwright.operators.drift import drift
 from shelfwright.operators.profiling import profile_fields
 from shelfwright.operators.requests import route_requests
 from shelfwright.operators.slots import list_lengths, slots_of
@@ -66,38 +65,8 @@ def index_document_audit(spark: SparkSession, data_dir: str, index_dir: str | No
 
 
 def index_drift(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
-    """Tell for every document whether it is missing, orphaned, stale or as staging would build it.
-
-    DOIs and study ids are compared as sets, so slot order and repeats do not make a document stale.
-    """
-    stored = read_index(spark, data_dir, index_dir).select(
-        "doc_id",
-        F.struct(
-            *FIRST_ROW_FIELDS, value_set("dois").alias("dois"), value_set(STUDY_ID_LIST).alias("participant_id")
-        ).alias("stored"),
-    )
-    built = fold_facts(
-        file_facts(read_staging(spark, data_dir)),
-        dois=F.sort_array(F.collect_set("citation.doi")),
-        participant_id=F.sort_array(F.collect_set("participant.redcap_id")),
-    ).select(F.col("dl_file_id").alias("doc_id"), F.struct("first.*", "dois", "participant_id").alias("built"))
-
-    differences = {
-        name: F.expr(f"NOT CAST(stored.{name} AS STRING) <=> CAST(built.{name} AS STRING)")
-        for name in FIRST_ROW_FIELDS
-    } | {name: F.col(f"stored.{name}") != F.col(f"built.{name}") for name in ("dois", "participant_id")}
-    in_both = F.col("stored").isNotNull() & F.col("built").isNotNull()
-    status = (
-        F.when(F.col("stored").isNull(), "missing")
-        .when(F.col("built").isNull(), "orphan")
-        .when(F.size("changed_fields") > 0, "stale")
-        .otherwise("same")
-    )
-    return (
-        stored.join(built, "doc_id", "full")
-        .withColumn("changed_fields", or_empty(F.when(in_both, names_where(differences))))
-        .select("doc_id", status.alias("status"), "changed_fields")
-    )
+    """Tell for every document whether it is missing, orphaned, stale or as staging would build it."""
+    return drift(read_staging(spark, data_dir), read_index(spark, data_dir, index_dir))
 
 
 def cohort_file_manifest(

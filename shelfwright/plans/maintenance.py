@@ -45,7 +45,7 @@ def index_retype_file_size(spark: SparkSession, data_dir: str, work_dir: str | N
 def index_doi_to_array(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fold the old single ``doi`` field into the ``dois`` list and take it out of the mapping."""
     index = Workspace(spark, work_dir).working_index(data_dir)
-    mapping = index.schema
+    mapping = index.read().schema
     if "doi" in mapping.names:
         known = value_set(F.array_append(or_empty("dois"), F.col("doi")))
         # As in a freshly built document, a list of one null stands for no DOI.
@@ -110,7 +110,7 @@ def migrate_index(index: StoredTable, mapping: T.StructType, new_values: dict[st
     The index serves unchanged until the temporary one is full and counted, and then takes over its data
     in one step. A run that stops earlier has changed nothing.
     """
-    version = index.versions.current().number
+    version = index.current()
     documents = index.read(version)
     with TemporaryFolder(index.spark, index.path, "temporary") as folder:
         temporary = StoredTable(index.spark, folder).create(mapping)

@@ -83,7 +83,8 @@ def file_size_model(spark: SparkSession, data_dir: str, work_dir: str | None = N
         .agg(F.min_by("median", "breadth").alias("expected_log_size"))
     )
     suspect = F.col("log_size") < F.col("expected_log_size") - SUSPECT_SHORTFALL
-    return files.join(expected, "metadata_type_id").select(*files.columns, "expected_log_size", suspect.alias("suspect"))
+    scored = skew_join(files, expected, "metadata_type_id")
+    return scored.select(*files.columns, "expected_log_size", suspect.alias("suspect"))
 
 
 def strategy_association_rules(

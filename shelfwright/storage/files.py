@@ -28,6 +28,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]

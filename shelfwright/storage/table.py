@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,81 +12,95 @@ from pyspark.sql import types as T
 
 from shelfwright.operators.merging import conform, empty_frame, fill_from_stored, merge_rows
 from shelfwright.schemas import with_fields
+from shelfwright.session import run_together
 from shelfwright.storage.files import SharedPath
 from shelfwright.storage.versions import Version, VersionedFolder
 
-# A table is rewritten as one folder once it has this many, which bounds the work that a read has to do.
+# Once a table has this many folders they are combined, which bounds the work that a read has to do.
 MAX_FOLDERS = 16
 
-_BORROWED, _ROWS, _CHANGES = "borrowed", "rows", "changes"
+_ROWS, _CHANGES = "rows", "changes"
+
+Check = Callable[[DataFrame], None]
 
 
 class StoredTable:
     """A table in a ``VersionedFolder``. ``key`` names its unique, never null columns; merges need one.
 
+    With ``copy_of``, the table starts as a copy of that Parquet table, which is only ever read. The copy
+    is written by the first change, so that a change to every row does not write them twice.
+
     Every writing method takes notes, which are published in the same step as the data and stay until
     they are overwritten. Jobs record their progress in them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), copy_of: str | None = None):
         self.spark = spark
         self.key = list(key)
         self.versions = VersionedFolder(spark, path)
         self.path = self.versions.path
+        self._copy_of = copy_of
 
-    @property
-    def notes(self) -> dict[str, Any]:
-        return self.versions.current().notes
+    def current(self) -> Version:
+        return self.versions.current()
 
     @property
-    def schema(self) -> T.StructType:
-        return self._schema_of(self.versions.current())
+    def notes(self) -> dict[str, Any]:
+        return self.current().notes
 
     def exists(self) -> bool:
-        return "schema" in self.notes
+        current = self.current()
+        return "schema" in current.notes or self._awaits_copy(current)
 
     def is_unwritten(self) -> bool:
         """Whether no data has been stored since the table was created."""
-        return not self.versions.current().folders
+        return not self.current().folders
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current or a given version. Later writes do not change what it returns."""
-        return self._read(self.versions.version(version) if version else self.versions.current())
-
-    def create(self, schema: T.StructType, start_from: str | None = None) -> StoredTable:
-        """Create the table with an explicit schema, unless it exists.
+        version = version or self.current()
+        if self._awaits_copy(version):
+            return self._original
+        schema = self._schema(version)
+        rows = self._read_folders(_folders_of(version, _ROWS), schema)
+        if not _folders_of(version, _CHANGES):
+            return rows
+        changes = self._changes(version)
+        untouched = rows.join(changes, self.key, "left_anti").select(*schema.names)
+        return untouched.union(self._newest(changes).where(~F.col("_deleted")).select(*schema.names))
 
-        With ``start_from`` it is a working copy of that Parquet table, which is only ever read. The
-        first change writes the copy, so that the rows are not written twice.
-        """
-        current = self.versions.current()
-        if "schema" not in current.notes:
-            self._publish(current, {_BORROWED: start_from} if start_from else {}, schema=schema.jsonValue())
+    def create(self, schema: T.StructType) -> StoredTable:
+        """Create the table, empty and with an explicit schema, unless it exists."""
+        if not self.exists():
+            self._publish(self.current(), {}, schema=schema.toNullable().jsonValue())
         return self
 
     def drop(self) -> None:
         """Take the table out of service. Its files become unused folders."""
-        self.versions.publish(self.versions.current(), {})
+        self.versions.publish(self.current(), {})
 
     def annotate(self, **notes: Any) -> None:
         """Record notes without changing the rows."""
-        current = self.versions.current()
+        if self._awaits_copy(self.current()):
+            self.compact()
+        current = self.current()
         self._publish(current, current.folders, **notes)
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any) -> None:
-        """Replace rows and schema. ``check`` sees the written rows first and may raise to keep the old ones."""
-        self._replace(self.versions.current(), rows, check, **notes)
+    def replace(self, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
+        """Replace rows and schema. ``check`` sees the written rows first, and may raise to keep the old."""
+        self._replace(self.current(), rows, check, **notes)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder of its own."""
-        current = self.versions.current()
-        if len(current.folders) > 1 or _BORROWED in current.folders:
-            self._replace(current, self._read(current))
+        """Rewrite the table as one folder."""
+        current = self.current()
+        self._replace(current, self.read(current))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows without looking at keys."""
-        current = self.versions.current()
-        self._add_folder(current, _ROWS, conform(rows, self._schema_of(current)), notes)
+        """Add rows without looking at keys, to a table that has no merged changes pending."""
+        current = self.current()
+        if _folders_of(current, _CHANGES):
+            raise ValueError(f"compact {self.path} before appending to it")
+        self._add_folder(current, _ROWS, conform(rows, self._schema(current)), notes)
 
     def merge(
         self,
@@ -100,9 +114,9 @@ class StoredTable:
         Normally only the changed rows are written, and reads lay them over the rest. ``rewrite`` writes
         the whole table instead, which is cheaper when most of it changes.
         """
-        current = self.versions.current()
-        stored = self._read(current)
-        if rewrite or not _folders_of(current, _ROWS):
+        current = self.current()
+        stored = self.read(current)
+        if rewrite or not (current.folders or self._awaits_copy(current)):
             self._replace(current, merge_rows(stored, self.key, upserts, deletes), **notes)
             return
         changes = []
@@ -110,45 +124,75 @@ class StoredTable:
             keys = deletes.select(*self.key).distinct()
             changes.append(conform(keys, stored.schema).withColumn("_deleted", F.lit(True)))
         if upserts is not None:
-            remaining = merge_rows(stored, self.key, deletes=deletes)
-            changes.append(fill_from_stored(upserts, remaining, self.key).withColumn("_deleted", F.lit(False)))
-        numbered = reduce(DataFrame.unionByName, changes).withColumn("_version", F.lit(current.number + 1))
+            whole_rows = fill_from_stored(upserts, merge_rows(stored, self.key, deletes=deletes), self.key)
+            changes.append(whole_rows.withColumn("_deleted", F.lit(False)))
+        numbered = reduce(DataFrame.union, changes).withColumn("_version", F.lit(current.number + 1))
         self._add_folder(current, _CHANGES, numbered, notes)
 
-    def take_over(self, temporary: StoredTable, replacing: int, **notes: Any) -> None:
-        """Move the data of a temporary table under this name, in place of version ``replacing``."""
-        source = temporary.versions.current()
-        (folder,) = _folders_of(source, _ROWS)
+    def take_over(self, temporary: StoredTable, replacing: Version) -> None:
+        """Move the data of a temporary table under this name, provided that ``replacing`` is still current."""
+        source = temporary.current()
+        (folder,) = source.folders.values()
         target = self.versions.new_folder()
         SharedPath(self.spark, folder).move_to(SharedPath(self.spark, target))
-        self._publish(self.versions.version(replacing), {_ROWS: target}, **source.notes | notes)
+        self._publish(replacing, {_ROWS: target}, **source.notes)
 
-    def _read(self, version: Version) -> DataFrame:
-        schema = self._schema_of(version)
-        folders = _folders_of(version, _BORROWED) + _folders_of(version, _ROWS)
-        rows = self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
-        if not (change_folders := _folders_of(version, _CHANGES)):
-            return rows
-        change_schema = with_fields(schema, _deleted=T.BooleanType(), _version=T.IntegerType())
-        changes = self.spark.read.schema(change_schema).parquet(*change_folders)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_deleted")
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        untouched = rows.join(changes, self.key, "left_anti").select(*schema.names)
-        return untouched.unionByName(newest.where(~F.col("_deleted")).select(*schema.names))
+    @cached_property
+    def _original(self) -> DataFrame:
+        return self.spark.read.parquet(self._copy_of)
 
-    def _replace(
-        self, current: Version, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any
-    ) -> None:
+    def _awaits_copy(self, version: Version) -> bool:
+        return version.number == 0 and self._copy_of is not None
+
+    def _schema(self, version: Version) -> T.StructType:
+        if self._awaits_copy(version):
+            return self._original.schema
+        if "schema" not in version.notes:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return T.StructType.fromJson(version.notes["schema"])
+
+    def _read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
+
+    def _changes(self, version: Version) -> DataFrame:
+        schema = with_fields(self._schema(version), _deleted=T.BooleanType(), _version=T.IntegerType())
+        return self._read_folders(_folders_of(version, _CHANGES), schema)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_deleted"))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _replace(self, current: Version, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
         folder = self._write(rows)
         if check:
-            check(self.spark.read.schema(rows.schema).parquet(folder))
+            check(self._read_folders([folder], rows.schema))
         self._publish(current, {_ROWS: folder}, schema=rows.schema.toNullable().jsonValue(), **notes)
 
     def _add_folder(self, current: Version, kind: str, rows: DataFrame, notes: dict[str, Any]) -> None:
-        folders = current.folders | {f"{kind}-{current.number + 1}": self._write(rows)}
-        self._publish(current, folders, **notes)
+        name = f"{kind}-{current.number + 1}"
+        if self._awaits_copy(current):
+            copy, added = run_together(self.spark, lambda: self._write(self._original), lambda: self._write(rows))
+            folders = {_ROWS: copy, name: added}
+        else:
+            folders = current.folders | {name: self._write(rows)}
+        self._publish(current, folders, schema=self._schema(current).jsonValue(), **notes)
         if len(folders) >= MAX_FOLDERS:
+            self._combine_folders(kind)
+
+    def _combine_folders(self, kind: str) -> None:
+        """Leave the first folder alone for as long as it outweighs all that came after it."""
+        current = self.current()
+        (first_name, first), *later = current.folders.items()
+        same_kind = all(name.startswith(kind) for name, _ in later)
+        first_size, *later_sizes = (SharedPath(self.spark, folder).size() for folder in current.folders.values())
+        if not same_kind or first_size < sum(later_sizes):
             self.compact()
+            return
+        if kind == _CHANGES:
+            combined = self._newest(self._changes(current))
+        else:
+            combined = self._read_folders([folder for _, folder in later], self._schema(current))
+        self._publish(current, {first_name: first, f"{kind}-{current.number + 1}": self._write(combined)})
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.versions.new_folder()
@@ -158,11 +202,6 @@ class StoredTable:
     def _publish(self, current: Version, folders: dict[str, str], **notes: Any) -> None:
         self.versions.publish(current, folders, **current.notes | notes)
 
-    def _schema_of(self, version: Version) -> T.StructType:
-        if "schema" not in version.notes:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return T.StructType.fromJson(version.notes["schema"])
-
 
 def _folders_of(version: Version, kind: str) -> list[str]:
     return [folder for name, folder in version.folders.items() if name.startswith(kind)]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.schemas import INDEX_NAME, STAGING
+from shelfwright.schemas import INDEX_NAME
 from shelfwright.sources.tables import read_table, table_path
 from shelfwright.storage.files import unique_folder
 from shelfwright.storage.scratch import shared_folder
@@ -39,13 +39,14 @@ class Workspace:
 
     def working_index(self, data_dir: str) -> StoredTable:
         """This workspace's index. At first it is a copy of the data folder's, with whatever fields that has."""
-        index, source = self.index(), table_path(data_dir, INDEX_NAME)
-        return index if index.exists() else index.create(self.spark.read.parquet(source).schema, source)
+        return self._working_copy(data_dir, INDEX_NAME, "doc_id")
 
     def working_participants(self, data_dir: str) -> StoredTable:
         """This workspace's participant table. At first it is a copy of the data folder's."""
-        participants = self.table("participant", "participant_id")
-        return participants.create(STAGING["participant"], table_path(data_dir, "participant"))
+        return self._working_copy(data_dir, "participant", "participant_id")
+
+    def _working_copy(self, data_dir: str, name: str, key: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/{name}", [key], copy_of=table_path(data_dir, name))
 
 
 def read_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:

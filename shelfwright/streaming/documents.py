@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.nested import flatten
 from shelfwright.functions.versions import is_live, optional_version
-from shelfwright.operators.changes import change_set
+from shelfwright.operators.changes import change_set, due_sunset
 from shelfwright.operators.documents import repository_documents, search_documents
 from shelfwright.operators.flat import file_facts
 from shelfwright.operators.participants import (
@@ -23,7 +23,7 @@ from shelfwright.operators.participants import (
 )
 from shelfwright.operators.releases import newest_release
 from shelfwright.operators.requests import accepted_file_requests
-from shelfwright.operators.scoping import only_public_ids, public_ids_of
+from shelfwright.operators.scoping import EVERYTHING, only_public_ids, public_ids_of
 from shelfwright.plans.indexing import build_index
 from shelfwright.schemas import DOCUMENT, REPOSITORY_DOCUMENT, TEXT_LIST, VERSION, with_fields
 from shelfwright.session import run_together
@@ -41,10 +41,10 @@ def stream_file_requests_sync(
     workspace = Workspace(spark, work_dir)
     index = workspace.working_index(data_dir)
     staging = read_staging(spark, data_dir)
-    newest = newest_release(staging)
+    sunset = due_sunset(staging, EVERYTHING)
 
     def refresh(requests: DataFrame, batch_id: int) -> None:
-        changes = change_set(only_public_ids(staging, requests.distinct()), newest)
+        changes = change_set(only_public_ids(staging, requests.distinct()), EVERYTHING, sunset)
         index.merge(changes.surviving_updates(), changes.deletes)
 
     requests = accepted_file_requests(pace.stream(spark, data_dir, "index_request"))
