@@ -63,12 +63,16 @@ def sole_files(staging: Staging) -> DataFrame:
     )
 
 
-def deletes_by_release(staging: Staging, versions: list[Decimal]) -> DataFrame:
-    """One row per version and file that its run deletes; ``n_actions`` counts the sunset rows behind it."""
-    due = (
+def deletable_sunsets(staging: Staging) -> DataFrame:
+    """One row per sole file and sunset that it has; ``n_actions`` counts the release rows behind it."""
+    sunsets = (
         staging.ar_file_info.where(~is_live())
         .groupBy("file_id", "release_sunset_version")
         .agg(F.count("*").alias("n_actions"))
-        .select("file_id", "n_actions", F.explode(runs_deleting_row(versions)).alias("release_version"))
     )
-    return sole_files(staging).join(due, "file_id")
+    return sole_files(staging).join(sunsets, "file_id")
+
+
+def deletes_by_release(staging: Staging, versions: list[Decimal]) -> DataFrame:
+    """``deletable_sunsets`` once for each of the versions whose run acts on it, as ``release_version``."""
+    return deletable_sunsets(staging).withColumn("release_version", F.explode(runs_deleting_row(versions)))

@@ -22,7 +22,7 @@ from shelfwright.operators.scoping import EVERYTHING, Scope
 from shelfwright.schemas import INDEX_NAME, VERSION, struct, without_fields
 from shelfwright.session import run_together
 from shelfwright.sinks.csv_dump import write_csv
-from shelfwright.sinks.json_documents import read_json, write_json
+from shelfwright.sinks.json_documents import read_json, write_json, write_json_arrays
 from shelfwright.sinks.payload_files import read_payload, write_payload
 from shelfwright.sources.staging import Staging, read_staging
 from shelfwright.storage.files import SharedPath
@@ -97,6 +97,23 @@ def repository_export_by_release(
     return written.select(folder_release.cast(VERSION).alias("source_release"), "*")
 
 
+def repository_array_export(
+    spark: SparkSession, data_dir: str, documents_per_array: int = 100, work_dir: str | None = None
+) -> DataFrame:
+    """Export the repository's documents as JSON arrays, for search services that take an array per upload.
+
+    One array of the whole catalog could be neither built nor sent, so every line of the files is an array
+    of bounded length, in the order of the public ids. Returns the extent of each array as read back.
+    """
+    staging = read_staging(spark, data_dir)
+    documents = repository_documents(file_facts(staging), newest_release_column(staging))
+    with Workspace(spark, work_dir).export("repository_arrays").publishing() as draft:
+        write_json_arrays(documents, draft.folder, "file_id", documents_per_array)
+    ids = F.from_json("value", "array<struct<file_id:string>>", {"mode": "FAILFAST"})["file_id"]
+    arrays = spark.read.text(draft.folder).select(ids.alias("ids"))
+    return arrays.selectExpr("array_min(ids) AS first_id", "array_max(ids) AS last_id", "size(ids) AS n_documents")
+
+
 def dump_all(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The dry run: dump all live flat rows to CSV, with the file count of each release beside them."""
     return write_dump(read_staging(spark, data_dir), Workspace(spark, work_dir).export("dump"))

@@ -58,6 +58,11 @@ REPOSITORY_DOCUMENTS_BY_RELEASE = repository_sql(
     flat_sql(f"{IS_LIVE} AND release_version IS NOT NULL"), ", r.release_version AS source_release"
 )
 
+REPOSITORY_ARRAYS = f"""
+    SELECT min(file_id) AS first_id, max(file_id) AS last_id, count(*)::INTEGER AS n_documents
+    FROM (SELECT file_id, row_number() OVER (ORDER BY file_id) - 1 AS place FROM ({REPOSITORY_DOCUMENTS}))
+    GROUP BY place // 100"""
+
 FULL_DUMP = dump_sql(
     flat_sql(),
     "SELECT release_version, count(*) AS file_count FROM ar_file_info JOIN data_file USING (file_id) GROUP BY ALL",

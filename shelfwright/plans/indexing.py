@@ -2,20 +2,20 @@
 
 import logging
 from collections.abc import Sequence
-from decimal import Decimal
 from itertools import dropwhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.errors import CatalogError
 from shelfwright.functions.nested import flatten
 from shelfwright.functions.versions import parse_version
-from shelfwright.operators.changes import change_set, deletes_by_release, due_sunset
+from shelfwright.operators.changes import change_set, due_sunset
 from shelfwright.operators.documents import DroppedRows, search_documents
 from shelfwright.operators.flat import FLAT_COLUMNS, file_facts, flat_join
 from shelfwright.operators.merging import conform
 from shelfwright.operators.releases import release_versions
+from shelfwright.operators.replay import net_of_releases
 from shelfwright.operators.scoping import EVERYTHING, Scope, as_of, only_releases
 from shelfwright.schemas import DOCUMENT, INDEX_NAME, VERSION, with_fields
 from shelfwright.sources.staging import Staging, read_staging
@@ -77,7 +77,7 @@ def index_sync_release(
 
 
 def release_backfill(
-    spark: SparkSession, data_dir: str, releases_per_step: int = 8, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, releases_per_step: int = 20, work_dir: str | None = None
 ) -> DataFrame:
     """Fill an empty index as if every release had been run in order, resuming after a stop."""
     index = Workspace(spark, work_dir).index(f"{INDEX_NAME}_backfill")
@@ -118,8 +118,11 @@ def backfill_index(staging: Staging, index: StoredTable, releases_per_step: int)
     pending = list(dropwhile(lambda version: str(version) in applied, versions))
     for start in range(0, len(pending), releases_per_step):
         step = pending[start : start + releases_per_step]
-        upserts, deletes = _net_of_runs(staging, step)
-        index.merge(upserts, deletes, applied_releases=[str(v) for v in versions if v <= step[-1]])
+        in_step = F.col("release_version").between(step[0], step[-1])
+        published = staging if step == versions else only_releases(staging, in_step)
+        upserts, deletes = net_of_releases(staging, step, published)
+        applied_now = [str(version) for version in versions if version <= step[-1]]
+        index.merge(upserts.withColumnRenamed("turn", "written_by"), deletes, applied_releases=applied_now)
         log.info("applied releases %s to %s", step[0], step[-1])
 
 
@@ -127,22 +130,3 @@ def _sync(spark: SparkSession, data_dir: str, scope: Scope, work_dir: str | None
     index = Workspace(spark, work_dir).working_index(data_dir)
     sync_index(read_staging(spark, data_dir), index, scope)
     return flatten(index.read())
-
-
-def _net_of_runs(staging: Staging, versions: list[Decimal]) -> tuple[DataFrame, DataFrame]:
-    """Of consecutive runs, an id's last document stands unless that run or a later one deletes it."""
-    published = only_releases(staging, F.col("release_version").between(versions[0], versions[-1]))
-    latest_first = Window.partitionBy("doc_id").orderBy(F.desc("written_by"))
-    last_written = (
-        search_documents(file_facts(published, per_release=True))
-        .withColumnRenamed("source_release", "written_by")
-        .withColumn("age", F.row_number().over(latest_first))
-        .where(F.col("age") == 1)
-    )
-    deletes = (
-        deletes_by_release(staging, versions)
-        .groupBy(F.col("dl_file_id").alias("doc_id"))
-        .agg(F.max("release_version").alias("deleted_by"))
-    )
-    outlives_delete = F.col("deleted_by").isNull() | (F.col("written_by") > F.col("deleted_by"))
-    return last_written.join(deletes, "doc_id", "left").where(outlives_delete), deletes

@@ -1,8 +1,12 @@
 """Documents as JSON Lines: one object per line, in as many files as there are tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwright.operators.ordering import number_rows
+from shelfwright.storage.scratch import materialize
+
 
 def write_json(documents: DataFrame, folder: str, folder_per: str | None = None) -> None:
     """Write the documents without their null fields, optionally in one subfolder per value of a column."""
@@ -10,6 +14,17 @@ def write_json(documents: DataFrame, folder: str, folder_per: str | None = None)
     writer.json(folder, ignoreNullFields=True)
 
 
+def write_json_arrays(documents: DataFrame, folder: str, key: str, length: int) -> None:
+    """Write each run of ``length`` documents, in the order of their unique key, as one line with an array."""
+    if length < 1:
+        raise ValueError(f"an array must hold at least one document, not {length}")
+    texts = documents.select(key, F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("text"))
+    numbered, _ = number_rows(materialize(texts), [key], "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    array = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("array")
+    numbered.groupBy(F.expr(f"(place - 1) DIV {length}")).agg(array).select("array").write.text(folder)
+
+
 def read_json(spark: SparkSession, folders: str | list[str], schema: T.StructType) -> DataFrame:
     """Read written documents back. A line that is not valid JSON fails the job."""
     return spark.read.json(folders, schema=schema, mode="FAILFAST")

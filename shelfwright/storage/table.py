@@ -36,11 +36,16 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), copy_of: str | None = None):
         self.spark = spark
-        self.key = list(key)
         self.versions = VersionedFolder(spark, path)
         self.path = self.versions.path
+        self._key = list(key)
         self._copy_of = copy_of
 
+    @property
+    def key(self) -> list[str]:
+        """The key is stored with the table, so those who only read it need not know it."""
+        return self._key or self.notes.get("key", [])
+
     def current(self) -> Version:
         return self.versions.current()
 
@@ -114,6 +119,8 @@ class StoredTable:
         Normally only the changed rows are written, and reads lay them over the rest. ``rewrite`` writes
         the whole table instead, which is cheaper when most of it changes.
         """
+        if not self.key:
+            raise ValueError(f"{self.path} has no key to merge by")
         current = self.current()
         stored = self.read(current)
         if rewrite or not (current.folders or self._awaits_copy(current)):
@@ -200,7 +207,7 @@ class StoredTable:
         return folder
 
     def _publish(self, current: Version, folders: dict[str, str], **notes: Any) -> None:
-        self.versions.publish(current, folders, **current.notes | notes)
+        self.versions.publish(current, folders, **current.notes | notes | {"key": self.key})
 
 
 def _folders_of(version: Version, kind: str) -> list[str]:

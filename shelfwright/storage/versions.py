@@ -53,6 +53,11 @@ class VersionedFolder:
         name = self._log.last_name("*.json")
         return self.version(int(name.removesuffix(".json"))) if name else Version()
 
+    def is_published(self) -> bool:
+        """Whether there is a current version, and it has not been dropped."""
+        current = self.current()
+        return bool(current.folders or current.notes)
+
     def content(self) -> str:
         """The folder of the current version, for output that consists of a single one."""
         folders = self.current().folders
