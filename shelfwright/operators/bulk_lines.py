@@ -96,7 +96,7 @@ def _is_paired_update() -> Column:
 
 
 def _classify(lines: DataFrame) -> DataFrame:
-    """Judge each line on its own. A document line is one whose ``doc_fields`` is not null."""
+    """Classify each line on its own. A document line is one whose ``doc_fields`` is not null."""
     accept_repeated_members(lines.sparkSession)
     valid = is_whole("json", "line_text")
     members = member_names("json", ROOT)

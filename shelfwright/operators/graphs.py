@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwright.operators.joins import skew_join
 from shelfwright.storage.scratch import materialize, materialize_measured
 
-# A task contracts about this many edges at a time, which bounds its memory.
+# A task takes about this many edges at a time, which bounds its memory.
 EDGES_PER_BLOCK = 2_000_000
 
 # Doubling this often covers any chain whose length fits a 64-bit integer.
@@ -43,7 +43,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``a`` - ``b`` a ``component``, which is one of its members.
 
-    In a pass, every task contracts the components of the edges that it happens to hold. A node that
+    In a pass, every task finds a root for each component of the edges that it happens to hold. A node that
     several tasks saw picks one of their roots at random, and what still ties different picks together
     forms the next, much smaller graph. No task ever needs all the edges of a node or a component.
     """
@@ -58,10 +58,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(labels.drop("torn"))
         if not progress["torn"]:
             return _compose(levels)
-        edges = _contract(stars, levels[-1])
+        edges = _edges_between_labels(stars, levels[-1])
 
 
-def _contract(stars: DataFrame, labels: DataFrame) -> DataFrame:
+def _edges_between_labels(stars: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges from each node to its roots, between the labels of both ends."""
     half = skew_join(stars, labels, "node").select(F.col("component").alias("a"), F.col("root").alias("node"))
     edges = skew_join(half.distinct(), labels, "node").select("a", F.col("component").alias("b"))

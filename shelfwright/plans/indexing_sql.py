@@ -79,6 +79,7 @@ BACKFILLED_INDEX = f"""
         SELECT * FROM ({documents_sql(flat_sql(), ", release_version AS written_by")})
         QUALIFY written_by = max(written_by) OVER (PARTITION BY doc_id)
     ), deleted AS (
-        SELECT doc_id, run FROM (SELECT DISTINCT release_version AS run FROM ar_file_info), LATERAL ({deletes_sql("run")})
+        SELECT doc_id, run
+        FROM (SELECT DISTINCT release_version AS run FROM ar_file_info), LATERAL ({deletes_sql("run")})
     )
     SELECT * FROM last_written w ANTI JOIN deleted d ON w.doc_id = d.doc_id AND d.run >= w.written_by"""

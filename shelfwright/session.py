@@ -10,10 +10,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the command line. Master and resources are left to ``spark-submit``."""
+    """A session with the settings that suit these jobs. Master and resources are left to ``spark-submit``."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Jobs and stream batches reuse more generated classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Recording a Python call site for every column costs more than planning a small batch does.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 

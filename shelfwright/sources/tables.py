@@ -10,6 +10,9 @@ from shelfwright.errors import SchemaMismatch
 from shelfwright.schemas import TABLES
 from shelfwright.storage.files import SharedPath
 
+# A backlog is worked off in batches of about this size, so that a stop does not lose all progress.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -19,19 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream that delivers each of its files once, including those added later."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     path = table_path(data_dir, name)
     if SharedPath(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         path = table_path(data_dir, f"{{{name}}}")
     # By default the source skips a file that is a week older than the newest one; no file is too late here.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return spark.readStream.schema(TABLES[name]).options(maxFileAge="36500d", **limit).parquet(path)
 
 
 def check_schema(name: str, actual: T.StructType) -> None:

@@ -19,7 +19,7 @@ from shelfwright.storage.workspace import Workspace
 
 @dataclass(frozen=True)
 class Pace:
-    """By default a job takes all files that are there in one batch and then stops.
+    """By default a job works through the files that are there, in large batches, and then stops.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running and looks for new files that often.
     """

@@ -31,7 +31,7 @@ LINE_KINDS = {
     DELETE + ",1]": "malformed",
     DELETE + DELETE: "malformed",
     DELETE + "// note": "malformed",
-    "﻿" + DELETE: "malformed",
+    "\ufeff" + DELETE: "malformed",
     DELETE.replace('"', "'"): "malformed",
     DELETE.replace("delete", "Delete"): "malformed",
     DELETE.replace("delete", "index"): "malformed",

@@ -101,7 +101,9 @@ def test_without_any_version_a_run_fails_before_writing(spark, catalog, work_dir
 
 
 @pytest.mark.parametrize("text", ["", "v3", "nan", "inf", "3,0", " 3", "3\n", "1_0", "٣", "1e999", "3 or 1=1"])
-@pytest.mark.parametrize("job", [index_sync_release, index_rollback, dump_release, change_set_export, repository_export])
+@pytest.mark.parametrize(
+    "job", [index_sync_release, index_rollback, dump_release, change_set_export, repository_export]
+)
 def test_a_bad_version_is_rejected_before_any_work(job, text):
     with pytest.raises(ValueError, match="finite number"):
         job(None, "no such folder", version=text)

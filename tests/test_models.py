@@ -1,4 +1,4 @@
-"""The models, judged on the files of the newest release, which they have not seen."""
+"""The models, measured on the files of the newest release, which they have not seen."""
 
 import math
 from collections import Counter, defaultdict
@@ -12,7 +12,8 @@ from shelfwright.plans.indexing_sql import IS_LIVE, NEWEST_RELEASE
 from tests.support.catalogs import published, read_rows, release
 from tests.support.results import assert_same_rows, by_key, rows_of, sql_rows, tuples_of
 
-SPLIT = f"if((SELECT min(release_version) FROM ar_file_info WHERE file_id = f.file_id) = {NEWEST_RELEASE}, 'test', 'train')"
+FIRST_RELEASE = "(SELECT min(release_version) FROM ar_file_info WHERE file_id = f.file_id)"
+SPLIT = f"if({FIRST_RELEASE} = {NEWEST_RELEASE}, 'test', 'train')"
 
 
 def train_and_test(rows):
@@ -21,7 +22,8 @@ def train_and_test(rows):
 
 def test_suggested_types_beat_guessing_by_extension(spark, sample_data):
     data_dir = sample_data / "sf0.01"
-    extensions = {row["file_id"]: (row["file_name"] or "").rpartition(".")[2] for row in read_rows(data_dir, "data_file")}
+    files = read_rows(data_dir, "data_file")
+    extensions = {row["file_id"]: (row["file_name"] or "").rpartition(".")[2] for row in files}
     train, test = train_and_test(rows_of(models.data_type_suggestion(spark, str(data_dir))))
     seen = defaultdict(Counter)
     for row in train:
@@ -85,7 +87,7 @@ def test_every_sized_live_file_gets_a_finite_expectation(spark, messy_dir):
     assert all(math.isfinite(row["expected_log_size"]) for row in rows_of(result))
 
 
-def test_a_new_kind_of_file_is_judged_by_its_type_and_format(spark, catalog):
+def test_a_new_kind_of_file_is_sized_by_its_type_and_format(spark, catalog):
     sizes = [10**9] * 5 + [10**3] * 7 + [10**3]
     kinds = [("Scope", "Slide"), ("Scope", "Table"), ("New scope", "Slide")]
     data_dir = catalog(

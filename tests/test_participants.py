@@ -85,9 +85,10 @@ def test_a_scrub_fails_if_a_withdrawn_id_is_still_stored(spark, messy_dir, monke
 
 @pytest.mark.parametrize("data", ["messy", "sparse", "sf0.01", "empty"])
 def test_sharing_groups_equal_merging_sets_by_hand(spark, messy_dir, sample_data, catalog, data):
+    people_by_file = {1: [3, 2, 2, 99], 2: [4, 99], 3: [4, 5], 4: [1, 3], 9: [5, 6]}
     sparse = published("a", "b", "c", "d") | {
         "participant": [(key,) for key in range(1, 8)],
-        "file_participant": [(1, 3), (1, 2), (1, 2), (1, 99), (2, 4), (2, 99), (3, 4), (3, 5), (9, 5), (9, 6), (4, 1), (4, 3)],
+        "file_participant": [(file_id, key) for file_id, keys in people_by_file.items() for key in keys],
         "ar_file_info": [release(1), release(2), release(3, sunset="2.0"), release(4, kind=None), release(9)],
     }
     folders = {"messy": messy_dir, "sparse": catalog(**sparse), "empty": catalog()}
