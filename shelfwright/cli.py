@@ -41,9 +41,25 @@ from shelfwright.streaming import documents, monitors, payloads
 from shelfwright.streaming.batches import Pace
 
 JOB_MODULES = (
-    *(intake, indexing, exports, delivery, recovery, maintenance, corrections, logs),
-    *(inspection, diagnostics, releases, participants, holdings, facets, estimates, models),
-    *(documents, payloads, monitors),
+    intake,
+    indexing,
+    exports,
+    delivery,
+    recovery,
+    maintenance,
+    corrections,
+    logs,
+    inspection,
+    diagnostics,
+    releases,
+    participants,
+    holdings,
+    facets,
+    estimates,
+    models,
+    documents,
+    payloads,
+    monitors,
 )
 
 # These say what a run publishes or deletes, so the command line never assumes a value for them.
@@ -70,6 +86,7 @@ def commands_of(*modules: Any) -> dict[str, Callable[..., Any]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, and the table commands under ``table``."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     common.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
@@ -97,6 +114,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the arguments, and only then start a session and run the command in it."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfwright").setLevel(logging.INFO)
@@ -123,6 +141,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif name == "client":
         parser.add_argument("--url", required=True, help="address of the search cluster")
         parser.add_argument("--headers-file", type=_json_file, default={}, help="JSON object of HTTP headers")
+        parser.add_argument("--connections", type=int, default=BulkClient.connections, help="tasks that send at once")
     elif name == "database":
         parser.add_argument(
             "--database-file", type=_json_file, required=True, help="JSON object with the fields of Database"
@@ -145,7 +164,7 @@ def _value_of(name: str, arguments: argparse.Namespace) -> Any:
     if name == "pace":
         return Pace(arguments.files_per_batch, arguments.interval)
     if name == "client":
-        return BulkClient(HttpTransport(arguments.url, arguments.headers_file))
+        return BulkClient(HttpTransport(arguments.url, arguments.headers_file), arguments.connections)
     if name == "database":
         return Database(**arguments.database_file)
     return getattr(arguments, name)

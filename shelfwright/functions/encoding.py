@@ -9,6 +9,7 @@ from shelfwright.schemas import TEXT_LIST
 
 
 def binary_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold bytes."""
     return [field.name for field in rows.schema if isinstance(field.dataType, T.BinaryType)]
 
 

@@ -26,6 +26,7 @@ class ChangeSet:
     deletes: DataFrame
 
     def surviving_updates(self) -> DataFrame:
+        """The updates that no delete undoes."""
         return self.updates.join(self.deletes.distinct(), "doc_id", "left_anti")
 
 

@@ -53,6 +53,7 @@ class DroppedRows:
         self._measure = F.sum(F.when(F.col("dl_file_id").isNull(), F.col("n_rows"))).alias("rows")
 
     def watch(self, groups: DataFrame) -> DataFrame:
+        """Attach the count to the folded groups, before the one without an id is filtered out."""
         self._groups = groups
         return groups.observe(self._observation, self._measure)
 
@@ -70,7 +71,7 @@ class DroppedRows:
 
 def fold_facts(facts: DataFrame, dropped: DroppedRows | None = None, **aggregates: Column) -> DataFrame:
     """One row per document, with its ``first`` flat row, its number of flat rows and further aggregates."""
-    groups = facts.groupBy(*_release_key(facts), "dl_file_id").agg(
+    groups = facts.groupBy("dl_file_id", *_release_key(facts)).agg(
         F.min("release").alias("first"),
         F.sum(F.when(F.col("is_release"), F.col("n_rows"))).alias("n_rows"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
@@ -108,7 +109,7 @@ def repository_documents(facts: DataFrame, newest: Column, dropped: DroppedRows
     A document is labelled as recent if its first flat row belongs to the ``newest`` release. It sorts
     under "Multiple Participants" as soon as it has two flat rows, even if both are of one person.
     """
-    sets = {name: F.sort_array(F.collect_set(non_blank(value))) for name, value in REPOSITORY_SETS.items()}
+    sets = {name: F.sort_array(F.array_remove(F.collect_set(value), "")) for name, value in REPOSITORY_SETS.items()}
     fields = {
         **{name: non_blank(f"first.{name}") for name in REPOSITORY_TEXTS},
         **{name: non_empty(F.col(name)) for name in REPOSITORY_SETS},

@@ -2,7 +2,15 @@
 
 from shelfwright.operators.documents import REPOSITORY_TEXTS
 from shelfwright.operators.flat import FLAT_COLUMNS
-from shelfwright.plans.indexing_sql import BUILT_INDEX, IN_ROW_ORDER, IS_LIVE, NEWEST_RELEASE, deletes_sql, flat_sql
+from shelfwright.plans.indexing_sql import (
+    BUILT_INDEX,
+    IN_ROW_ORDER,
+    IS_LIVE,
+    NEWEST_RELEASE,
+    deletes_sql,
+    documents_sql,
+    flat_sql,
+)
 from shelfwright.schemas import PARTICIPANT_FIELDS
 
 
@@ -50,8 +58,12 @@ def release_count_sql(version: str) -> str:
         FROM ar_file_info JOIN data_file USING (file_id) WHERE release_version = {version}"""
 
 
+_RELEASE_ROWS = flat_sql(f"{IS_LIVE} AND release_version = 3.1")
+
 FULL_RUN_ACTIONS = actions_sql(BUILT_INDEX, deletes_sql(NEWEST_RELEASE))
 
+RELEASE_RUN_ACTIONS = actions_sql(documents_sql(_RELEASE_ROWS), deletes_sql("3.1"))
+
 REPOSITORY_DOCUMENTS = repository_sql(flat_sql())
 
 REPOSITORY_DOCUMENTS_BY_RELEASE = repository_sql(
@@ -68,4 +80,4 @@ FULL_DUMP = dump_sql(
     "SELECT release_version, count(*) AS file_count FROM ar_file_info JOIN data_file USING (file_id) GROUP BY ALL",
 )
 
-RELEASE_DUMP = dump_sql(flat_sql(f"{IS_LIVE} AND release_version = 3.1"), release_count_sql("3.1"))
+RELEASE_DUMP = dump_sql(_RELEASE_ROWS, release_count_sql("3.1"))

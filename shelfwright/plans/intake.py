@@ -20,6 +20,8 @@ from shelfwright.storage.workspace import Workspace
 
 
 class Link(NamedTuple):
+    """A column of a link table that names a row of its parent table."""
+
     table: str
     column: str
     parent: str

@@ -1,6 +1,22 @@
-"""The association rules in DuckDB SQL, from every subset of every basket."""
+"""In DuckDB SQL: what the two models learn from, and the association rules from every subset of every basket."""
 
-from shelfwright.plans.indexing_sql import flat_sql
+from shelfwright.plans.indexing_sql import IS_LIVE, NEWEST_RELEASE, flat_sql
+
+_FIRST_RELEASE = "(SELECT min(release_version) FROM ar_file_info WHERE file_id = f.file_id)"
+_SPLIT = f"if({_FIRST_RELEASE} = {NEWEST_RELEASE}, 'test', 'train')"
+
+LABELLED_FILES = f"""
+    SELECT f.file_id, if(len(types) = 1, types[1], NULL) AS known_type,
+           if(len(types) = 1, {_SPLIT}, 'unlabelled') AS split
+    FROM data_file f LEFT JOIN (
+        SELECT file_id, list(DISTINCT data_type) AS types
+        FROM ar_file_info JOIN metadata_type USING (metadata_type_id) WHERE data_type <> '' GROUP BY ALL
+    ) USING (file_id)"""
+
+SIZED_FILES = f"""
+    SELECT DISTINCT f.file_id, metadata_type_id, {_SPLIT} AS split, log10(file_size) AS log_size
+    FROM data_file f JOIN ar_file_info USING (file_id) JOIN metadata_type USING (metadata_type_id)
+    WHERE {IS_LIVE} AND file_size > 0"""
 
 STRATEGY_RULES = f"""
     WITH RECURSIVE items AS (

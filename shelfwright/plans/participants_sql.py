@@ -4,6 +4,11 @@ from shelfwright.plans.indexing_sql import IS_LIVE
 
 LIVE_FILES = f"SELECT * FROM data_file WHERE file_id IN (SELECT file_id FROM ar_file_info WHERE {IS_LIVE})"
 
+PARTICIPANTS_BY_LIVE_FILE = f"""
+    SELECT list(participant_id) AS people
+    FROM file_participant JOIN participant USING (participant_id) JOIN ({LIVE_FILES}) USING (file_id)
+    GROUP BY file_id"""
+
 PARTICIPANT_SUMMARIES = f"""
     WITH held AS (
         SELECT DISTINCT participant_id, file_id, file_size FROM file_participant JOIN ({LIVE_FILES}) USING (file_id)

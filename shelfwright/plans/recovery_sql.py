@@ -1,7 +1,13 @@
-"""What the recovery jobs return, in DuckDB SQL."""
+"""In DuckDB SQL: the calls that a replay stands for, and what the other recovery jobs return."""
 
 from shelfwright.plans.indexing_sql import BUILT_INDEX, NEWEST_RELEASE, STORED_INDEX, deletes_sql, synced_sql
 from shelfwright.plans.inspection_sql import INDEX_DRIFT
+from shelfwright.plans.logs_sql import ROUTED_REQUESTS
+
+CALLS_IN_ORDER = f"""
+    SELECT route, argument FROM ({ROUTED_REQUESTS}) JOIN index_request USING (request_id)
+    WHERE status = 'ok' AND route <> 'repository'
+    ORDER BY received_at, request_id"""
 
 FULL_RUN_OUTCOMES = f"""
     WITH built AS ({BUILT_INDEX}), unchanged AS (

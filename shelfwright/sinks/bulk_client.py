@@ -18,12 +18,16 @@ PAYLOAD_TOO_LARGE = 413
 
 
 class Action(NamedTuple):
+    """An update or delete, with its lines as ``payload``."""
+
     doc_id: str
     action: str
     payload: bytes
 
 
 class Outcome(NamedTuple):
+    """What the cluster finally said about an action. Only a failed one has an ``error``."""
+
     doc_id: str
     action: str
     status: int
@@ -54,9 +58,11 @@ class BulkClient:
     """Sends actions in requests of bounded size and retries those that the cluster throttles.
 
     A retried action overtakes others, so the actions given to one call must be on different documents.
+    At most ``connections`` tasks send at a time, however large the Spark cluster is.
     """
 
     transport: Transport
+    connections: int = 8
     max_bytes: int = 5_000_000
     max_attempts: int = 6
     first_pause_seconds: float = 1.0

@@ -1,4 +1,4 @@
-"""Pushing changes to a live search cluster from all executors at once.
+"""Pushing changes to a live search cluster from many tasks at once.
 
 Every phase of a push holds at most one action per document. Its actions can then be sent in any order,
 retried when throttled, and sent again by a task that replaces a lost one, always with the same result.
@@ -51,4 +51,4 @@ def _send(documents: DataFrame, verb: str, text: Column, client: BulkClient) ->
             yield pa.RecordBatch.from_pylist([outcome._asdict() for outcome in outcomes], outcome_schema)
 
     payloads = documents.select("doc_id", F.concat(text, F.lit("\n")).cast("binary").alias("payload"))
-    return materialize(payloads.mapInArrow(send_partition, OUTCOME))
+    return materialize(payloads.repartition(client.connections, "doc_id").mapInArrow(send_partition, OUTCOME))

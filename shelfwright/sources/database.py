@@ -1,8 +1,10 @@
 """Reading the staging tables from their relational database, over many connections at once."""
 
 from dataclasses import dataclass, field
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.errors import SchemaMismatch
 from shelfwright.functions.encoding import decode_or_fail
@@ -11,6 +13,12 @@ from shelfwright.schemas import STAGING
 from shelfwright.sources.staging import Staging
 
 
+class _KeyRange(NamedTuple):
+    n_rows: int
+    low: int
+    high: int
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC source. ``options`` go to Spark's JDBC reader, for instance ``user`` and ``password``.
@@ -31,19 +39,38 @@ class Database:
         """One table in its declared schema, read in ranges of its first column. Byte cells become text."""
         schema = STAGING[name]
         table, key = self.table_names.get(name, name), schema.names[0]
-        bounds = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {table}"
-        low, high = self._reader(spark).load(query=bounds).first()
-        reader = self._reader(spark).option("dbtable", table)
-        if low is not None:
-            # The outermost ranges are open and take null keys too, so stale bounds lose no rows.
-            reader = reader.options(
-                partitionColumn=key, lowerBound=int(low), upperBound=int(high), numPartitions=self.connections
-            )
-        rows = reader.load()
+        conditions = _range_conditions(key, self._cuts(spark, table, key))
+        options = {"fetchsize": "10000"} | self.options
+        rows = spark.read.jdbc(self.url, table, predicates=conditions, properties=options)
         rows = rows.toDF(*(column.lower() for column in rows.columns))
         if missing := [column for column in schema.names if column not in rows.columns]:
             raise SchemaMismatch(f"{table} lacks {', '.join(missing)}")
         return conform(decode_or_fail(rows.select(*schema.names)), schema)
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(**{"url": self.url, "fetchsize": "10000"} | self.options)
+    def _cuts(self, spark: SparkSession, table: str, key: str) -> list[int]:
+        """Keys that divide the table among the connections.
+
+        Ids come in runs with wide gaps, so ranges of equal width would leave most connections idle.
+        Instead the fullest range is halved until there are enough.
+        """
+
+        def measured(condition: str) -> list[_KeyRange]:
+            extent = f"SELECT COUNT(*) AS n, MIN({key}) AS low, MAX({key}) AS high FROM {table} WHERE {condition}"
+            found = spark.read.format("jdbc").load(url=self.url, query=extent, **self.options).first()
+            return [_KeyRange(*map(int, found))] if found[0] else []
+
+        ranges = measured(f"{key} IS NOT NULL")
+        while len(ranges) < self.connections and (divisible := [r for r in ranges if r.low < r.high]):
+            ranges.remove(fullest := max(divisible))
+            middle = (fullest.low + fullest.high) // 2
+            ranges += measured(f"{key} BETWEEN {fullest.low} AND {middle}")
+            ranges += measured(f"{key} BETWEEN {middle + 1} AND {fullest.high}")
+        return sorted(key_range.low for key_range in ranges)[1:]
+
+
+def _range_conditions(key: str, cuts: list[int]) -> list[str] | None:
+    """Every row meets exactly one of these, even one with a null key or one that was added just now."""
+    if not cuts:
+        return None
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]

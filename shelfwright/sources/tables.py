@@ -15,10 +15,12 @@ BYTES_PER_BATCH = 256 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table with its declared schema, so that nothing is inferred from the files."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

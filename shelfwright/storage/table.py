@@ -47,13 +47,16 @@ class StoredTable:
         return self._key or self.notes.get("key", [])
 
     def current(self) -> Version:
+        """The version that readers get now."""
         return self.versions.current()
 
     @property
     def notes(self) -> dict[str, Any]:
+        """The notes of the current version."""
         return self.current().notes
 
     def exists(self) -> bool:
+        """Whether the table can be read: it has been created and not dropped, or has an original to copy."""
         current = self.current()
         return "schema" in current.notes or self._awaits_copy(current)
 

@@ -50,6 +50,7 @@ class VersionedFolder:
         self._log = SharedPath(spark, f"{self.path}/versions")
 
     def current(self) -> Version:
+        """The version published last."""
         name = self._log.last_name("*.json")
         return self.version(int(name.removesuffix(".json"))) if name else Version()
 
@@ -66,13 +67,14 @@ class VersionedFolder:
         return folders[CONTENT]
 
     def version(self, number: int) -> Version:
+        """Any version published so far."""
         entry = json.loads(self._entry(number).read_text())
         folders = {name: self._absolute(folder) for name, folder in entry["folders"].items()}
         return Version(number, folders, entry["notes"])
 
     def new_folder(self) -> str:
         """A path to write to. Readers do not see it until it is published."""
-        return unique_folder(f"{self.path}/data", "part")
+        return unique_folder(f"{self.path}/data", "write")
 
     @contextmanager
     def publishing(self) -> Iterator[Draft]:

@@ -25,9 +25,11 @@ class Workspace:
         return Workspace(self.spark, f"{self.path}/{name}")
 
     def table(self, name: str, *key: str) -> StoredTable:
+        """The stored table of that name, which need not exist yet."""
         return StoredTable(self.spark, f"{self.path}/{name}", key)
 
     def index(self, name: str = INDEX_NAME) -> StoredTable:
+        """A stored table of documents."""
         return self.table(name, "doc_id")
 
     def quarantine(self, source: str, *key: str) -> StoredTable:
@@ -35,6 +37,7 @@ class Workspace:
         return self.table(f"quarantine/{source}", *key)
 
     def export(self, name: str) -> VersionedFolder:
+        """The place for files that other programs read."""
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
     def working_index(self, data_dir: str) -> StoredTable:

@@ -28,6 +28,7 @@ class Pace:
     interval: str | None = None
 
     def stream(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        """A table of the data folder as a stream at this pace."""
         return stream_table(spark, data_dir, name, self.files_per_batch)
 
 
@@ -58,6 +59,7 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """Append the rows, unless this batch has done so before."""
     if not has_batch(table, batch_id):
         table.append(rows, batch_id=batch_id)
 

@@ -1,7 +1,5 @@
 """The two kinds of document, on a catalog small enough to work out by hand."""
 
-from decimal import Decimal
-
 import pytest
 
 from shelfwright.plans.exports import repository_export
@@ -149,5 +147,4 @@ def test_an_earlier_index_serves_until_the_new_one_is_complete(spark, catalog, w
 
 @pytest.mark.parametrize(("version", "ids"), [("1.95", {"cited", "shared", "sunset"}), ("0.5", set())])
 def test_a_rollback_has_what_was_in_force(spark, data_dir, version, ids):
-    assert Decimal(version) not in {row[2] for row in TABLES["ar_file_info"]}
     assert set(by_key(index_rollback(spark, data_dir, version))) == ids

@@ -19,8 +19,8 @@ from shelfwright.plans.indexing import (
     release_backfill,
 )
 from shelfwright.plans.inspection import index_drift
-from shelfwright.plans.logs_sql import ROUTED_REQUESTS
 from shelfwright.plans.recovery import index_repair, index_sync_preview, request_replay
+from shelfwright.plans.recovery_sql import CALLS_IN_ORDER
 from shelfwright.storage.workspace import Workspace
 from tests.support.brute_force import Index
 from tests.support.catalogs import at, published, release
@@ -134,11 +134,8 @@ def test_a_repair_leaves_no_drift(spark, messy_dir, work_dir):
 def test_a_replay_equals_running_every_call_in_order(spark, messy, catalog, full_runs):
     requests = [row for row in messy["index_request"] if row["url_path"] != ALL_FILES_PATH]
     data_dir = catalog(**messy | {"index_request": requests + full_runs})
-    calls = f"""
-        SELECT * FROM ({ROUTED_REQUESTS}) JOIN index_request USING (request_id)
-        WHERE status = 'ok' AND route <> 'repository' ORDER BY received_at, request_id"""
     expected = Index(messy["file_cases"])
-    for call in sql_rows(data_dir, calls):
+    for call in sql_rows(data_dir, CALLS_IN_ORDER):
         if call["route"] == "release":
             expected.run(messy, version=Decimal(call["argument"]))
         else:

@@ -82,7 +82,8 @@ def database(spark, messy_dir, tmp_path):
 
 
 def test_an_extract_reads_in_parallel_and_loses_no_row(spark, database, messy, messy_dir, work_dir):
-    assert database.read(spark, "file_participant").rdd.getNumPartitions() == 3
+    by_connection = database.read(spark, "data_file").groupBy(F.spark_partition_id()).count()
+    assert sorted(tuples_of(by_connection, "count")) == [(5,), (32,), (33,)]
     profile = intake.staging_database_extract(spark, database, work_dir=work_dir)
     assert_same_rows(profile, sql_rows(messy_dir, intake_sql.COLUMN_PROFILES))
     assert_snapshot_equals(spark, work_dir, messy)

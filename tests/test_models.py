@@ -7,14 +7,10 @@ from statistics import mean, median
 import pytest
 
 from shelfwright.errors import CatalogError
-from shelfwright.plans import models
-from shelfwright.plans.indexing_sql import IS_LIVE, NEWEST_RELEASE
+from shelfwright.plans import models, models_sql
 from tests.support.catalogs import published, read_rows, release
 from tests.support.results import assert_same_rows, by_key, rows_of, sql_rows, tuples_of
 
-FIRST_RELEASE = "(SELECT min(release_version) FROM ar_file_info WHERE file_id = f.file_id)"
-SPLIT = f"if({FIRST_RELEASE} = {NEWEST_RELEASE}, 'test', 'train')"
-
 
 def train_and_test(rows):
     return ([row for row in rows if row["split"] == split] for split in ("train", "test"))
@@ -37,14 +33,7 @@ def test_suggested_types_beat_guessing_by_extension(spark, sample_data):
 
 def test_every_file_gets_a_type_that_was_seen_in_training(spark, messy_dir):
     result = models.data_type_suggestion(spark, messy_dir)
-    labels = f"""
-        SELECT f.file_id, if(len(types) = 1, types[1], NULL) AS known_type,
-               if(len(types) = 1, {SPLIT}, 'unlabelled') AS split
-        FROM data_file f LEFT JOIN (
-            SELECT file_id, list(DISTINCT data_type) AS types
-            FROM ar_file_info JOIN metadata_type USING (metadata_type_id) WHERE data_type <> '' GROUP BY ALL
-        ) USING (file_id)"""
-    assert_same_rows(result.select("file_id", "known_type", "split"), sql_rows(messy_dir, labels))
+    assert_same_rows(result.select("file_id", "known_type", "split"), sql_rows(messy_dir, models_sql.LABELLED_FILES))
     rows = rows_of(result)
     trained = {row["known_type"] for row in rows if row["split"] == "train"}
     assert all(row["suggested_type"] in trained and 0 <= row["confidence"] <= 1 for row in rows)
@@ -79,11 +68,7 @@ def test_expected_sizes_beat_the_overall_median(spark, sample_data):
 
 def test_every_sized_live_file_gets_a_finite_expectation(spark, messy_dir):
     result = models.file_size_model(spark, messy_dir)
-    sized = f"""
-        SELECT DISTINCT f.file_id, metadata_type_id, {SPLIT} AS split, log10(file_size) AS log_size
-        FROM data_file f JOIN ar_file_info USING (file_id) JOIN metadata_type USING (metadata_type_id)
-        WHERE {IS_LIVE} AND file_size > 0"""
-    assert_same_rows(result.drop("expected_log_size", "suspect"), sql_rows(messy_dir, sized))
+    assert_same_rows(result.drop("expected_log_size", "suspect"), sql_rows(messy_dir, models_sql.SIZED_FILES))
     assert all(math.isfinite(row["expected_log_size"]) for row in rows_of(result))
 
 

@@ -8,7 +8,7 @@ from shelfwright.functions.nested import flatten
 from shelfwright.plans import corrections, corrections_sql
 from shelfwright.plans.indexing_sql import BUILT_INDEX, STORED_INDEX
 from shelfwright.plans.participants import participant_sharing_groups
-from shelfwright.plans.participants_sql import LIVE_FILES
+from shelfwright.plans.participants_sql import PARTICIPANTS_BY_LIVE_FILE
 from shelfwright.schemas import PARTICIPANT_FIELDS
 from shelfwright.storage.table import StoredTable
 from shelfwright.storage.workspace import Workspace
@@ -93,11 +93,7 @@ def test_sharing_groups_equal_merging_sets_by_hand(spark, messy_dir, sample_data
     }
     folders = {"messy": messy_dir, "sparse": catalog(**sparse), "empty": catalog()}
     data_dir = folders.get(data, str(sample_data / data))
-    files = sql_rows(
-        data_dir,
-        f"""SELECT list(participant_id) AS people FROM file_participant
-            JOIN participant USING (participant_id) JOIN ({LIVE_FILES}) USING (file_id) GROUP BY file_id""",
-    )
+    files = sql_rows(data_dir, PARTICIPANTS_BY_LIVE_FILE)
     people = [row["participant_id"] for row in read_rows(data_dir, "participant")]
     expected = [
         {
