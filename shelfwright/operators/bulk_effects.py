@@ -49,8 +49,8 @@ def ends_deleted() -> Column:
     return F.col("deleted_at").isNotNull() & ~_after_delete("updated_at")
 
 
-def apply_effects(stored: DataFrame, effects: DataFrame, only_touched: bool = False) -> DataFrame:
-    """The documents that exist after the effects, or with ``only_touched`` just those that have an effect."""
+def apply_effects(stored: DataFrame, effects: DataFrame) -> DataFrame:
+    """The documents that exist after the effects: those stored, unless deleted, and those newly created."""
 
     def settled(path: str, stored_value: Column) -> Column:
         sent = F.col(f"{_setting(path)}.value")
@@ -67,8 +67,7 @@ def apply_effects(stored: DataFrame, effects: DataFrame, only_touched: bool = Fa
         )
         return value.alias(field.name)
 
-    joined = stored.join(effects, "doc_id", "right" if only_touched else "full")
-    return joined.where(~ends_deleted()).select(*map(rebuilt, stored.schema))
+    return stored.join(effects, "doc_id", "full").where(~ends_deleted()).select(*map(rebuilt, stored.schema))
 
 
 def partial_document(mapping: T.StructType, prefix: str = "") -> Column:

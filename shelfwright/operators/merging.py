@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwright.storage.scratch import materialize
-
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises and prunes."""
@@ -45,14 +43,3 @@ def merge_rows(
             for name in schema.names
         )
     )
-
-
-def fill_from_stored(upserts: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The upserts as whole rows: columns that they lack come from the stored row, if there is one."""
-    key = list(key)
-    if kept := [name for name in stored.columns if name not in upserts.columns]:
-        # Knowing their size, Spark can pick out few upserts' rows without shuffling the stored table.
-        upserts = materialize(upserts)
-        matching = stored.select(*key, *kept).join(upserts, key, "left_semi")
-        upserts = upserts.join(matching, key, "left")
-    return conform(upserts, stored.schema)

@@ -8,6 +8,7 @@ from shelfwright.operators.joins import skew_join
 from shelfwright.operators.scoping import public_ids_of
 from shelfwright.schemas import PARTICIPANT_FIELDS
 from shelfwright.sources.staging import Staging
+from shelfwright.storage.scratch import materialize
 
 # Of the changes to one participant, the greatest in this order wins.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -50,7 +51,7 @@ def upserts_and_deletes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def public_ids_linked_to(staging: Staging, participants: DataFrame) -> DataFrame:
     """The public ids of the files that link to any of the participants, who are given once each."""
     links = skew_join(staging.file_participant, participants.select("participant_id"), "participant_id", "left_semi")
-    return public_ids_of(staging, links)
+    return public_ids_of(staging, materialize(links.select("file_id").distinct()))
 
 
 def _is_usable(changes: DataFrame) -> Column:

@@ -13,7 +13,7 @@ from shelfwright.functions.versions import in_force_at, is_live, optional_versio
 from shelfwright.operators.joins import skew_join
 from shelfwright.schemas import VERSION
 from shelfwright.sources.staging import Staging
-from shelfwright.storage.scratch import materialize_measured
+from shelfwright.storage.scratch import materialize, materialize_measured
 
 # Up to this many file keys, eight bytes each, are broadcast to filter the link tables as they are scanned.
 MAX_BROADCAST_FILES = 1_000_000
@@ -68,8 +68,11 @@ def only_public_ids(staging: Staging, ids: DataFrame) -> Staging:
 
 
 def public_ids_of(staging: Staging, rows: DataFrame) -> DataFrame:
-    """The distinct public ids of the files that the rows name in ``file_id``."""
-    return _files_named_in(staging, rows).select("dl_file_id").dropna().distinct()
+    """The distinct public ids of the files that the rows name in ``file_id``.
+
+    They are stored, so that Spark knows when they are few and then joins them without a shuffle.
+    """
+    return materialize(_files_named_in(staging, rows).select("dl_file_id").dropna().distinct())
 
 
 def _files_named_in(staging: Staging, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""A Parquet table that jobs can replace, append to and merge into, each in one atomic step."""
+"""A Parquet table that jobs can replace, append to and merge into, each in one atomic step.
+
+Plain Spark can neither merge into a Parquet folder nor replace one safely. Jobs use only the methods here,
+so on a cluster that has a transactional table format this is the one class to exchange.
+"""
 
 from __future__ import annotations
 
@@ -10,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwright.operators.merging import conform, empty_frame, fill_from_stored, merge_rows
+from shelfwright.operators.merging import conform, empty_frame, merge_rows
 from shelfwright.schemas import with_fields
 from shelfwright.session import run_together
 from shelfwright.storage.files import SharedPath
+from shelfwright.storage.scratch import materialize
 from shelfwright.storage.versions import Version, VersionedFolder
 
 # Once a table has this many folders they are combined, which bounds the work that a read has to do.
@@ -64,16 +69,20 @@ class StoredTable:
         """Whether no data has been stored since the table was created."""
         return not self.current().folders
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current or a given version. Later writes do not change what it returns."""
+    def read(self, version: Version | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of the current or a given version. Later writes do not change what it returns.
+
+        ``matching`` has some or all key columns, and selects the rows that agree with one of its own. If
+        it is small, they are picked out during the scan and the rest of the table is never shuffled.
+        """
         version = version or self.current()
         if self._awaits_copy(version):
-            return self._original
+            return self._select(self._original, matching)
         schema = self._schema(version)
-        rows = self._read_folders(_folders_of(version, _ROWS), schema)
+        rows = self._select(self._read_folders(_folders_of(version, _ROWS), schema), matching)
         if not _folders_of(version, _CHANGES):
             return rows
-        changes = self._changes(version)
+        changes = self._select(self._changes(version), matching)
         untouched = rows.join(changes, self.key, "left_anti").select(*schema.names)
         return untouched.union(self._newest(changes).where(~F.col("_deleted")).select(*schema.names))
 
@@ -125,17 +134,19 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge by")
         current = self.current()
-        stored = self.read(current)
         if rewrite or not (current.folders or self._awaits_copy(current)):
-            self._replace(current, merge_rows(stored, self.key, upserts, deletes), **notes)
+            self._replace(current, merge_rows(self.read(current), self.key, upserts, deletes), **notes)
             return
-        changes = []
+        schema, changes = self._schema(current), []
         if deletes is not None:
             keys = deletes.select(*self.key).distinct()
-            changes.append(conform(keys, stored.schema).withColumn("_deleted", F.lit(True)))
+            changes.append(conform(keys, schema).withColumn("_deleted", F.lit(True)))
         if upserts is not None:
-            whole_rows = fill_from_stored(upserts, merge_rows(stored, self.key, deletes=deletes), self.key)
-            changes.append(whole_rows.withColumn("_deleted", F.lit(False)))
+            if kept := [name for name in schema.names if name not in upserts.columns]:
+                upserts = materialize(upserts)
+                stored = self.read(current, matching=upserts).select(*self.key, *kept)
+                upserts = upserts.join(merge_rows(stored, self.key, deletes=deletes), self.key, "left")
+            changes.append(conform(upserts, schema).withColumn("_deleted", F.lit(False)))
         numbered = reduce(DataFrame.union, changes).withColumn("_version", F.lit(current.number + 1))
         self._add_folder(current, _CHANGES, numbered, notes)
 
@@ -164,6 +175,12 @@ class StoredTable:
     def _read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
 
+    def _select(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+        if matching is None:
+            return rows
+        shared = [name for name in self.key if name in matching.columns]
+        return rows.join(matching, shared, "left_semi").select(*rows.columns)
+
     def _changes(self, version: Version) -> DataFrame:
         schema = with_fields(self._schema(version), _deleted=T.BooleanType(), _version=T.IntegerType())
         return self._read_folders(_folders_of(version, _CHANGES), schema)

@@ -112,7 +112,8 @@ def stream_participant_reindex(
         build_index(staging, index)
 
     def apply_changes(batch: DataFrame, batch_id: int) -> None:
-        winning = materialize(_not_superseded(latest_changes(batch), winners.read()))
+        named = batch.select("participant_id").distinct()
+        winning = materialize(_not_superseded(latest_changes(batch), winners.read(matching=named)))
         touched, *_ = run_together(
             spark,
             lambda: only_public_ids(staging, public_ids_linked_to(staging, winning)),

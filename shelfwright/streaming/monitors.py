@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from shelfwright.functions.versions import is_live
 from shelfwright.operators.intervals import merge_intervals
-from shelfwright.operators.joins import flag_matches, skew_join
+from shelfwright.operators.joins import skew_join
 from shelfwright.operators.requests import accepted_file_requests, route_requests
 from shelfwright.schemas import ID, TEXT, VERSION, struct
 from shelfwright.sources.tables import read_table
@@ -44,13 +44,15 @@ def stream_release_counts(
     files = read_table(spark, data_dir, "data_file")
 
     def count_rows(batch: DataFrame, batch_id: int) -> None:
-        known = F.col("known")
-        increments = flag_matches(batch, files, "file_id", "known").select(
+        # Every row is unmatched until it finds its file. An outer join would shuffle all files in each batch.
+        arrived = batch.select("release_version", F.lit(1).alias("n_unmatched"))
+        matched = batch.join(files, "file_id").select(
             "release_version",
-            known.cast("long").alias("file_count"),
-            (known & is_live()).cast("long").alias("live_count"),
-            (~known).cast("long").alias("n_unmatched"),
+            F.lit(1).alias("file_count"),
+            is_live().cast("int").alias("live_count"),
+            F.lit(-1).alias("n_unmatched"),
         )
+        increments = arrived.unionByName(matched, allowMissingColumns=True)
         add_counts_once(counts, increments, ["release_version"], batch_id)
 
     run_stream(pace.stream(spark, data_dir, "ar_file_info"), count_rows, state, pace)
@@ -94,8 +96,7 @@ def stream_request_debounce(
             return
         requests = first_arrivals(seen_requests, batch, batch_id)
         earliest = requests.agg(F.min("received_at") - BURST_GAP).scalar()
-        recent = tasks.read().where(F.col("last_at") >= earliest)
-        reopened = skew_join(recent, requests.select("doc_id").distinct(), "doc_id", "left_semi")
+        reopened = tasks.read(matching=requests.select("doc_id").distinct()).where(F.col("last_at") >= earliest)
         singles = requests.selectExpr("doc_id", "received_at AS first_at", "received_at AS last_at", "1 AS n_requests")
         tasks.merge(_join_bursts(singles.unionByName(reopened)), deletes=reopened, batch_id=batch_id)
 

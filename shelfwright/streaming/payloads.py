@@ -19,8 +19,9 @@ def stream_bulk_apply(
 ) -> DataFrame:
     """Apply payload lines as they arrive, with the result of applying them in the order they were sent.
 
-    An update or document whose partner has not come yet waits in a table. The net effect on every
-    document is kept, so that a late action is weighed against those already applied.
+    An update or document whose partner has not come yet waits in a table, and so does a late copy of a
+    line that was paired before. The net effect on every document is kept, so that a late action is
+    weighed against those already applied.
     """
     workspace = Workspace(spark, work_dir)
     index, state = workspace.working_index(data_dir), workspace.within("bulk_apply")
@@ -31,7 +32,8 @@ def stream_bulk_apply(
     def apply_lines(batch: DataFrame, batch_id: int) -> None:
         if has_batch(waiting, batch_id):
             return
-        woken = _next_to(waiting.read(), batch)
+        neighbours = batch.selectExpr("request_id", "explode(array(line_no - 1, line_no + 1)) AS line_no")
+        woken = waiting.read(matching=neighbours.distinct())
         pairs = materialize(pair_lines(batch.unionByName(woken)))
         leftovers, is_unpaired = leftover_lines(pairs), F.col("kind").isin(*UNPAIRED_KINDS)
         run_together(
@@ -46,19 +48,11 @@ def stream_bulk_apply(
     return flatten(index.read())
 
 
-def _next_to(waiting: DataFrame, batch: DataFrame) -> DataFrame:
-    neighbours = batch.selectExpr("request_id", "explode(array(line_no - 1, line_no + 1)) AS line_no")
-    return waiting.join(neighbours.distinct(), list(LINE_KEY), "left_semi")
-
-
 def _apply_actions(actions: DataFrame, effects: StoredTable, index: StoredTable) -> None:
-    stored = index.read()
-    current = materialize(net_effects(actions, stored.schema))
+    current = materialize(net_effects(actions, index.read().schema))
     if not effects.create(current.schema).is_unwritten():
-        earlier = effects.read().join(current, "doc_id", "left_semi")
-        current = materialize(combine_effects(current.unionByName(earlier)))
+        current = materialize(combine_effects(current.unionByName(effects.read(matching=current))))
+    documents = apply_effects(index.read(matching=current), current)
     run_together(
-        index.spark,
-        lambda: effects.merge(current),
-        lambda: index.merge(apply_effects(stored, current, only_touched=True), current.where(ends_deleted())),
+        index.spark, lambda: effects.merge(current), lambda: index.merge(documents, current.where(ends_deleted()))
     )

@@ -27,7 +27,9 @@ def add_file(folder, name, rows):
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(records, schema), table_folder / f"part-{number:03d}.parquet")
+    # A running stream must never see half a file, and Spark skips names that start with a dot.
+    pq.write_table(pa.Table.from_pylist(records, schema), table_folder / ".unfinished")
+    (table_folder / ".unfinished").rename(table_folder / f"part-{number:03d}.parquet")
 
 
 def read_rows(folder, name):
