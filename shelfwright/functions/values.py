@@ -33,6 +33,12 @@ def value_set(values: Column | str) -> Column:
     return F.sort_array(F.array_except(or_empty(values), F.array(F.lit(None))))
 
 
+def set_fingerprint(member: str) -> Column:
+    """An aggregate that identifies a set of distinct rows without gathering them: its ``size`` and 128 hash bits."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), member)).alias(f"half_{seed}") for seed in (1, 2)]
+    return F.struct(F.count("*").alias("size"), *halves)
+
+
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, in code point order."""
     return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))

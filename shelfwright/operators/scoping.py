@@ -15,10 +15,10 @@ from shelfwright.schemas import VERSION
 from shelfwright.sources.staging import Staging
 from shelfwright.storage.scratch import materialize, materialize_measured
 
-# Up to this many file keys, eight bytes each, are broadcast to filter the link tables as they are scanned.
+# Up to this many file keys, eight bytes each, are broadcast to filter the other tables.
 MAX_BROADCAST_FILES = 1_000_000
 
-_FILE_LINK_TABLES = ("file_participant", "doi_files", "ar_file_info")
+_TABLES_BY_FILE = ("data_file", "file_participant", "doi_files", "ar_file_info")
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,8 @@ class Scope:
         Public ids win over a version: the document of a named file always has all its live rows.
         """
         if self.public_ids is not None:
-            return _only_files(staging, staging.data_file.where(F.col("dl_file_id").isin(*self.public_ids)))
+            files = staging.data_file.where(F.col("dl_file_id").isin(*self.public_ids))
+            return _narrowed(staging, "data_file", files)
         if self.version is not None:
             return only_releases(staging, version_equals("release_version", self.version))
         return staging
@@ -50,9 +51,8 @@ EVERYTHING = Scope()
 
 
 def only_releases(staging: Staging, condition: Column) -> Staging:
-    """The catalog with just the live release rows that meet a condition, and their files."""
-    rows = staging.ar_file_info.where(is_live() & condition)
-    return _only_files(staging.replacing(ar_file_info=rows), _files_named_in(staging, rows))
+    """The catalog with just the live release rows that meet a condition."""
+    return _narrowed(staging, "ar_file_info", staging.ar_file_info.where(is_live() & condition))
 
 
 def as_of(staging: Staging, version: Decimal) -> Staging:
@@ -64,7 +64,7 @@ def as_of(staging: Staging, version: Decimal) -> Staging:
 
 def only_public_ids(staging: Staging, ids: DataFrame) -> Staging:
     """The catalog of all versions of the files whose ``dl_file_id`` is among the distinct ``ids``."""
-    return _only_files(staging, skew_join(staging.data_file, ids, "dl_file_id", "left_semi"))
+    return _narrowed(staging, "data_file", skew_join(staging.data_file, ids, "dl_file_id", "left_semi"))
 
 
 def public_ids_of(staging: Staging, rows: DataFrame) -> DataFrame:
@@ -72,19 +72,19 @@ def public_ids_of(staging: Staging, rows: DataFrame) -> DataFrame:
 
     They are stored, so that Spark knows when they are few and then joins them without a shuffle.
     """
-    return materialize(_files_named_in(staging, rows).select("dl_file_id").dropna().distinct())
+    files = staging.data_file.join(rows.select("file_id").distinct(), "file_id", "left_semi")
+    return materialize(files.select("dl_file_id").dropna().distinct())
 
 
-def _files_named_in(staging: Staging, rows: DataFrame) -> DataFrame:
-    return staging.data_file.join(rows.select("file_id").distinct(), "file_id", "left_semi")
+def _narrowed(staging: Staging, table: str, rows: DataFrame) -> Staging:
+    """The catalog with just these rows in one table, and with other files left out where that is cheap.
 
-
-def _only_files(staging: Staging, files: DataFrame) -> Staging:
-    """Few files filter the link tables before any shuffle; with many, the later joins do the filtering."""
-    files, found = materialize_measured(files, count=F.count("*"), low=F.min("file_id"), high=F.max("file_id"))
+    Few rows filter the other tables as they are scanned; with many, the later joins do the filtering.
+    """
+    rows, found = materialize_measured(rows, count=F.count("*"), low=F.min("file_id"), high=F.max("file_id"))
     in_range = F.col("file_id").between(found["low"], found["high"])
-    links = {name: staging.table(name).where(in_range) for name in _FILE_LINK_TABLES}
+    others = {name: staging.table(name).where(in_range) for name in _TABLES_BY_FILE if name != table}
     if found["count"] <= MAX_BROADCAST_FILES:
-        keys = F.broadcast(files.select("file_id"))
-        links = {name: rows.join(keys, "file_id", "left_semi") for name, rows in links.items()}
-    return staging.replacing(data_file=files, **links)
+        keys = F.broadcast(rows.select("file_id"))
+        others = {name: other.join(keys, "file_id", "left_semi") for name, other in others.items()}
+    return staging.replacing(**others, **{table: rows})

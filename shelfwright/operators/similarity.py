@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.values import set_fingerprint
 from shelfwright.operators.joins import skew_join
 from shelfwright.operators.ordering import sequence_groups
 from shelfwright.storage.scratch import materialize
@@ -34,9 +35,8 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _group_identical(members: DataFrame) -> DataFrame:
-    """Name the least set with the same members, by a 128-bit fingerprint, as each set's ``original``."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)]
-    sets = members.groupBy("set_id").agg(F.struct(F.count("*").alias("size"), *halves).alias("fingerprint"))
+    """Name the least set with the same members as each set's ``original``."""
+    sets = members.groupBy("set_id").agg(set_fingerprint("member").alias("fingerprint"))
     originals = sets.groupBy("fingerprint").agg(F.min("set_id").alias("original"))
     return skew_join(sets, originals, "fingerprint").select("set_id", "original", "fingerprint.size")
 

@@ -99,11 +99,20 @@ def participant_withdrawal_scrub(spark: SparkSession, data_dir: str, work_dir: s
             F.when(has_participants, F.col("cases")).alias("cases"),
         )
     )
-    changes, is_update = scrubbed.read(), F.col("action") == "update"
-    index.merge(changes.where(is_update).select("doc_id", "cases"), changes.where(~is_update))
-    if remaining := slots_holding(index.read(), study_ids).count():
-        raise CheckFailed(f"{remaining} slots still name a withdrawn participant")
-    return flatten(changes)
+
+    def check_none_remains(written: DataFrame) -> None:
+        if remaining := slots_holding(written, study_ids).count():
+            raise CheckFailed(f"{remaining} slots still name a withdrawn participant")
+
+    # The index is rewritten, because a merge would only hide the old slots and leave them in its files.
+    index.replace(_with_scrubbed_cases(stored, scrubbed.read()), check=check_none_remains)
+    return flatten(scrubbed.read())
+
+
+def _with_scrubbed_cases(stored: DataFrame, scrubbed: DataFrame) -> DataFrame:
+    changes = scrubbed.select("doc_id", F.struct("action", "cases").alias("scrub"))
+    kept = stored.join(changes, "doc_id", "left").where(~F.col("scrub.action").eqNullSafe("delete"))
+    return kept.withColumn("cases", F.coalesce("scrub.cases", "cases")).select(*stored.columns)
 
 
 def _packed_documents(staging: Staging, name: str) -> DataFrame:

@@ -10,8 +10,9 @@ from shelfwright.operators.flat import participant_links
 from shelfwright.operators.graphs import chain_ends
 from shelfwright.operators.joins import flag_matches, skew_join
 from shelfwright.operators.ordering import sequence_groups
-from shelfwright.operators.releases import file_histories, flag_indexed
+from shelfwright.operators.releases import file_histories, flag_indexed, live_files
 from shelfwright.operators.similarity import similar_sets
+from shelfwright.operators.unions import union_sizes
 from shelfwright.sources.staging import Staging, read_staging
 from shelfwright.storage.scratch import materialize
 from shelfwright.storage.workspace import read_index
@@ -20,13 +21,12 @@ from shelfwright.storage.workspace import read_index
 def doi_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each data set, and tell how many of the files it cites are live, replaced or gone."""
     staging = read_staging(spark, data_dir)
-    files = materialize(file_histories(staging).select("file_id", "dl_file_id", "file_size", "is_live"))
-    cited = skew_join(staging.doi_files.dropna().distinct(), files, "file_id")
+    files = file_histories(staging).select("file_id", "dl_file_id", "file_size", "is_live")
+    cited = materialize(skew_join(staging.doi_files.dropna().distinct(), files, "file_id"))
 
     is_live, has_live_version = F.col("is_live"), F.col("has_live_version")
-    live_ids = files.where(is_live).select("dl_file_id").distinct()
     availability = (
-        flag_matches(cited, live_ids, "dl_file_id", "has_live_version")
+        flag_matches(cited, live_files(staging).select("dl_file_id").distinct(), "dl_file_id", "has_live_version")
         .groupBy("doi_id")
         .agg(
             F.count("*").alias("n_files"),
@@ -36,12 +36,10 @@ def doi_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(known_bytes("file_size")).alias("total_bytes"),
         )
     )
-    links = participant_links(staging).select("file_id", "participant_id").distinct()
-    people = (
-        skew_join(links, cited, "file_id")
-        .groupBy("doi_id")
-        .agg(F.count_distinct("participant_id").alias("n_participants"))
-    )
+    people = union_sizes(
+        cited.selectExpr("doi_id AS union_id", "file_id AS set_id"),
+        participant_links(staging).selectExpr("file_id AS set_id", "participant_id AS member"),
+    ).toDF("doi_id", "n_participants")
     return staging.doi.join(availability, "doi_id", "left").join(people, "doi_id", "left").fillna(0)
 
 

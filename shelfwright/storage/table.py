@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from shelfwright.operators.merging import conform, empty_frame, merge_rows
 from shelfwright.schemas import with_fields
-from shelfwright.session import run_together
 from shelfwright.storage.files import SharedPath
 from shelfwright.storage.scratch import materialize
 from shelfwright.storage.versions import Version, VersionedFolder
@@ -78,13 +77,10 @@ class StoredTable:
         version = version or self.current()
         if self._awaits_copy(version):
             return self._select(self._original, matching)
-        schema = self._schema(version)
-        rows = self._select(self._read_folders(_folders_of(version, _ROWS), schema), matching)
+        rows = self._select(self._read_folders(_folders_of(version, _ROWS), self._schema(version)), matching)
         if not _folders_of(version, _CHANGES):
             return rows
-        changes = self._select(self._changes(version), matching)
-        untouched = rows.join(changes, self.key, "left_anti").select(*schema.names)
-        return untouched.union(self._newest(changes).where(~F.col("_deleted")).select(*schema.names))
+        return self._overlay(rows, self._select(self._changes(version), matching))
 
     def create(self, schema: T.StructType) -> StoredTable:
         """Create the table, empty and with an explicit schema, unless it exists."""
@@ -98,9 +94,7 @@ class StoredTable:
 
     def annotate(self, **notes: Any) -> None:
         """Record notes without changing the rows."""
-        if self._awaits_copy(self.current()):
-            self.compact()
-        current = self.current()
+        current = self._with_own_files()
         self._publish(current, current.folders, **notes)
 
     def replace(self, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
@@ -114,7 +108,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows without looking at keys, to a table that has no merged changes pending."""
-        current = self.current()
+        current = self._with_own_files()
         if _folders_of(current, _CHANGES):
             raise ValueError(f"compact {self.path} before appending to it")
         self._add_folder(current, _ROWS, conform(rows, self._schema(current)), notes)
@@ -136,19 +130,11 @@ class StoredTable:
         current = self.current()
         if rewrite or not (current.folders or self._awaits_copy(current)):
             self._replace(current, merge_rows(self.read(current), self.key, upserts, deletes), **notes)
-            return
-        schema, changes = self._schema(current), []
-        if deletes is not None:
-            keys = deletes.select(*self.key).distinct()
-            changes.append(conform(keys, schema).withColumn("_deleted", F.lit(True)))
-        if upserts is not None:
-            if kept := [name for name in schema.names if name not in upserts.columns]:
-                upserts = materialize(upserts)
-                stored = self.read(current, matching=upserts).select(*self.key, *kept)
-                upserts = upserts.join(merge_rows(stored, self.key, deletes=deletes), self.key, "left")
-            changes.append(conform(upserts, schema).withColumn("_deleted", F.lit(False)))
-        numbered = reduce(DataFrame.union, changes).withColumn("_version", F.lit(current.number + 1))
-        self._add_folder(current, _CHANGES, numbered, notes)
+        elif self._awaits_copy(current):
+            changes = materialize(self._change_rows(current, upserts, deletes))
+            self._replace(current, self._overlay(self._original, changes), **notes)
+        else:
+            self._add_folder(current, _CHANGES, self._change_rows(current, upserts, deletes), notes)
 
     def take_over(self, temporary: StoredTable, replacing: Version) -> None:
         """Move the data of a temporary table under this name, provided that ``replacing`` is still current."""
@@ -165,6 +151,11 @@ class StoredTable:
     def _awaits_copy(self, version: Version) -> bool:
         return version.number == 0 and self._copy_of is not None
 
+    def _with_own_files(self) -> Version:
+        if self._awaits_copy(self.current()):
+            self.compact()
+        return self.current()
+
     def _schema(self, version: Version) -> T.StructType:
         if self._awaits_copy(version):
             return self._original.schema
@@ -185,6 +176,24 @@ class StoredTable:
         schema = with_fields(self._schema(version), _deleted=T.BooleanType(), _version=T.IntegerType())
         return self._read_folders(_folders_of(version, _CHANGES), schema)
 
+    def _change_rows(self, current: Version, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
+        """A merge as it is stored: whole rows for the upserts, and bare keys for the deletes."""
+        schema, changes = self._schema(current), []
+        if deletes is not None:
+            keys = deletes.select(*self.key).distinct()
+            changes.append(conform(keys, schema).withColumn("_deleted", F.lit(True)))
+        if upserts is not None:
+            if kept := [name for name in schema.names if name not in upserts.columns]:
+                upserts = materialize(upserts)
+                stored = self.read(current, matching=upserts).select(*self.key, *kept)
+                upserts = upserts.join(merge_rows(stored, self.key, deletes=deletes), self.key, "left")
+            changes.append(conform(upserts, schema).withColumn("_deleted", F.lit(False)))
+        return reduce(DataFrame.union, changes).withColumn("_version", F.lit(current.number + 1))
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
+        return untouched.union(self._newest(changes).where(~F.col("_deleted")).select(*rows.columns))
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_deleted"))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
@@ -196,13 +205,8 @@ class StoredTable:
         self._publish(current, {_ROWS: folder}, schema=rows.schema.toNullable().jsonValue(), **notes)
 
     def _add_folder(self, current: Version, kind: str, rows: DataFrame, notes: dict[str, Any]) -> None:
-        name = f"{kind}-{current.number + 1}"
-        if self._awaits_copy(current):
-            copy, added = run_together(self.spark, lambda: self._write(self._original), lambda: self._write(rows))
-            folders = {_ROWS: copy, name: added}
-        else:
-            folders = current.folders | {name: self._write(rows)}
-        self._publish(current, folders, schema=self._schema(current).jsonValue(), **notes)
+        folders = current.folders | {f"{kind}-{current.number + 1}": self._write(rows)}
+        self._publish(current, folders, **notes)
         if len(folders) >= MAX_FOLDERS:
             self._combine_folders(kind)
 

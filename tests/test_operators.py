@@ -1,13 +1,14 @@
 """The distributed building blocks, against plain Python on data that is spread over many partitions."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
 
 import pyarrow as pa
 import pytest
 
-from shelfwright.operators import graphs, ordering
+from shelfwright.operators import graphs, ordering, unions
 from shelfwright.operators.intervals import merge_intervals
 from shelfwright.operators.similarity import similar_sets
 from tests.support.brute_force import components
@@ -118,3 +119,14 @@ def test_similar_sets_are_found_exactly(numbers, draw, monkeypatch, threshold):
         if len(first & second) >= threshold * len(first | second)
     ]
     assert_same_rows(similar_sets(numbers(members, "set_id", "member"), threshold), expected)
+
+
+@pytest.mark.parametrize("max_copies", [0, 10, 1_000])
+def test_union_sizes_are_exact_whichever_sets_count_as_widespread(numbers, draw, monkeypatch, max_copies):
+    monkeypatch.setattr(unions, "MAX_COPIES", max_copies)
+    members = [(draw.choice([0, 1, draw.randrange(40)]), draw.randrange(80)) for _ in range(150)]
+    parts = {(draw.randrange(60), draw.choice([0, 1, 99, draw.randrange(40)])) for _ in range(200)}
+    reached = {(union, member) for union, part in parts for set_id, member in members if set_id == part}
+    sizes = unions.union_sizes(numbers(parts, "union_id", "set_id"), numbers(members, "set_id", "member"))
+    assert sizes.columns == ["union_id", "count"]
+    assert sorted(tuples_of(sizes, "union_id", "count")) == sorted(Counter(union for union, _ in reached).items())

@@ -10,7 +10,6 @@ from shelfwright.plans.indexing_sql import BUILT_INDEX, STORED_INDEX
 from shelfwright.plans.participants import participant_sharing_groups
 from shelfwright.plans.participants_sql import PARTICIPANTS_BY_LIVE_FILE
 from shelfwright.schemas import PARTICIPANT_FIELDS
-from shelfwright.storage.table import StoredTable
 from shelfwright.storage.workspace import Workspace
 from tests.support.brute_force import components
 from tests.support.catalogs import at, published, read_rows, release
@@ -74,11 +73,12 @@ def test_a_scrub_changes_the_stored_lists_and_nothing_else(spark, messy_dir, wor
     expected = by_key(sql_rows(messy_dir, STORED_INDEX))
     for doc_id, change in changes.items():
         expected[doc_id] = None if change.pop("action") == "delete" else expected[doc_id] | change
-    assert_same_rows(flatten(Workspace(spark, work_dir).index().read()), filter(None, expected.values()))
+    (folder,) = Workspace(spark, work_dir).index().current().folders.values()
+    assert_same_rows(flatten(spark.read.parquet(folder)), filter(None, expected.values()))
 
 
 def test_a_scrub_fails_if_a_withdrawn_id_is_still_stored(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(StoredTable, "merge", lambda *arguments: None)
+    monkeypatch.setattr(corrections, "_with_scrubbed_cases", lambda stored, scrubbed: stored)
     with pytest.raises(CheckFailed, match="withdrawn"):
         corrections.participant_withdrawal_scrub(spark, messy_dir)
 
