@@ -120,16 +120,18 @@ def _unweighted_facts(staging: Staging) -> DataFrame:
 
 def _counted_files(staging: Staging, per_release: bool) -> DataFrame:
     """The files that have flat rows, with the number of their links and release rows."""
-    link_counts = (
-        participant_links(staging)
-        .selectExpr("file_id", "1 AS links", "0 AS dois")
-        .union(staging.doi_files.selectExpr("file_id", "0", "1"))
+    releases = classified_releases(staging)
+    counted = {"n_links": participant_links(staging), "n_dois": staging.doi_files}
+    files = staging.data_file
+    if per_release:
+        by_release = releases.groupBy("file_id", F.col("release_version").alias("source_release"))
+        files = files.join(by_release.agg(F.count("*").alias("n_releases")).dropna(), "file_id")
+    else:
+        counted["n_releases"] = releases
+    tagged = [rows.select("file_id", F.lit(tag).alias("tag")) for tag, rows in enumerate(counted.values())]
+    counts = (
+        reduce(DataFrame.union, tagged)
         .groupBy("file_id")
-        .agg(F.sum("links").alias("n_links"), F.sum("dois").alias("n_dois"))
-        .where(F.col("n_links") > 0)
-    )
-    by_release = [F.col("release_version").alias("source_release")] if per_release else []
-    release_counts = (
-        classified_releases(staging).groupBy("file_id", *by_release).agg(F.count("*").alias("n_releases"))
+        .agg(*(F.count_if(F.col("tag") == tag).alias(name) for tag, name in enumerate(counted)))
     )
-    return staging.data_file.join(release_counts.dropna(), "file_id").join(link_counts, "file_id")
+    return files.join(counts, "file_id").where("n_links > 0 AND n_releases > 0")
