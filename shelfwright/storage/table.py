@@ -80,7 +80,8 @@ class StoredTable:
         rows = self._select(self._read_folders(_folders_of(version, _ROWS), self._schema(version)), matching)
         if not _folders_of(version, _CHANGES):
             return rows
-        return self._overlay(rows, self._select(self._changes(version), matching))
+        changes = self._select(self._changes(version), matching)
+        return self._overlay(rows, changes, changed_keys=changes)
 
     def create(self, schema: T.StructType) -> StoredTable:
         """Create the table, empty and with an explicit schema, unless it exists."""
@@ -130,11 +131,18 @@ class StoredTable:
         current = self.current()
         if rewrite or not (current.folders or self._awaits_copy(current)):
             self._replace(current, merge_rows(self.read(current), self.key, upserts, deletes), **notes)
-        elif self._awaits_copy(current):
-            changes = materialize(self._change_rows(current, upserts, deletes))
-            self._replace(current, self._overlay(self._original, changes), **notes)
+            return
+        schema = self._schema(current)
+        kept = [name for name in schema.names if upserts is not None and name not in upserts.columns]
+        changes = self._as_changes(schema, upserts, deletes).withColumn("_version", F.lit(current.number + 1))
+        if kept or self._awaits_copy(current):
+            # They are about to be joined with the table, which needs no shuffle if they are known to be few.
+            changes = materialize(changes)
+        filled = self._with_stored_values(current, changes, kept) if kept else changes
+        if self._awaits_copy(current):
+            self._replace(current, self._overlay(self._original, filled, changed_keys=changes), **notes)
         else:
-            self._add_folder(current, _CHANGES, self._change_rows(current, upserts, deletes), notes)
+            self._add_folder(current, _CHANGES, filled, notes)
 
     def take_over(self, temporary: StoredTable, replacing: Version) -> None:
         """Move the data of a temporary table under this name, provided that ``replacing`` is still current."""
@@ -176,22 +184,22 @@ class StoredTable:
         schema = with_fields(self._schema(version), _deleted=T.BooleanType(), _version=T.IntegerType())
         return self._read_folders(_folders_of(version, _CHANGES), schema)
 
-    def _change_rows(self, current: Version, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
-        """A merge as it is stored: whole rows for the upserts, and bare keys for the deletes."""
-        schema, changes = self._schema(current), []
+    def _as_changes(self, schema: T.StructType, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
+        changes = []
         if deletes is not None:
-            keys = deletes.select(*self.key).distinct()
-            changes.append(conform(keys, schema).withColumn("_deleted", F.lit(True)))
+            changes.append(conform(deletes.select(*self.key).distinct(), schema).withColumn("_deleted", F.lit(True)))
         if upserts is not None:
-            if kept := [name for name in schema.names if name not in upserts.columns]:
-                upserts = materialize(upserts)
-                stored = self.read(current, matching=upserts).select(*self.key, *kept)
-                upserts = upserts.join(merge_rows(stored, self.key, deletes=deletes), self.key, "left")
             changes.append(conform(upserts, schema).withColumn("_deleted", F.lit(False)))
-        return reduce(DataFrame.union, changes).withColumn("_version", F.lit(current.number + 1))
+        return reduce(DataFrame.union, changes)
+
+    def _with_stored_values(self, current: Version, changes: DataFrame, columns: list[str]) -> DataFrame:
+        """Fill in columns from the stored rows, unless the same merge deletes those first."""
+        stored = self.read(current, matching=changes).select(*self.key, *columns)
+        remaining = stored.join(changes.where("_deleted"), self.key, "left_anti")
+        return changes.drop(*columns).join(remaining, self.key, "left").select(*changes.columns)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
+    def _overlay(self, rows: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
+        untouched = rows.join(changed_keys, self.key, "left_anti").select(*rows.columns)
         return untouched.union(self._newest(changes).where(~F.col("_deleted")).select(*rows.columns))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
