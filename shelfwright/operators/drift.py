@@ -18,7 +18,7 @@ def drift(staging: Staging, index: DataFrame) -> DataFrame:
     """
     facts = file_facts(staging)
     stored = index.select("doc_id", F.struct(*FIRST_ROW_FIELDS).alias("stored"))
-    built = fold_facts(facts).selectExpr("dl_file_id AS doc_id", "first AS built")
+    built = fold_facts(facts.where("is_release")).selectExpr("dl_file_id AS doc_id", "first AS built")
     differences = {
         name: F.expr(f"NOT string(stored.{name}) <=> string(built.{name})") for name in FIRST_ROW_FIELDS
     } | {"dois": F.col("dois_differ"), "participant_id": F.col("study_ids_differ")}
