@@ -61,7 +61,7 @@ class DroppedRows:
         """Log the count and return it as a note to publish. Call this after the documents are written."""
         try:
             count = self._observation.get["rows"]
-        except Py4JJavaError:
+        except (Py4JJavaError, KeyError):
             # Spark prunes a branch that turns out to yield no rows, and its observation with it.
             count = self._groups.agg(self._measure).first()["rows"]
         if count:

@@ -36,7 +36,11 @@ def participant_decode(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def participant_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge each participant's latest usable change into the participant table, and tell what it did."""
+    """Merge each participant's latest usable change into the participant table, and tell what it did.
+
+    The merged table is a copy in the work folder, to be loaded into staging. Until then, index runs go on
+    reading the participants of their data folder.
+    """
     workspace = Workspace(spark, work_dir)
     participants = workspace.working_participants(data_dir)
     changes = read_table(spark, data_dir, "participant_change")
@@ -92,7 +96,7 @@ def participant_withdrawal_scrub(spark: SparkSession, data_dir: str, work_dir: s
     stored = index.read()
     has_participants = F.size(STUDY_ID_LIST) > 0
     scrubbed.replace(
-        remove_slots(stored, slots_holding(stored, study_ids)).select(
+        remove_slots(stored, materialize(slots_holding(stored, study_ids))).select(
             "doc_id",
             F.when(has_participants, "update").otherwise("delete").alias("action"),
             "slots_removed",

@@ -70,7 +70,7 @@ def index_orphan_purge(spark: SparkSession, data_dir: str, work_dir: str | None
         .where(~F.col("is_live").eqNullSafe(True))
         .select("doc_id", reason.alias("reason"), "last_sunset", "file_name")
     )
-    index.merge(deletes=purged.read())
+    index.merge(deletes=purged.read(), rewrite=True)
     return purged.read()
 
 
