@@ -68,6 +68,7 @@ _ALWAYS_ASKED = ("version", "public_ids")
 _HELP = {
     "data_dir": "folder that holds the tables as NAME.parquet",
     "work_dir": "folder for stored tables and exports; give it again to resume or to build on earlier runs",
+    "payload_dir": "folder that change_set_export wrote",
     "index_dir": "stored index to report on, in place of the data folder's",
 }
 

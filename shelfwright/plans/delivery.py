@@ -1,4 +1,4 @@
-"""Sending changes to a live search cluster. Both jobs store and return the outcome of every action."""
+"""Sending changes to a live search cluster. Each job returns the outcome of every action and stores the failures."""
 
 import logging
 
@@ -11,6 +11,7 @@ from shelfwright.operators.changes import change_set, due_sunset
 from shelfwright.operators.scoping import Scope
 from shelfwright.schemas import INDEX_NAME, STORED_DOCUMENT
 from shelfwright.sinks.bulk_client import BulkClient
+from shelfwright.sinks.payload_files import read_change_set
 from shelfwright.sinks.search_cluster import push_change_set, push_effects
 from shelfwright.sources.staging import read_staging
 from shelfwright.sources.tables import read_table
@@ -36,6 +37,18 @@ def search_cluster_sync(
     return _record(push_change_set(changes, client, index_name), Workspace(spark, work_dir))
 
 
+def change_set_push(
+    spark: SparkSession,
+    payload_dir: str,
+    client: BulkClient,
+    index_name: str = INDEX_NAME,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Send an exported change set to the named index of the cluster."""
+    changes = read_change_set(spark, payload_dir)
+    return _record(push_change_set(changes, client, index_name), Workspace(spark, work_dir))
+
+
 def search_cluster_push(
     spark: SparkSession,
     data_dir: str,

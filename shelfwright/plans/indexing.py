@@ -18,6 +18,7 @@ from shelfwright.operators.releases import release_versions
 from shelfwright.operators.replay import net_of_releases
 from shelfwright.operators.scoping import EVERYTHING, Scope, as_of, only_releases
 from shelfwright.schemas import DOCUMENT, INDEX_NAME, VERSION, with_fields
+from shelfwright.sinks.payload_files import read_change_set
 from shelfwright.sources.staging import Staging, read_staging
 from shelfwright.storage.table import StoredTable
 from shelfwright.storage.workspace import Workspace
@@ -76,6 +77,14 @@ def index_sync_release(
     return _sync(spark, data_dir, Scope.parse(version=version), work_dir)
 
 
+def change_set_apply(spark: SparkSession, data_dir: str, payload_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merge an exported change set into the index, so that what was checked is exactly what gets applied."""
+    changes = read_change_set(spark, payload_dir)
+    index = Workspace(spark, work_dir).working_index(data_dir)
+    index.merge(changes.surviving_updates(), changes.deletes)
+    return flatten(index.read())
+
+
 def release_backfill(
     spark: SparkSession, data_dir: str, releases_per_step: int = 20, work_dir: str | None = None
 ) -> DataFrame:

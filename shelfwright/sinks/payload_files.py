@@ -16,6 +16,9 @@ _DOCUMENT_START = '{"doc":'
 _DOCUMENT_END = ',"doc_as_upsert":true}'
 _BODY = without_fields(DOCUMENT, "doc_id")
 
+# The text of an action of which no line has been lost.
+_SHAPES = {"update": r'\A\{"update":[^\n]*\n\{"doc":[^\n]*\z', "delete": r'\A\{"delete":'}
+
 # A null must be written out to clear the stored value. Pure ASCII lines are safe with any line splitter.
 _JSON_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 
@@ -49,35 +52,53 @@ def write_payload(changes: ChangeSet, folder: str, index_name: str) -> None:
 
 
 def read_payload(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per written action: ``seq``, ``action``, its target, its ``doc`` and its ``payload_text``.
-
-    Update files are split at the end of each document line, which pairs the lines without a shuffle.
-    """
-    updates = spark.read.text(f"{folder}/{UPDATES_FOLDER}", lineSep=f"{_DOCUMENT_END}\n")
-    deletes = spark.read.text(f"{folder}/{DELETES_FOLDER}")
-    texts = updates.select(F.concat("value", F.lit(_DOCUMENT_END)).alias("payload_text")).union(deletes)
-
-    lines = F.split("payload_text", "\n")
-    target_type = struct(_index=TEXT, _id=TEXT)
-    strictly = {"mode": "FAILFAST"}
-    parsed = texts.select(
-        "payload_text",
-        F.from_json(F.get(lines, 0), struct(update=target_type, delete=target_type), strictly).alias("first"),
-        F.from_json(F.get(lines, 1), struct(doc=_BODY, doc_as_upsert=T.BooleanType()), strictly).alias("second"),
+    """One row per written action: ``seq``, ``action``, its target, its document and its ``payload_text``."""
+    actions = _read_updates(spark, folder).unionByName(_read_deletes(spark, folder), allowMissingColumns=True)
+    return actions.select("seq", "action", "index_name", "doc_id", "doc_as_upsert", *_BODY.names, "payload_text")
+
+
+def read_change_set(spark: SparkSession, folder: str) -> ChangeSet:
+    """The change set that ``write_payload`` wrote to a folder. A damaged line fails the job."""
+    return ChangeSet(
+        updates=_read_updates(spark, folder).select(*DOCUMENT.names),
+        deletes=_read_deletes(spark, folder).select("doc_id"),
     )
-    is_delete = F.col("first.delete").isNotNull()
-    target = F.coalesce("first.update", "first.delete")
-    return parsed.select(
-        is_delete.cast("int").alias("seq"),
-        F.when(is_delete, "delete").otherwise("update").alias("action"),
-        target["_index"].alias("index_name"),
-        target["_id"].alias("doc_id"),
-        "second.doc_as_upsert",
-        "second.doc.*",
-        "payload_text",
+
+
+def _read_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The files are split at the end of each document line, which pairs the lines without a shuffle."""
+    records = spark.read.text(f"{folder}/{UPDATES_FOLDER}", lineSep=f"{_DOCUMENT_END}\n")
+    updates = _with_target(records.select(F.concat("value", F.lit(_DOCUMENT_END))), 0, "update")
+    second_line = _parse(F.substring_index("payload_text", "\n", -1), struct(doc=_BODY, doc_as_upsert=T.BooleanType()))
+    return updates.withColumn("line", second_line).select(*updates.columns, "line.doc_as_upsert", "line.doc.*")
+
+
+def _read_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    return _with_target(spark.read.text(f"{folder}/{DELETES_FOLDER}"), 1, "delete")
+
+
+def _with_target(texts: DataFrame, seq: int, verb: str) -> DataFrame:
+    text = F.col("payload_text")
+    first_line = F.substring_index(text, "\n", 1)
+    damaged = F.raise_error(F.concat(F.lit("the payload is damaged near "), first_line))
+    return (
+        texts.toDF("payload_text")
+        .withColumn("payload_text", F.when(text.rlike(_SHAPES[verb]), text).otherwise(damaged))
+        .withColumn("line", _parse(first_line, struct(**{verb: struct(_index=TEXT, _id=TEXT)})))
+        .select(
+            F.lit(seq).alias("seq"),
+            F.lit(verb).alias("action"),
+            F.col(f"line.{verb}._index").alias("index_name"),
+            F.col(f"line.{verb}._id").alias("doc_id"),
+            text,
+        )
     )
 
 
+def _parse(line: Column, schema: T.StructType) -> Column:
+    return F.from_json(line, schema, {"mode": "FAILFAST"})
+
+
 def _action_line(verb: str, index_name: str) -> Column:
     """The id is escaped as a JSON string, whatever characters it holds."""
     target = F.struct(F.lit(index_name).alias("_index"), F.col("doc_id").alias("_id"))

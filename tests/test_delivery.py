@@ -10,6 +10,7 @@ import uuid
 import pytest
 
 from shelfwright.plans import delivery
+from shelfwright.plans.exports import change_set_export
 from shelfwright.sinks.bulk_client import Action, BulkClient, HttpTransport
 from shelfwright.storage.workspace import Workspace
 from tests.support.brute_force import Index, logged_actions, payload_actions
@@ -117,6 +118,14 @@ def test_syncing_the_cluster_does_the_full_run(spark, messy, messy_dir, tmp_path
     assert_same_rows(cluster.rows(), Index(messy["file_cases"]).run(messy).rows())
 
 
+def test_pushing_an_exported_change_set_does_its_run(spark, messy, messy_dir, tmp_path, work_dir):
+    change_set_export(spark, messy_dir, work_dir=work_dir)
+    payload_dir = Workspace(spark, work_dir).export("change_set").content()
+    delivery.change_set_push(spark, payload_dir, recording_client(tmp_path), index_name="spare")
+    cluster = Index(messy["file_cases"]).apply(received(tmp_path), "spare")
+    assert_same_rows(cluster.rows(), Index(messy["file_cases"]).run(messy).rows())
+
+
 def test_refused_actions_are_stored(spark, catalog, tmp_path, work_dir):
     client = recording_client(tmp_path, refused_id="b")
     delivery.search_cluster_sync(spark, catalog(**published("a", "b")), client, work_dir=work_dir)
