@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     while True:
-        stars = materialize(edges.select("a", "b").mapInArrow(_block_roots(), "node long, root long"))
+        stars = materialize(edges.select("a", "b").mapInArrow(block_roots(EDGES_PER_BLOCK), "node long, root long"))
         pick = F.min_by("root", F.xxhash64("root", F.lit(len(levels))))
         labels, progress = materialize_measured(
             stars.groupBy("node").agg(pick.alias("component"), (F.min("root") < F.max("root")).alias("torn")),
@@ -79,9 +79,11 @@ def _compose(levels: list[DataFrame]) -> DataFrame:
     return labels
 
 
-def _block_roots() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. It is a closure so that executors need numpy and Arrow, but not this package."""
-    block_size = EDGES_PER_BLOCK
+def block_roots(block_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that turns each block of edges into one ``node``, ``root`` row per node.
+
+    It is a closure so that executors need numpy and Arrow, but not this package.
+    """
 
     def roots_of(block: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(block).columns])

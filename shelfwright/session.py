@@ -28,6 +28,15 @@ def prefer(spark: SparkSession, setting: str, value: str) -> None:
         spark.conf.set(setting, value)
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session beside the caller's, with its options and some more. The caller's own stays as it is."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

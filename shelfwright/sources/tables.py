@@ -26,13 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream that delivers each of its files once, including those added later."""
+    return stream_files(spark, table_path(data_dir, name), TABLES[name], files_per_batch)
+
+
+def stream_files(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file, or a folder of them, as a stream."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    path = table_path(data_dir, name)
     if SharedPath(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
-        path = table_path(data_dir, f"{{{name}}}")
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     # By default the source skips a file that is a week older than the newest one; no file is too late here.
-    return spark.readStream.schema(TABLES[name]).options(maxFileAge="36500d", **limit).parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(path)
 
 
 def check_schema(name: str, actual: T.StructType) -> None:

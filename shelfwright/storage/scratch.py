@@ -42,13 +42,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path for intermediate data: in the innermost ``scratch_scope``, or else in the shared folder."""
+    return unique_folder(_scope_folder.get() or shared_folder(spark), "scratch")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into scratch Parquet and read them from there.
 
     This cuts the lineage, lets each later use prune columns, and tells the planner the true size.
     """
     spark = rows.sparkSession
-    folder = unique_folder(_scope_folder.get() or shared_folder(spark), "scratch")
+    folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

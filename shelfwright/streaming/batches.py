@@ -35,7 +35,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], state: Workspace, pace: Pace) -> None:
+def run_stream(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], state: Workspace, pace: Pace, mode: str = "append"
+) -> None:
     """Hand each batch to ``handle``. The stream's progress is kept beside its tables, in ``state``."""
     spark = stream.sparkSession
     always_split_skewed_joins(spark)
@@ -46,7 +48,7 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], stat
 
     writer = stream.writeStream.foreachBatch(handle_and_tidy_up).option("checkpointLocation", f"{state.path}/progress")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    query = writer.outputMode(mode).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
