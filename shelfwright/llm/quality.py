@@ -139,7 +139,7 @@ def pool_evidence(scored: DataFrame, base_log_odds: float) -> DataFrame:
     hosts = cells.groupBy("host").agg(*(F.sum(name).alias(name) for name in ("n", "sum", "squares")))
     folders = cells.where(F.col("folder").isNotNull())
     siblings = folders.groupBy("host").agg(F.sum("n").alias("parent_n"), F.sum("sum").alias("parent_sum"))
-    everyone = {"parent_n": F.lit(corpus["placed_n"]), "parent_sum": F.lit(corpus["placed_sum"] or 0.0)}
+    everyone = {"parent_n": F.lit(corpus["placed_n"] or 1), "parent_sum": F.lit(corpus["placed_sum"] or 0.0)}
     host_strength = prior_strength(hosts.withColumns(everyone))
     folder_strength = prior_strength(skew_join(folders, siblings, "host"))
 
