@@ -6,6 +6,7 @@ population count, so all other tile pairs are skipped; the rest are compared in
 
 That alone would still be quadratic, so tiles are formed within *lanes*. Close fingerprints agree on at least one of
 ``radius + 1`` blocks of bits, and for each block a fingerprint joins the lane of its value there. No link is lost.
+Beyond half a billion documents, lanes go by several smaller blocks at once, so that they stay as short.
 
 Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words than a shingle has them
 all as its only shingle; one without words, or a null one, has fingerprint zero and links like any other.
@@ -13,7 +14,7 @@ all as its only shingle; one without words, or a null one, has fingerprint zero
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ HASH_SEED = 42
 TILE_SIZE = 1024
 LANE_SIZE = 8192
 
+_MAX_MASKS = 60
 _SHINGLES_AT_ONCE = 2**15
 _LINKS_AT_ONCE = 250_000
 
@@ -77,8 +79,7 @@ def tile_pairs(values: DataFrame, n_values: int, radius: int) -> DataFrame:
     A crowded lane has more tiles, never larger ones, and its pairs are dealt out over all tasks.
     """
     n_lanes = max(1, math.ceil(n_values / LANE_SIZE))
-    cuts = [64 * number // (radius + 1) for number in range(radius + 2)]
-    blocks = [F.shiftright(F.shiftleft("fingerprint", low), 64 - (high - low)) for low, high in pairwise(cuts)]
+    blocks = [F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in _lane_masks(radius, n_lanes)]
     lanes = [F.pmod(F.xxhash64(block), n_lanes) + number * n_lanes for number, block in enumerate(blocks)]
     placed = values.select("fingerprint", F.explode(F.array(*lanes)).alias("lane"))
     placed = placed.select("fingerprint", F.struct("lane", F.bit_count("fingerprint").alias("ones")).alias("cell"))
@@ -97,6 +98,19 @@ def tile_pairs(values: DataFrame, n_values: int, radius: int) -> DataFrame:
     return pairs.repartition("cell", "gap", "left_tile", "tile").select("left", "right")
 
 
+def _lane_masks(radius: int, n_lanes: int) -> list[int]:
+    """Signed bit masks, under one of which any two linked fingerprints are equal.
+
+    Each is all blocks but ``radius`` of them. More blocks make wider masks, which can tell more lanes apart.
+    """
+    n_blocks = radius + 1
+    while 2 ** (64 // n_blocks * (n_blocks - radius)) < n_lanes and math.comb(n_blocks + 1, radius) <= _MAX_MASKS:
+        n_blocks += 1
+    cuts = [64 * number // n_blocks for number in range(n_blocks + 1)]
+    blocks = [2**high - 2**low for low, high in pairwise(cuts)]
+    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, n_blocks - radius)]
+
+
 def _links(pairs: DataFrame, radius: int) -> DataFrame:
     """Edges that connect the same fingerprints as all links do. A dense group leaves its task as a star."""
     stars_of = block_roots(_LINKS_AT_ONCE)
