@@ -1,17 +1,21 @@
-"""Looking into JSON text exactly, by way of Spark's variant type."""
+"""Looking into JSON text exactly.
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+Spark's variant type answers every question from one parse. It refuses some valid JSON, though: very long strings,
+very large or deep values, and repeated member names. Such text is *streamed* instead, once for each question.
+What even that cannot read, nesting over 1,000 levels or a name of over 50,000 characters, fails the job.
+"""
 
-from shelfwright.session import prefer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Where ``parse_whole`` puts the parsed value.
 ROOT = "$[0]"
 
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_STRICT_AND_UNLIMITED = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | _NO_LIMITS
 
-def accept_repeated_members(spark: SparkSession) -> None:
-    """JSON lets an object repeat a name. Have the last one count, where Spark would reject the text."""
-    prefer(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+# No option lifts the parser's limit on the length of a member name.
+_OVERLONG_NAME = r'[{,]\s*+"(?:[^"\\]|\\.){50000,}+"\s*+:'
 
 
 def parse_whole(text: str) -> Column:
@@ -24,7 +28,7 @@ def parse_whole(text: str) -> Column:
 
 
 def is_whole(parsed: str, text: str) -> Column:
-    """Whether the text was exactly one valid JSON value. Never null."""
+    """Whether the text was exactly one valid JSON value that fits a variant. Never null."""
     return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
@@ -33,11 +37,40 @@ def member_names(parsed: str, path: str) -> Column:
     return F.map_keys(F.try_variant_get(parsed, path, "map<string,variant>"))
 
 
-def type_at(parsed: str, path: str) -> Column:
+def type_at(parsed: Column | str, path: str) -> Column:
     """The SQL name of the type of the value at a path."""
     return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
 
 
-def string_at(parsed: str, path: str) -> Column:
+def string_at(parsed: Column | str, path: str) -> Column:
     """The value at a path if it is a JSON string; numbers and other values are not converted."""
     return F.when(type_at(parsed, path) == "STRING", F.try_variant_get(parsed, path, "string"))
+
+
+def streams_as_object(text: str) -> Column:
+    """Whether the text is exactly one valid JSON object, of any size. Fails the job where there is no telling."""
+    sealed = F.concat(F.lit("["), text, F.lit(',{"__seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    seal = F.get(F.from_json(sealed, "array<struct<__seal:bigint>>", _STRICT_AND_UNLIMITED), 1)["__seal"]
+    beyond_parser = F.col(text).rlike(_OVERLONG_NAME)
+    return F.when(seal == F.xxhash64(text), True).when(beyond_parser, _unreadable(text)).otherwise(False)
+
+
+def streamed_value(text: Column | str, path: str, sql_type: str) -> Column:
+    """The value at a dotted path in valid JSON of any size. Null if it is absent or not of that type."""
+    names = path.split(".")
+    schema = "".join(f"struct<`{name}`:" for name in names) + sql_type + ">" * len(names)
+    value = F.from_json(text, schema, _STRICT_AND_UNLIMITED)
+    for name in names:
+        value = value[name]
+    return value
+
+
+def streamed_member_names(text: str, path: str = "") -> Column:
+    """``member_names`` for a valid JSON object of any size, at a dotted path or at the top."""
+    members = "map<string,string>"
+    at_top = F.coalesce(F.from_json(text, members, _STRICT_AND_UNLIMITED), _unreadable(text))
+    return F.array_distinct(F.map_keys(streamed_value(text, path, members) if path else at_top))
+
+
+def _unreadable(text: str) -> Column:
+    return F.raise_error(F.concat(F.lit("JSON too deep, or with a name too long to parse: "), F.left(text, F.lit(200))))

@@ -7,15 +7,15 @@ order and any number of times, which gives map-side combining for a much-updated
 and repeated actions harmless.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwright.functions.json_values import accept_repeated_members, member_names, type_at
+from shelfwright.functions.json_values import member_names, streamed_member_names, streamed_value, type_at
 from shelfwright.functions.nested import assemble, field_types
-from shelfwright.operators.bulk_lines import ACTION_ORDER
+from shelfwright.operators.bulk_lines import ACTION_ORDER, LINE_KEY
+from shelfwright.operators.bulk_packing import action_text
+from shelfwright.operators.joins import skew_join
 from shelfwright.schemas import TEXT, without_fields
 
 
@@ -70,37 +70,50 @@ def apply_effects(stored: DataFrame, effects: DataFrame) -> DataFrame:
     return stored.join(effects, "doc_id", "full").where(~ends_deleted()).select(*map(rebuilt, stored.schema))
 
 
-def partial_document(mapping: T.StructType, prefix: str = "") -> Column:
-    """As a JSON object, the fields that an effect sets after its last delete."""
-    members = []
-    for field in mapping:
-        path = prefix + field.name
-        if path == "doc_id":
-            continue
-        value = F.col(f"{_setting(path)}.value")
-        if isinstance(field.dataType, T.StructType):
-            text = F.when(value, partial_document(field.dataType, f"{path}.")).otherwise("null")
-        else:
-            text = F.regexp_extract(F.to_json(F.array(value)), r"(?s)\A\[(.*)\]\z", 1)
-        members.append(F.when(_stands(path), F.concat(F.lit(f"{json.dumps(field.name)}:"), text)))
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+def decisive_actions(actions: DataFrame) -> DataFrame:
+    """The actions that can still matter, each with its ``text`` as logged and its ``turn``. No mapping is needed.
+
+    Whatever precedes a document's last delete goes, and so does an update whose very fields a later one sets again.
+    """
+    layout = F.coalesce(F.schema_of_variant(F.try_parse_json("doc_text")), F.to_json(F.struct(*LINE_KEY)))
+    latest = actions.groupBy(
+        F.struct("index_name", "doc_id").alias("target"),
+        "action",
+        F.when(F.col("action") == "update", layout).alias("layout"),
+        F.get_json_object("doc_text", "$.doc_as_upsert").alias("may_create"),
+    ).agg(F.max(F.struct(F.struct(*ACTION_ORDER).alias("turn"), action_text().alias("text"))).alias("last"))
+    deletes = actions.where(F.col("action") == "delete").groupBy(F.struct("index_name", "doc_id").alias("target"))
+    joined = skew_join(latest, deletes.agg(F.max(F.struct(*ACTION_ORDER)).alias("deleted_at")), "target", "left")
+    return joined.where("deleted_at IS NULL OR last.turn >= deleted_at").select("target.*", "action", "last.*")
 
 
 def _with_documents(actions: DataFrame, mapping: T.StructType) -> DataFrame:
     """Add ``doc``, read with the mapping as its schema, and the member names of it and its inner objects."""
-    accept_repeated_members(actions.sparkSession)
     fields = field_types(mapping)
     objects = ["doc", *(f"doc.{path}" for path, kind in fields.items() if isinstance(kind, T.StructType))]
+    fits_variant = F.col("json").isNotNull()
+
+    def value_at(path: str, sql_type: str) -> Column:
+        in_variant = F.try_variant_get("json", f"$.{path}", sql_type)
+        return F.when(fits_variant, in_variant).otherwise(streamed_value("doc_text", path, sql_type))
+
+    def names_at(path: str) -> Column:
+        in_variant = member_names("json", f"$.{path}")
+        return F.when(fits_variant, in_variant).otherwise(streamed_member_names("doc_text", path))
+
+    unread = F.raise_error(F.concat(F.lit("cannot read the update of "), "doc_id"))
+    doc = F.when(F.col("doc_text").isNotNull(), F.coalesce(value_at("doc", mapping.simpleString()), unread))
     parsed = actions.withColumn("json", F.try_parse_json("doc_text")).withColumns(
-        {"doc": F.try_variant_get("json", "$.doc", mapping.simpleString())}
-        | {_members(path): member_names("json", f"$.{path}") for path in objects}
+        {"doc": doc} | {_members(path): names_at(path) for path in objects}
     )
     if fields.get("file_size") != TEXT:
         return parsed
     # A size written with an exponent is a number like any other, and is stored as plain digits.
-    digits = F.try_variant_get("json", "$.doc.file_size", "decimal(38,0)").cast(TEXT)
-    size = F.coalesce(F.when(type_at("json", "$.doc.file_size") == "DOUBLE", digits), "doc.file_size")
-    return parsed.withColumn("doc", F.col("doc").withField("file_size", size))
+    digits = F.try_variant_get("size", "$", "decimal(38,0)").cast(TEXT)
+    as_text = F.try_variant_get("size", "$", "string")
+    size = F.coalesce(F.when(type_at("size", "$") == "DOUBLE", digits), as_text, "doc.file_size")
+    sized = parsed.withColumn("size", value_at("doc.file_size", "variant"))
+    return sized.withColumn("doc", F.col("doc").withField("file_size", size))
 
 
 def _is_sent(path: str) -> Column:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.json_values import (
     ROOT,
-    accept_repeated_members,
     is_whole,
     member_names,
     parse_whole,
+    streamed_member_names,
+    streamed_value,
+    streams_as_object,
     string_at,
 )
 
@@ -26,6 +28,9 @@ UNPAIRED_KINDS = ("update_without_document", "stray_document")
 
 _VERBS = ("update", "delete")
 
+# An id is read as a variant, which holds little more than this. A longer one fails the job.
+_MAX_ID_BYTES = 2**27 - 16
+
 
 def pair_lines(lines: DataFrame) -> DataFrame:
     """Attach every document line to the line before it, whatever that is. Repeated lines count once.
@@ -97,24 +102,37 @@ def _is_paired_update() -> Column:
 
 def _classify(lines: DataFrame) -> DataFrame:
     """Classify each line on its own. A document line is one whose ``doc_fields`` is not null."""
-    accept_repeated_members(lines.sparkSession)
-    valid = is_whole("json", "line_text")
-    members = member_names("json", ROOT)
-    verb = F.col("verb")
+    parsed, streamed, verb = F.col("parsed"), F.col("streamed"), F.col("verb")
+
+    def names_at(path: str = "") -> Column:
+        in_variant = member_names("json", f"{ROOT}.{path}" if path else ROOT)
+        return F.when(parsed, in_variant).when(streamed, streamed_member_names("line_text", path))
+
+    def text_at(path: str) -> Column:
+        in_stream = string_at(streamed_value("line_text", path, "variant"), "$")
+        return F.when(parsed, string_at("json", f"{ROOT}.{path}")).otherwise(in_stream)
 
     def target(name: str) -> Column:
-        return F.coalesce(*(F.when(verb == v, string_at("json", f"{ROOT}.{v}.{name}")) for v in _VERBS))
+        return F.coalesce(*(F.when(verb == v, text_at(f"{v}.{name}")) for v in _VERBS))
 
     is_action = F.col("index_name").isNotNull() & F.col("doc_id").isNotNull()
+    kind = (
+        F.when(is_action, verb)
+        .when(verb.isin(*_VERBS) & (F.octet_length("line_text") > _MAX_ID_BYTES), F.raise_error("an id is too long"))
+        .when(F.col("line_text") != "", "malformed")
+        .otherwise("blank")
+    )
     return (
         lines.withColumn("json", parse_whole("line_text"))
-        .withColumn("members", F.when(valid, members))
+        .withColumn("parsed", is_whole("json", "line_text"))
+        .withColumn("streamed", F.when(F.col("json").isNull(), streams_as_object("line_text")))
+        .withColumn("members", names_at())
         .withColumn("verb", F.when(F.size("members") == 1, F.get("members", 0)))
         .withColumns({"index_name": target("_index"), "doc_id": target("_id")})
         .select(
             *lines.columns,
-            F.when(is_action, verb).when(F.col("line_text") != "", "malformed").otherwise("blank").alias("kind"),
+            kind.alias("kind"),
             *(F.when(is_action, F.col(name)).alias(name) for name in ("index_name", "doc_id")),
-            F.when(valid, F.sort_array(member_names("json", f"{ROOT}.doc"))).alias("doc_fields"),
+            F.sort_array(names_at("doc")).alias("doc_fields"),
         )
     )

@@ -8,6 +8,7 @@ import pytest
 from shelfwright.operators import ordering
 from shelfwright.plans import logs, logs_sql
 from shelfwright.storage.workspace import Workspace
+from shelfwright.streaming.payloads import stream_bulk_apply
 from tests.support.brute_force import Index, logged_actions
 from tests.support.catalogs import at, read_rows, write_catalog
 from tests.support.results import assert_same_rows, by_key, rows_of, sql_rows, tuples_of
@@ -24,6 +25,11 @@ LINE_KINDS = {
     UPDATE: "update_without_document",
     '{"doc":{}}': "stray_document",
     '{"doc":{"b":null,"a":1,"b":2,"B":[]},"delete":{"_index":"i","_id":"a"}}': "stray_document",
+    '{"delete":{"_index":"i","_id":"a"},"delete":{"_index":"i","_id":"b"}}': "delete",
+    '{"delete":{"_index":"i","_id":"a","_id":7}}': "malformed",
+    DELETE.replace("}}", f',"wide":{"9" * 1500}}}}}'): "delete",
+    '{"doc":{"a":1,"a":2}}}': "malformed",
+    '{"doc":{"a":1,"a":2}},"seal":0': "malformed",
     "": "blank",
     " ": "malformed",
     DELETE + "}": "malformed",
@@ -63,7 +69,7 @@ def single_lines(spark, tmp_path_factory):
     return {lines[number][-1]: row for number, row in by_key(parsed, "request_id").items()}
 
 
-@pytest.mark.parametrize(("text", "kind"), LINE_KINDS.items())
+@pytest.mark.parametrize(("text", "kind"), LINE_KINDS.items(), ids=lambda value: value[:80])
 def test_a_line_must_be_exactly_one_json_object(single_lines, text, kind):
     assert single_lines[text]["kind"] == kind
 
@@ -92,6 +98,33 @@ def test_applying_the_log_equals_replaying_it(spark, messy, messy_dir, work_dir,
         assert_same_rows(logs.bulk_log_apply(spark, messy_dir, work_dir), expected)
 
 
+@pytest.mark.parametrize("job", [logs.bulk_log_apply, stream_bulk_apply])
+def test_very_long_lines_are_applied(spark, catalog, job):
+    long_text = {"access": "controlled", "curator_note": "n" * 21_000_000, "file_size": 1.2e30}
+    long_list = {"platform": None, "cases": {"samples": {"protocol": ["p" * 1_000] * 141_000}}}
+    lines = payload(*updates(json.dumps(long_text), json.dumps(long_list)))
+    stored = [{"doc_id": "a", "access": "open", "platform": "Scope", "cases": {"tissue_source": ["North"]}}]
+    applied = job(spark, catalog(file_cases=stored, bulk_line=lines)).selectExpr(
+        "access", "platform", "cases_tissue_source", "file_size", "length(curator_note)", "size(cases_samples_protocol)"
+    )
+    assert tuple(applied.first()) == ("controlled", None, ["North"], "12" + "0" * 29, 21_000_000, 141_000)
+
+
+@pytest.mark.parametrize(
+    "document", [json.dumps({"n" * 60_000: 1}), f'{{"a":{"[" * 1500}{"]" * 1500}}}'], ids=["long name", "deep"]
+)
+def test_a_line_beyond_the_parser_fails_the_job(spark, catalog, document):
+    with pytest.raises(Exception, match="too long to parse"):
+        logs.bulk_log_parse(spark, catalog(bulk_line=payload(*updates(document))))
+
+
+def test_the_last_of_repeated_members_is_applied_without_changing_the_session(spark, catalog):
+    lines = payload(*updates('{"access":"a","access":"b","file_size":1,"file_size":12.0,"dois":[1,null]}'))
+    applied = logs.bulk_log_apply(spark, catalog(bulk_line=lines))
+    assert tuples_of(applied, "access", "file_size", "dois") == [("b", "12", ["1", None])]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_a_null_object_clears_all_within_it_and_a_later_update_refills_a_part(spark, catalog, work_dir):
     cases = {"tissue_source": ["North"], "samples": {"protocol": ["Main"]}, "demographics": {"age": ["40"]}}
     lines = updates('{"cases":null}', '{"cases":{"demographics":{"sex":[null]}},"file_size":1.2e3,"doc_id":"b"}')
