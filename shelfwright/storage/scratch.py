@@ -2,8 +2,8 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -13,7 +13,7 @@ from shelfwright.storage.files import TemporaryFolder, unique_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,19 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove at exit whatever ``materialize`` wrote inside the block. Long-running streams need this."""
-    with TemporaryFolder(spark, shared_folder(spark), "scope") as folder:
-        outer = _scope_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scope_folder.reset(outer)
+def scratch_scope() -> Iterator[None]:
+    """Remove at exit the scratch folders and checkpoints that were made inside the block."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def leaves_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a scope of its own. What it returns must read only input and published data."""
+    return scratch_scope()(job)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path for intermediate data: in the innermost ``scratch_scope``, or else in the shared folder."""
-    return unique_folder(_scope_folder.get() or shared_folder(spark), "scratch")
+    """A new path in the shared folder. The innermost ``scratch_scope``, if there is one, removes it."""
+    if (cleanup := _cleanup.get()) is None:
+        return unique_folder(shared_folder(spark), "scratch")
+    return cleanup.enter_context(TemporaryFolder(spark, shared_folder(spark), "scratch"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -71,4 +75,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(_remove_checkpoint, stored)
+    return stored
+
+
+def _remove_checkpoint(stored: DataFrame) -> None:
+    """Do now what Spark's own cleaner would do once the checkpoint is garbage."""
+    context = stored.sparkSession.sparkContext
+    rdd = stored._jdf.queryExecution().analyzed().rdd()
+    context._jvm.org.apache.spark.rdd.ReliableRDDCheckpointData.cleanCheckpoint(context._jsc.sc(), rdd.id())

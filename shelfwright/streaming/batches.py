@@ -43,7 +43,7 @@ def run_stream(
     always_split_skewed_joins(spark)
 
     def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
+        with scratch_scope():
             handle(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle_and_tidy_up).option("checkpointLocation", f"{state.path}/progress")
