@@ -15,3 +15,7 @@ class CheckFailed(Exception):
 
 class ConcurrentWrite(Exception):
     """Another job published to the same folder first."""
+
+
+class PushFailed(Exception):
+    """A search cluster did not accept every action."""

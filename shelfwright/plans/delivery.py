@@ -1,26 +1,28 @@
-"""Sending changes to a live search cluster. Each job returns the outcome of every action and stores the failures."""
+"""Sending changes to a live search cluster.
 
-import logging
+Each job returns the outcome of every action. If any fails, the failures are stored and then the job fails too.
+Run again with the same work folder, it skips the waves that went through.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.operators.bulk_effects import net_effects
+from shelfwright.errors import PushFailed
+from shelfwright.operators.bulk_effects import decisive_actions
 from shelfwright.operators.bulk_lines import complete_actions, leftover_lines, pair_lines
-from shelfwright.operators.changes import change_set, due_sunset
+from shelfwright.operators.changes import run_changes
 from shelfwright.operators.scoping import Scope
-from shelfwright.schemas import INDEX_NAME, STORED_DOCUMENT
+from shelfwright.schemas import INDEX_NAME
 from shelfwright.sinks.bulk_client import BulkClient
 from shelfwright.sinks.payload_files import read_change_set
-from shelfwright.sinks.search_cluster import push_change_set, push_effects
+from shelfwright.sinks.search_cluster import change_set_actions, push
 from shelfwright.sources.staging import read_staging
 from shelfwright.sources.tables import read_table
-from shelfwright.storage.scratch import materialize
+from shelfwright.storage.scratch import leaves_no_scratch, materialize
 from shelfwright.storage.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
+@leaves_no_scratch
 def search_cluster_sync(
     spark: SparkSession,
     data_dir: str,
@@ -32,11 +34,11 @@ def search_cluster_sync(
 ) -> DataFrame:
     """Send the change set of a run over all files, one public id or one release to the cluster."""
     scope = Scope.parse(public_id, version)
-    staging = read_staging(spark, data_dir)
-    changes = change_set(staging, scope, due_sunset(staging, scope))
-    return _record(push_change_set(changes, client, index_name), Workspace(spark, work_dir))
+    changes = run_changes(read_staging(spark, data_dir), scope)
+    return _deliver(change_set_actions(changes, index_name), client, Workspace(spark, work_dir))
 
 
+@leaves_no_scratch
 def change_set_push(
     spark: SparkSession,
     payload_dir: str,
@@ -46,31 +48,28 @@ def change_set_push(
 ) -> DataFrame:
     """Send an exported change set to the named index of the cluster."""
     changes = read_change_set(spark, payload_dir)
-    return _record(push_change_set(changes, client, index_name), Workspace(spark, work_dir))
+    return _deliver(change_set_actions(changes, index_name), client, Workspace(spark, work_dir))
 
 
+@leaves_no_scratch
 def search_cluster_push(
-    spark: SparkSession,
-    data_dir: str,
-    client: BulkClient,
-    index_name: str = INDEX_NAME,
-    work_dir: str | None = None,
+    spark: SparkSession, data_dir: str, client: BulkClient, work_dir: str | None = None
 ) -> DataFrame:
-    """Send the logged payloads for one index to the cluster, with the result of replaying them in order.
+    """Send the logged payloads of all indexes to the cluster, with the result of replaying them in order.
 
-    The actions on a document are reduced to at most one delete and one update. Broken lines are quarantined.
+    Actions go out exactly as logged, except those that a later one wholly undoes. Broken lines are quarantined.
     """
     workspace = Workspace(spark, work_dir)
     pairs = materialize(pair_lines(read_table(spark, data_dir, "bulk_line")))
     workspace.quarantine("bulk_line").replace(leftover_lines(pairs))
-    effects = net_effects(complete_actions(pairs, index_name), STORED_DOCUMENT)
-    return _record(push_effects(effects, STORED_DOCUMENT, client, index_name), workspace)
+    return _deliver(decisive_actions(complete_actions(pairs)), client, workspace)
 
 
-def _record(outcomes: DataFrame, workspace: Workspace) -> DataFrame:
-    outcomes = outcomes.withColumn("failed", F.col("error").isNotNull())
-    failures = workspace.table("failed_actions")
-    failures.replace(outcomes.where("failed"))
+def _deliver(actions: DataFrame, client: BulkClient, workspace: Workspace) -> DataFrame:
+    outcomes, failures = workspace.table("push_outcomes"), workspace.table("failed_actions")
+    push(actions, client, outcomes)
+    reported = outcomes.read().withColumn("failed", F.col("error").isNotNull())
+    failures.replace(reported.where("failed"))
     if n_failed := failures.read().count():
-        log.error("the search cluster refused %d actions; they are listed in %s", n_failed, failures.path)
-    return outcomes
+        raise PushFailed(f"{n_failed} actions did not reach the search cluster; they are listed in {failures.path}")
+    return reported

@@ -15,11 +15,14 @@ Transport = Callable[[bytes], tuple[int, bytes]]
 # Throttled, or briefly unavailable.
 RETRIED_STATUSES = (429, 502, 503, 504)
 PAYLOAD_TOO_LARGE = 413
+# Given to an action that is not sent because an earlier one on its document failed.
+HELD_BACK = 424
 
 
 class Action(NamedTuple):
     """An update or delete, with its lines as ``payload``."""
 
+    index_name: str
     doc_id: str
     action: str
     payload: bytes
@@ -28,6 +31,7 @@ class Action(NamedTuple):
 class Outcome(NamedTuple):
     """What the cluster finally said about an action. Only a failed one has an ``error``."""
 
+    index_name: str
     doc_id: str
     action: str
     status: int
@@ -57,8 +61,8 @@ class HttpTransport:
 class BulkClient:
     """Sends actions in requests of bounded size and retries those that the cluster throttles.
 
-    A retried action overtakes others, so the actions given to one call must be on different documents.
-    At most ``connections`` tasks send at a time, however large the Spark cluster is.
+    At most ``connections`` tasks send at a time, however large the Spark cluster is, and each takes about
+    ``bytes_per_task``.
     """
 
     transport: Transport
@@ -66,18 +70,32 @@ class BulkClient:
     max_bytes: int = 5_000_000
     max_attempts: int = 6
     first_pause_seconds: float = 1.0
+    bytes_per_task: int = 256 * 2**20
 
     def send(self, actions: Iterable[Action]) -> Iterator[list[Outcome]]:
-        """Yield the outcomes of one request after the other. Raises if the cluster stays unreachable."""
-        request, size = [], 0
+        """Yield the outcomes of one request after the other. Raises if the cluster stays unreachable.
+
+        Once an action has failed, the later ones on its document are held back.
+        """
+        failed = set()
+        for request in self._requests(actions):
+            ready = [action for action in request if _target(action) not in failed]
+            held = [action for action in request if _target(action) in failed]
+            outcomes = self._deliver(ready) if ready else []
+            failed.update(_target(outcome) for outcome in outcomes if outcome.error)
+            yield outcomes + [_outcome(action, HELD_BACK, 0, "an earlier action failed") for action in held]
+
+    def _requests(self, actions: Iterable[Action]) -> Iterator[list[Action]]:
+        """A retried action overtakes the others of its request, so no request names a document twice."""
+        request, size = {}, 0
         for action in actions:
-            if request and size + len(action.payload) > self.max_bytes:
-                yield self._deliver(request)
-                request, size = [], 0
-            request.append(action)
+            if _target(action) in request or (request and size + len(action.payload) > self.max_bytes):
+                yield list(request.values())
+                request, size = {}, 0
+            request[_target(action)] = action
             size += len(action.payload)
         if request:
-            yield self._deliver(request)
+            yield list(request.values())
 
     def _deliver(self, actions: list[Action], attempt: int = 1) -> list[Outcome]:
         may_retry = attempt < self.max_attempts
@@ -96,7 +114,7 @@ class BulkClient:
             if item_status in RETRIED_STATUSES and may_retry:
                 throttled.append(action)
             else:
-                outcomes.append(Outcome(action.doc_id, action.action, item_status, attempt, error))
+                outcomes.append(_outcome(action, item_status, attempt, error))
         return outcomes + self._retry(throttled, attempt) if throttled else outcomes
 
     def _retry(self, actions: list[Action], attempt: int) -> list[Outcome]:
@@ -105,6 +123,14 @@ class BulkClient:
         return self._deliver(actions, attempt + 1)
 
 
+def _target(item: Action | Outcome) -> tuple[str, str]:
+    return item.index_name, item.doc_id
+
+
+def _outcome(action: Action, status: int, attempts: int, error: str | None) -> Outcome:
+    return Outcome(*_target(action), action.action, status, attempts, error)
+
+
 def _item_results(status: int, body: bytes, n_actions: int) -> list[tuple[int, str | None]]:
     """Status and error of each action. A refusal of the whole request counts for all of them."""
     if status != 200:

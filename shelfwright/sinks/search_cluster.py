@@ -1,9 +1,12 @@
-"""Pushing changes to a live search cluster from many tasks at once.
+"""Pushing bulk actions to a live search cluster from many tasks.
 
-Every phase of a push holds at most one action per document. Its actions can then be sent in any order,
-retried when throttled, and sent again by a task that replaces a lost one, always with the same result.
+The actions are dealt by document into parts of bounded size. As many parts as the client has connections make a
+*wave*, and each wave's outcomes are stored before the next one starts. A lost task repeats only its part, and a
+rerun only the waves that did not go through. Repeating a part leaves the cluster as sending it once does.
 """
 
+import logging
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,42 +16,75 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfwright.operators.bulk_effects import ends_deleted, partial_document
 from shelfwright.operators.changes import ChangeSet
-from shelfwright.schemas import TEXT, struct
+from shelfwright.schemas import TEXT, struct, with_fields
 from shelfwright.sinks import bulk_client
 from shelfwright.sinks.bulk_client import Action, BulkClient
 from shelfwright.sinks.payload_files import delete_text, update_text, whole_document
-from shelfwright.storage.scratch import materialize
+from shelfwright.storage.scratch import materialize_measured, scratch_folder
+from shelfwright.storage.table import StoredTable
 
-OUTCOME = struct(doc_id=TEXT, action=TEXT, status=T.IntegerType(), attempts=T.IntegerType(), error=TEXT)
+log = logging.getLogger(__name__)
+
+OUTCOME = struct(
+    index_name=TEXT, doc_id=TEXT, action=TEXT, status=T.IntegerType(), attempts=T.IntegerType(), error=TEXT
+)
 
 # The client travels with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(bulk_client)
 
 
-def push_change_set(changes: ChangeSet, client: BulkClient, index_name: str) -> DataFrame:
-    """Send the change set of an index run, and return the outcome of every action."""
-    updates = _send(changes.surviving_updates(), "update", update_text(index_name, whole_document()), client)
-    return updates.union(_send(changes.deletes.distinct(), "delete", delete_text(index_name), client))
+def change_set_actions(changes: ChangeSet, index_name: str) -> DataFrame:
+    """The change set of an index run in the form that ``push`` takes, with one action per document."""
+
+    def actions(documents: DataFrame, verb: str, text: Column) -> DataFrame:
+        described = {"index_name": F.lit(index_name), "action": F.lit(verb), "turn": F.lit(0)}
+        return documents.select("doc_id", F.concat(text, F.lit("\n")).alias("text")).withColumns(described)
+
+    updates = actions(changes.surviving_updates(), "update", update_text(index_name, whole_document()))
+    return updates.union(actions(changes.deletes.distinct(), "delete", delete_text(index_name)))
+
+
+def push(actions: DataFrame, client: BulkClient, outcomes: StoredTable) -> None:
+    """Send the ``text`` of each ``action``, those on one ``index_name`` and ``doc_id`` in the order of ``turn``.
+
+    ``outcomes`` ends with a row for each. If it records an unfinished push of the same actions, that is resumed.
+    """
+    actions, totals = materialize_measured(
+        actions, size=F.sum(F.octet_length("text")), digest=F.bit_xor(F.xxhash64("turn", "text"))
+    )
+    n_waves = math.ceil((totals["size"] or 0) / (client.bytes_per_task * client.connections))
+    identity = [totals["size"], totals["digest"], n_waves]
+    notes = outcomes.create(with_fields(OUTCOME, wave=T.IntegerType())).notes
+    resumes = notes.get("push") == identity and len(notes["finished_waves"]) < n_waves
+    finished = notes["finished_waves"] if resumes else []
+    outcomes.replace(outcomes.read().where(F.col("wave").isin(finished)), push=identity, finished_waves=finished)
+
+    outbox = _stored_by_wave(actions, n_waves)
+    for wave in sorted(set(range(n_waves)) - set(finished)):
+        sent = _send(outbox.where(F.col("wave") == wave), client).withColumn("wave", F.lit(wave))
+        sent, tally = materialize_measured(sent, failed=F.count("error"))
+        finished = finished if tally["failed"] else [*finished, wave]
+        outcomes.append(sent, finished_waves=finished)
+        log.info("sent wave %d of %d; %d actions failed", wave + 1, n_waves, tally["failed"])
 
 
-def push_effects(effects: DataFrame, mapping: T.StructType, client: BulkClient, index_name: str) -> DataFrame:
-    """Send the net effects of logged actions: first all deletes, then what was set after them."""
-    effects = materialize(effects)
-    deletes = _send(effects.where(F.col("deleted_at").isNotNull()), "delete", delete_text(index_name), client)
-    update = update_text(index_name, partial_document(mapping))
-    return deletes.union(_send(effects.where(~ends_deleted()), "update", update, client))
+def _stored_by_wave(actions: DataFrame, n_waves: int) -> DataFrame:
+    """One folder per wave, so that sending a wave reads only its own actions."""
+    spark = actions.sparkSession
+    dealt = actions.withColumn("wave", F.pmod(F.xxhash64("index_name", "doc_id"), max(n_waves, 1)).cast("int"))
+    folder = scratch_folder(spark)
+    dealt.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
+    return spark.read.schema(dealt.schema).parquet(folder)
 
 
-def _send(documents: DataFrame, verb: str, text: Column, client: BulkClient) -> DataFrame:
-    """Send one action per row now. The outcomes are stored, so reading them sends nothing again."""
+def _send(actions: DataFrame, client: BulkClient) -> DataFrame:
     outcome_schema = to_arrow_schema(OUTCOME)
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for outcomes in client.send(Action(row["doc_id"], verb, row["payload"]) for row in rows):
+        for outcomes in client.send(Action(**row) for batch in batches for row in batch.to_pylist()):
             yield pa.RecordBatch.from_pylist([outcome._asdict() for outcome in outcomes], outcome_schema)
 
-    payloads = documents.select("doc_id", F.concat(text, F.lit("\n")).cast("binary").alias("payload"))
-    return materialize(payloads.repartition(client.connections, "doc_id").mapInArrow(send_partition, OUTCOME))
+    parts = actions.repartition(client.connections, "index_name", "doc_id").sortWithinPartitions("turn")
+    payloads = parts.select("index_name", "doc_id", "action", F.col("text").cast("binary").alias("payload"))
+    return payloads.mapInArrow(send_partition, OUTCOME)

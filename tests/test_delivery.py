@@ -9,12 +9,13 @@ import uuid
 
 import pytest
 
+from shelfwright.errors import CatalogError, PushFailed
 from shelfwright.plans import delivery
 from shelfwright.plans.exports import change_set_export
 from shelfwright.sinks.bulk_client import Action, BulkClient, HttpTransport
 from shelfwright.storage.workspace import Workspace
 from tests.support.brute_force import Index, logged_actions, payload_actions
-from tests.support.catalogs import published
+from tests.support.catalogs import at, published, release
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 
 
@@ -34,7 +35,7 @@ def send(letters, *answers, **options):
         return reply
 
     client = BulkClient(transport, first_pause_seconds=0, **options)
-    outcomes = sum(client.send(Action(letter, "update", letter.encode()) for letter in letters), [])
+    outcomes = sum(client.send(Action("index", letter, "update", letter.encode()) for letter in letters), [])
     return requests, {outcome.doc_id: (outcome.status, outcome.attempts, outcome.error) for outcome in outcomes}
 
 
@@ -77,7 +78,7 @@ def test_the_http_transport_posts_to_the_bulk_endpoint(monkeypatch):
     assert posted == [("POST", "https://search.example/_bulk", b"lines", "application/x-ndjson")]
 
 
-def recording_client(folder, refused_id=None):
+def recording_client(folder, refused_id=None, **options):
     """A client whose cluster throttles every request once, and keeps those that it accepts in a folder."""
     throttled = set()
 
@@ -94,7 +95,7 @@ def recording_client(folder, refused_id=None):
         ]
         return 200, json.dumps({"items": items}).encode()
 
-    return BulkClient(transport, max_bytes=2_000, first_pause_seconds=0)
+    return BulkClient(transport, max_bytes=2_000, first_pause_seconds=0, **options)
 
 
 def received(folder):
@@ -126,8 +127,64 @@ def test_pushing_an_exported_change_set_does_its_run(spark, messy, messy_dir, tm
     assert_same_rows(cluster.rows(), Index(messy["file_cases"]).run(messy).rows())
 
 
-def test_refused_actions_are_stored(spark, catalog, tmp_path, work_dir):
-    client = recording_client(tmp_path, refused_id="b")
-    delivery.search_cluster_sync(spark, catalog(**published("a", "b")), client, work_dir=work_dir)
+def logged(*texts):
+    return [(1, line_no, at(0), line) for line_no, line in enumerate("".join(texts).splitlines())]
+
+
+def delete(index, doc_id):
+    return json.dumps({"delete": {"_index": index, "_id": doc_id}}) + "\n"
+
+
+def update(index, doc_id, fields):
+    return json.dumps({"update": {"_index": index, "_id": doc_id}}) + f'\n{{"doc":{fields},"doc_as_upsert":true}}\n'
+
+
+def test_the_actions_of_every_index_go_out_as_logged_unless_undone(spark, catalog, tmp_path):
+    undone = [update("other", "a", '{"before":1}'), update("file_cases", "a", '{"file_size":11,"new_field":"w"}')]
+    standing = [
+        update("file_cases", "a", '{"file_size":12,"new_field":"x"}'),
+        delete("other", "a"),
+        update("other", "a", '{"nested":{"exact":1.10}}'),
+        update("other", "a", '{"nested":{"flag":true}}'),
+    ]
+    data_dir = catalog(bulk_line=logged(*undone, *standing))
+    delivery.search_cluster_push(spark, data_dir, recording_client(tmp_path, connections=1))
+    assert [action["text"] for action in received(tmp_path)] == standing
+
+
+def test_a_refused_delete_holds_back_its_update_and_fails_the_job(spark, catalog, tmp_path, work_dir):
+    sent = [delete("i", "b"), update("i", "a", "{}")]
+    data_dir = catalog(bulk_line=logged(*sent, update("i", "b", "{}")))
+    with pytest.raises(PushFailed, match="2 actions"):
+        delivery.search_cluster_push(spark, data_dir, recording_client(tmp_path, refused_id="b"), work_dir)
+    failures = Workspace(spark, work_dir).table("failed_actions").read()
+    assert tuples_of(failures, "doc_id", "action", "status") == [("b", "delete", 400), ("b", "update", 424)]
+    assert sorted(action["text"] for action in received(tmp_path)) == sent
+
+
+def test_a_rerun_sends_only_the_waves_that_did_not_go_through(spark, catalog, tmp_path_factory, work_dir):
+    data_dir = catalog(**published(*"abcdefghijkl"))
+    first, second = tmp_path_factory.mktemp("first"), tmp_path_factory.mktemp("second")
+    small_waves = {"connections": 2, "bytes_per_task": 1_200}
+    with pytest.raises(PushFailed):
+        delivery.search_cluster_sync(spark, data_dir, recording_client(first, "b", **small_waves), work_dir=work_dir)
     failures = Workspace(spark, work_dir).table("failed_actions").read()
     assert tuples_of(failures, "doc_id", "action", "status") == [("b", "update", 400)]
+
+    outcomes = delivery.search_cluster_sync(spark, data_dir, recording_client(second, **small_waves), work_dir=work_dir)
+    assert tuples_of(outcomes, "doc_id", "failed") == [(doc_id, False) for doc_id in "abcdefghijkl"]
+    waves = dict(tuples_of(outcomes, "doc_id", "wave"))
+    resent = {action["doc_id"] for action in received(second)}
+    assert resent == {doc_id for doc_id, wave in waves.items() if wave == waves["b"]} != set(waves)
+
+
+def test_a_sync_without_any_version_sends_nothing(spark, catalog, tmp_path):
+    data_dir = catalog(**published("a") | {"ar_file_info": [release(1, None)]})
+    with pytest.raises(CatalogError):
+        delivery.search_cluster_sync(spark, data_dir, recording_client(tmp_path))
+    assert not received(tmp_path)
+
+
+def test_an_empty_log_is_pushed_without_a_request(spark, catalog, tmp_path):
+    assert rows_of(delivery.search_cluster_push(spark, catalog(), recording_client(tmp_path))) == []
+    assert not received(tmp_path)
