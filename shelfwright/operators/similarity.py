@@ -1,11 +1,11 @@
-"""An exact Jaccard self-join of sets, by prefix filtering.
+"""A Jaccard self-join of sets, by MinHash bands and an exact recount.
 
-With every set ordered by its rarest members first, two sets that are similar enough must share a member
-near the start of both (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection",
-2008). Only those members propose pairs, and each proposal is then counted over the whole sets. A member
-of very many sets comes last in all of them, so it proposes next to nothing. Sets stay rows throughout.
+Identical sets are merged first and always found. The others get a signature of hash minima, which are plain
+aggregates, so sets stay rows throughout and a member of very many sets costs nothing extra. Sets that agree on a
+whole band of their signatures are then counted against each other in full.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.values import set_fingerprint
 from shelfwright.operators.joins import skew_join
-from shelfwright.operators.ordering import sequence_groups
 from shelfwright.storage.scratch import materialize
 
+# The chance of missing a pair right at the threshold. It falls steeply above it.
+MISS_RATE = 1e-4
+
+# Bands are made as selective as a signature of this length allows.
+_SIGNATURE_LENGTH = 96
+
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of sets whose Jaccard similarity reaches the threshold.
+    """The pairs of sets whose Jaccard similarity reaches the threshold, each but for a chance of ``MISS_RATE``.
 
     Takes distinct rows of ``set_id`` and ``member``; returns ``a`` < ``b``, ``n_shared`` and ``n_either``.
     """
@@ -28,12 +33,24 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     copies = materialize(_group_identical(members))
     originals = copies.where(F.col("set_id") == F.col("original")).select("set_id", "size")
 
-    candidates = _candidates(skew_join(members, originals, "set_id"), threshold)
+    candidates = candidate_pairs(skew_join(members, originals, "set_id", "left_semi"), threshold)
     different = _overlaps(candidates, members).where(_reaches(F.col("n_shared"), F.col("n_either"), threshold))
     identical = originals.select("set_id", "set_id", "size", "size")
     return _expand_copies(different.union(identical), copies)
 
 
+def candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets ``a`` < ``b`` that agree on a band and whose sizes allow the threshold, with those sizes."""
+    n_bands, width = _banding(threshold)
+    minima = [f"min(xxhash64({seed}, member))" for seed in range(n_bands * width)]
+    bands = ", ".join(f"xxhash64({band}, {', '.join(minima[band::n_bands])})" for band in range(n_bands))
+    signatures = members.groupBy("set_id").agg(F.count("*").alias("size"), F.expr(f"array({bands})").alias("bands"))
+    buckets = materialize(signatures).select(F.explode("bands"), "set_id", "size")
+    meetings = skew_join(buckets.toDF("band", "a", "size_a"), buckets.toDF("band", "b", "size_b"), "band")
+    alike_in_size = _reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), threshold)
+    return meetings.where((F.col("a") < F.col("b")) & alike_in_size).drop("band").distinct()
+
+
 def _group_identical(members: DataFrame) -> DataFrame:
     """Name the least set with the same members as each set's ``original``."""
     sets = members.groupBy("set_id").agg(set_fingerprint("member").alias("fingerprint"))
@@ -41,28 +58,17 @@ def _group_identical(members: DataFrame) -> DataFrame:
     return skew_join(sets, originals, "fingerprint").select("set_id", "original", "fingerprint.size")
 
 
-def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a set ``a`` and a set ``b`` of at least its size that may reach the threshold."""
-    frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
-    rarest_first = sequence_groups(
-        materialize(skew_join(members, frequencies, "member")), "set_id", ["frequency", "member"]
-    )
-    # If a member is the first that two sets share, they can share at most those from there on.
-    early = (
-        rarest_first.withColumn("remaining", F.col("size") - F.col("position") + 1)
-        .where((F.col("frequency") > 1) & _reaches(F.col("remaining"), F.col("size"), threshold))
-        .select("member", "set_id", "size", "remaining")
-    )
-    share_of_both = threshold / (1 + threshold)
-    smaller = early.where(_reaches(F.col("remaining"), F.col("size"), 2 * share_of_both))
-    meetings = skew_join(
-        smaller.toDF("member", "a", "size_a", "remaining_a"),
-        early.toDF("member", "b", "size_b", "remaining_b"),
-        "member",
-    )
-    in_order = F.array("size_a", "a") < F.array("size_b", "b")
-    can_reach = _reaches(F.least("remaining_a", "remaining_b"), F.col("size_a") + F.col("size_b"), share_of_both)
-    return meetings.where(in_order & can_reach).select("a", "b", "size_a", "size_b").distinct()
+def _banding(threshold: Fraction) -> tuple[int, int]:
+    """The number of bands and the hashes in each."""
+
+    def n_bands(width: int) -> int:
+        agreement = float(threshold) ** width
+        return 1 if agreement == 1 else math.ceil(math.log(MISS_RATE) / math.log1p(-agreement))
+
+    width = 1
+    while (width + 1) * n_bands(width + 1) <= _SIGNATURE_LENGTH:
+        width += 1
+    return n_bands(width), width
 
 
 def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
@@ -83,4 +89,4 @@ def _expand_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
 
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     """``part / whole >= share`` in whole numbers, so that a pair right at the threshold is not lost."""
-    return part * share.denominator >= whole * share.numerator
+    return part.cast("decimal(38,0)") * share.denominator >= whole.cast("decimal(38,0)") * share.numerator

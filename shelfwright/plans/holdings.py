@@ -44,8 +44,8 @@ def doi_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_doi_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Find all pairs of data sets that hold nearly the same files, such as editions that nobody linked."""
-    pairs = similar_sets(_cited_files(read_staging(spark, data_dir)), Fraction(threshold).limit_denominator(1000))
+    """Find the pairs of data sets that hold nearly the same files, such as editions that nobody linked."""
+    pairs = similar_sets(_cited_files(read_staging(spark, data_dir)), Fraction(str(threshold)))
     named = pairs.withColumnsRenamed({"a": "doi_id_a", "b": "doi_id_b"})
     return named.withColumn("similarity", F.col("n_shared") / F.col("n_either"))
 

@@ -10,7 +10,7 @@ import pytest
 
 from shelfwright.operators import graphs, ordering, unions
 from shelfwright.operators.intervals import merge_intervals
-from shelfwright.operators.similarity import similar_sets
+from shelfwright.operators.similarity import candidate_pairs, similar_sets
 from tests.support.brute_force import components
 from tests.support.results import assert_same_rows, by_key, rows_of, tuples_of
 
@@ -106,8 +106,7 @@ def test_chains_are_followed_to_their_end(numbers, draw):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
-def test_similar_sets_are_found_exactly(numbers, draw, monkeypatch, threshold):
-    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 25)
+def test_similar_sets_are_found_exactly(numbers, draw, threshold):
     sets = []
     for size in [1, 2, 3, 4, 5, 8, 9, 10, 20, 40] * 2:
         original = {0, *draw.sample(range(60), size - 1)}
@@ -121,6 +120,17 @@ def test_similar_sets_are_found_exactly(numbers, draw, monkeypatch, threshold):
     assert_same_rows(similar_sets(numbers(members, "set_id", "member"), threshold), expected)
 
 
+def test_sets_from_a_common_pool_propose_few_pairs_and_planted_ones_are_found(numbers, draw):
+    sets = [draw.sample(range(200), 20) for _ in range(4_000)]
+    at_threshold = {(number, len(sets) + number) for number in range(200)}
+    sets += [held[:16] for held in sets[:200]] + [sets[300]]
+    members = numbers([(set_id, member) for set_id, held in enumerate(sets) for member in held], "set_id", "member")
+    assert candidate_pairs(members, Fraction(4, 5)).count() < 0.002 * len(sets) ** 2 / 2
+    found = {(row.a, row.b) for row in similar_sets(members, Fraction(4, 5)).collect()}
+    assert (300, 4_200) in found and found - {(300, 4_200)} <= at_threshold
+    assert len(found) > 0.99 * len(at_threshold)
+
+
 @pytest.mark.parametrize("max_copies", [0, 10, 1_000])
 def test_union_sizes_are_exact_whichever_sets_count_as_widespread(numbers, draw, monkeypatch, max_copies):
     monkeypatch.setattr(unions, "MAX_COPIES", max_copies)
