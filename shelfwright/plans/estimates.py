@@ -10,6 +10,7 @@ from shelfwright.operators.joins import skew_join
 from shelfwright.operators.releases import live_file_kinds
 from shelfwright.schemas import METADATA_FIELDS
 from shelfwright.sources.staging import read_staging
+from shelfwright.storage.scratch import materialize
 from shelfwright.storage.workspace import Workspace
 
 # A distinct-count sketch has 2 ** 14 buckets: about 16 kB, for a standard error of 0.8 %.
@@ -47,16 +48,19 @@ def approx_file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of live file sizes per format, for storage planning."""
     staging = read_staging(spark, data_dir)
     formats = classified_releases(staging).select("file_id", "data_format").distinct()
+    files = formats.join(staging.data_file.where(F.col("file_size") >= 0), "file_id")
+    sizes = materialize(files.select(F.struct("data_format").alias("format"), "file_size"))
+    rounded = F.col("file_size").cast("double")
+    estimate = F.percentile_approx(rounded, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    # The sketch holds doubles, so each estimate is traced back to a stored size that rounds to it.
+    traced = [
+        F.min(F.when(rounded == F.col("estimates")[number], F.col("file_size"))).alias(name)
+        for number, name in enumerate(QUANTILES)
+    ]
     return (
-        formats.join(staging.data_file.where(F.col("file_size") >= 0), "file_id")
-        .groupBy("data_format")
-        .agg(
-            F.count("*").alias("n_files"),
-            F.max("file_size").alias("max_size"),
-            F.percentile_approx("file_size", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .withColumns({name: F.col("quantiles")[number] for number, name in enumerate(QUANTILES)})
-        .drop("quantiles")
+        skew_join(sizes, sizes.groupBy("format").agg(estimate.alias("estimates")), "format")
+        .groupBy("format.data_format")
+        .agg(F.count("*").alias("n_files"), F.max("file_size").alias("max_size"), *traced)
     )
 
 

@@ -86,3 +86,9 @@ def test_a_sample_depends_on_the_seed_but_not_on_order_or_id(spark, catalog):
     assert first == drawn(scattered, 1)
     assert len(first & drawn(in_order, 2)) == pytest.approx(80, abs=30)
     assert sum(doc_id < "1000" for doc_id in first) == pytest.approx(200, abs=36)
+
+
+def test_quantiles_are_stored_sizes_even_where_a_double_cannot_hold_them(spark, catalog):
+    tables = published("a") | {"data_file": [(1, "a", "name", 2**53 + 1)], "metadata_type": [(1,)]}
+    (row,) = rows_of(estimates.approx_file_size_quantiles(spark, catalog(**tables)))
+    assert {row[name] for name in estimates.QUANTILES} == {2**53 + 1}
