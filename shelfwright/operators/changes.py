@@ -1,18 +1,22 @@
 """The change set of an index run: which documents it upserts and which ids it deletes."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.errors import CatalogError
 from shelfwright.functions.versions import is_live, runs_deleting_row, sunset_deleted_by, version_equals
 from shelfwright.operators.documents import DroppedRows, search_documents
 from shelfwright.operators.flat import file_facts
 from shelfwright.operators.joins import skew_join
 from shelfwright.operators.releases import newest_release
 from shelfwright.operators.scoping import Scope
+from shelfwright.session import run_together
 from shelfwright.sources.staging import Staging
+from shelfwright.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -34,14 +38,14 @@ def change_set(
     staging: Staging, scope: Scope, sunset: Decimal | None, dropped: DroppedRows | None = None
 ) -> ChangeSet:
     """The documents in scope, and the deletes for one sunset. Files sunset earlier are not looked at again."""
-    in_scope = scope.narrow(staging)
-    candidates = staging if scope.public_ids is None else in_scope
-    is_due = F.lit(False) if sunset is None else version_equals("release_sunset_version", sunset)
-    due = skew_join(candidates.ar_file_info.where(is_due), sole_files(candidates), "file_id")
-    return ChangeSet(
-        updates=search_documents(file_facts(in_scope), dropped),
-        deletes=due.select(F.col("dl_file_id").alias("doc_id")),
-    )
+    return _changes(staging, scope, lambda: sunset, dropped)
+
+
+def run_changes(staging: Staging, scope: Scope, dropped: DroppedRows | None = None) -> ChangeSet:
+    """The change set of a run that is to take effect. It fails if no version says which files to delete."""
+    if scope.version is None and staging.ar_file_info.where(F.col("release_version").isNotNull()).isEmpty():
+        raise CatalogError("no release row has a version, so there is no telling which files to delete")
+    return _changes(staging, scope, lambda: due_sunset(staging, scope), dropped)
 
 
 def due_sunset(staging: Staging, scope: Scope) -> Decimal | None:
@@ -77,3 +81,23 @@ def deletable_sunsets(staging: Staging) -> DataFrame:
 def deletes_by_release(staging: Staging, versions: list[Decimal]) -> DataFrame:
     """``deletable_sunsets`` once for each of the versions whose run acts on it, as ``release_version``."""
     return deletable_sunsets(staging).withColumn("release_version", F.explode(runs_deleting_row(versions)))
+
+
+def _changes(
+    staging: Staging, scope: Scope, find_sunset: Callable[[], Decimal | None], dropped: DroppedRows | None
+) -> ChangeSet:
+    in_scope = scope.narrow(staging)
+
+    def deletes() -> DataFrame:
+        """They are few and used twice, so they are stored."""
+        candidates = staging if scope.public_ids is None else in_scope
+        ended = skew_join(candidates.ar_file_info.where(~is_live()), sole_files(candidates), "file_id")
+        ids = ended.select(F.col("dl_file_id").alias("doc_id"), "release_sunset_version")
+        # Finding the newest release takes a scan of all release rows, which named files seldom call for.
+        sunset = None if scope.public_ids is not None and ended.isEmpty() else find_sunset()
+        if sunset is None:
+            return ids.select("doc_id").limit(0)
+        return materialize(ids.where(version_equals("release_sunset_version", sunset)).select("doc_id"))
+
+    spark = staging.data_file.sparkSession
+    return ChangeSet(*run_together(spark, lambda: search_documents(file_facts(in_scope), dropped), deletes))

@@ -86,7 +86,8 @@ def search_documents(facts: DataFrame, dropped: DroppedRows | None = None) -> Da
     rows of one link are adjacent and give the same slot, so a link is shuffled once with its count and
     repeated at the very end. Slots are gathered whole, which keeps the seven lists aligned.
     """
-    run = F.struct("file_id", "participant", F.col("n_rows").cast("int").alias("length"))
+    too_many = F.raise_error(F.concat(F.lit("too many slots for one list in "), "dl_file_id"))
+    run = F.struct("file_id", "participant", F.coalesce(F.col("n_rows").try_cast("int"), too_many).alias("length"))
     groups = fold_facts(
         facts,
         dropped,
@@ -126,6 +127,11 @@ def repository_documents(facts: DataFrame, newest: Column, dropped: DroppedRows
     return groups.withColumns(fields).select(*_release_key(facts), *REPOSITORY_DOCUMENT.names)
 
 
+def for_publication(documents: DataFrame) -> DataFrame:
+    """Repository documents as consumers get them. The id is a key until here, and now loses its blank too."""
+    return documents.withColumn("file_id", non_blank("file_id"))
+
+
 def _release_key(facts: DataFrame) -> list[str]:
     """Facts that are given per release fold into one document per release."""
     return ["source_release"] if "source_release" in facts.columns else []

@@ -8,6 +8,7 @@ from shelfwright.operators.documents import FIRST_ROW_FIELDS, fold_facts
 from shelfwright.operators.flat import file_facts, identifiers_of
 from shelfwright.schemas import STUDY_ID_LIST
 from shelfwright.sources.staging import Staging
+from shelfwright.storage.scratch import materialize
 
 
 def drift(staging: Staging, index: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def drift(staging: Staging, index: DataFrame) -> DataFrame:
     Scalars are compared as text. DOIs and study ids are compared as sets, so neither the order nor the
     repeats of slots make a document stale.
     """
-    facts = file_facts(staging)
+    facts = materialize(file_facts(staging, participant_fields=["redcap_id"]))
     stored = index.select("doc_id", F.struct(*FIRST_ROW_FIELDS).alias("stored"))
     built = fold_facts(facts.where("is_release")).selectExpr("dl_file_id AS doc_id", "first AS built")
     differences = {

@@ -5,6 +5,7 @@ link) and one of its live release rows with that row's metadata. Repeated links
 defined over the flat rows of a public id, taken in ``ROW_ORDER``.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from shelfwright.functions.versions import is_live
 from shelfwright.operators.joins import skew_join
 from shelfwright.schemas import FILE_FIELDS, METADATA_FIELDS, PARTICIPANT_FIELDS
 from shelfwright.sources.staging import Staging
+from shelfwright.storage.scratch import materialize
 
 ROW_ORDER = ("file_id", "participant_id", "doi_id", "release_version", "metadata_type_id")
 
@@ -59,7 +61,9 @@ def flat_join(staging: Staging) -> DataFrame:
     return skew_join(participant_links(staging), files, "file_id")
 
 
-def file_facts(staging: Staging, per_release: bool = False) -> DataFrame:
+def file_facts(
+    staging: Staging, per_release: bool = False, participant_fields: Sequence[str] = PARTICIPANT_FIELDS
+) -> DataFrame:
     """What the flat rows say, without multiplying them out.
 
     A file with P participant links, D DOI links and R release rows has P * D * R flat rows but only
@@ -74,8 +78,11 @@ def file_facts(staging: Staging, per_release: bool = False) -> DataFrame:
     Files without flat rows have no facts. Files without a public id keep only their release facts, which
     is enough to count their rows. With ``per_release`` the facts are given once for each release of the
     file, named in ``source_release``, as if that release were the only one.
+
+    The participant links, the largest table, are joined once and stored, with just the ``participant_fields``.
     """
-    facts = skew_join(_unweighted_facts(staging), _counted_files(staging, per_release), "file_id")
+    links = materialize(participant_links(staging).select("file_id", "participant_id", *participant_fields))
+    facts = skew_join(_unweighted_facts(staging, links), _counted_files(staging, links, per_release), "file_id")
     is_link, is_release = F.col("kind") == _LINK, F.col("kind") == _RELEASE
     if per_release:
         facts = facts.where(~is_release | (F.col("release.release_version") == F.col("source_release")))
@@ -105,23 +112,23 @@ def identifiers_of(facts: DataFrame) -> DataFrame:
     return identifiers.where(F.coalesce("study_id", "doi").isNotNull())
 
 
-def _unweighted_facts(staging: Staging) -> DataFrame:
+def _unweighted_facts(staging: Staging, links: DataFrame) -> DataFrame:
     """Telling facts apart by ``kind``, not by which struct is null, lets Spark prune unused fields."""
 
     def facts(rows: DataFrame, kind: int, name: str, *fields: str) -> DataFrame:
         return rows.select("file_id", F.lit(kind).alias("kind"), F.struct(*fields).alias(name))
 
     release_fields = ("release_version", "metadata_type_id", *METADATA_FIELDS)
-    links = facts(participant_links(staging), _LINK, "participant", "participant_id", *PARTICIPANT_FIELDS)
+    people = facts(links, _LINK, "participant", *links.drop("file_id").columns)
     releases = facts(classified_releases(staging), _RELEASE, "release", *release_fields)
     citations = facts(doi_links(staging), _CITATION, "citation", "doi")
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [links, releases, citations])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [people, releases, citations])
 
 
-def _counted_files(staging: Staging, per_release: bool) -> DataFrame:
+def _counted_files(staging: Staging, links: DataFrame, per_release: bool) -> DataFrame:
     """The files that have flat rows, with the number of their links and release rows."""
     releases = classified_releases(staging)
-    counted = {"n_links": participant_links(staging), "n_dois": staging.doi_files}
+    counted = {"n_links": links, "n_dois": staging.doi_files}
     files = staging.data_file
     if per_release:
         by_release = releases.groupBy("file_id", F.col("release_version").alias("source_release"))

@@ -1,10 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.session import prefer
 
+# Up to this many keys are collected and named in a filter.
+MAX_LISTED_KEYS = 1_000
+
 
 def always_split_skewed_joins(spark: SparkSession) -> None:
     """Have adaptive execution split a skewed join even where that costs one more shuffle."""
@@ -28,3 +31,9 @@ def flag_matches(rows: DataFrame, unique_keys: DataFrame, key: str, flag: str) -
     """Add a never null column that tells whether the row's key is among ``unique_keys``."""
     marked = unique_keys.select(key, F.lit(True).alias(flag))
     return skew_join(rows, marked, key, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def listed_keys(rows: DataFrame, key: str) -> Column | None:
+    """A filter that names the rows' keys, or None if they are many. Scans skip row groups and pages by it."""
+    values = [row[0] for row in rows.select(key).take(MAX_LISTED_KEYS + 1)]
+    return F.col(key).isin(sorted(set(values) - {None})) if len(values) <= MAX_LISTED_KEYS else None

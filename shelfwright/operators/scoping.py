@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.versions import in_force_at, is_live, optional_version, version_equals
-from shelfwright.operators.joins import skew_join
+from shelfwright.operators.joins import MAX_LISTED_KEYS, listed_keys, skew_join
 from shelfwright.schemas import VERSION
 from shelfwright.sources.staging import Staging
 from shelfwright.storage.scratch import materialize, materialize_measured
@@ -79,12 +79,13 @@ def public_ids_of(staging: Staging, rows: DataFrame) -> DataFrame:
 def _narrowed(staging: Staging, table: str, rows: DataFrame) -> Staging:
     """The catalog with just these rows in one table, and with other files left out where that is cheap.
 
-    Few rows filter the other tables as they are scanned; with many, the later joins do the filtering.
+    A handful of files are named to the scans, more are broadcast to them, and many are left to the later joins.
     """
     rows, found = materialize_measured(rows, count=F.count("*"), low=F.min("file_id"), high=F.max("file_id"))
-    in_range = F.col("file_id").between(found["low"], found["high"])
-    others = {name: staging.table(name).where(in_range) for name in _TABLES_BY_FILE if name != table}
-    if found["count"] <= MAX_BROADCAST_FILES:
+    listed = listed_keys(rows, "file_id") if found["count"] <= MAX_LISTED_KEYS else None
+    pushed = F.col("file_id").between(found["low"], found["high"]) if listed is None else listed
+    others = {name: staging.table(name).where(pushed) for name in _TABLES_BY_FILE if name != table}
+    if listed is None and found["count"] <= MAX_BROADCAST_FILES:
         keys = F.broadcast(rows.select("file_id"))
         others = {name: other.join(keys, "file_id", "left_semi") for name, other in others.items()}
     return staging.replacing(**others, **{table: rows})

@@ -42,7 +42,8 @@ def first_row_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file that is both open and controlled is the case that matters most.
     """
-    facts = file_facts(read_staging(spark, data_dir)).where("is_release AND dl_file_id IS NOT NULL")
+    facts = file_facts(read_staging(spark, data_dir), participant_fields=())
+    facts = facts.where("is_release AND dl_file_id IS NOT NULL")
     releases = materialize(facts.select(F.col("dl_file_id").alias("doc_id"), "release", "n_rows"))
     firsts = (
         releases.groupBy("doc_id")
@@ -78,7 +79,7 @@ def document_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     values = F.posexplode(F.array(*(value.cast("string") for value in counted.values()))).alias("measure", "value")
     distinct_values = (
-        file_facts(read_staging(spark, data_dir))
+        file_facts(read_staging(spark, data_dir), participant_fields=())
         .select(F.col("dl_file_id").alias("doc_id"), "n_rows", values)
         .dropna(subset=["doc_id", "value"])
         .groupBy("doc_id", "measure", "value")

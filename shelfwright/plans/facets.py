@@ -43,8 +43,10 @@ def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging = read_staging(spark, data_dir)
     labels = [facet for facet in FACETS if facet not in IDENTIFIER_FACETS]
-    documents = materialize(_documents(staging).select("file_id", known_bytes("file_size").alias("bytes"), *labels))
-    identifiers = identifiers_of(file_facts(staging)).toDF("file_id", *IDENTIFIER_FACETS).distinct()
+    facts = materialize(file_facts(staging))
+    documents = repository_documents(facts, newest_release_column(staging))
+    documents = materialize(documents.select("file_id", known_bytes("file_size").alias("bytes"), *labels))
+    identifiers = identifiers_of(facts).toDF("file_id", *IDENTIFIER_FACETS).distinct()
     held = _facet_values(documents, {facet: _values_of(facet) for facet in labels}, "bytes").unionByName(
         skew_join(identifiers, documents.select("file_id", "bytes"), "file_id")
         .unpivot("bytes", list(IDENTIFIER_FACETS), "facet", "facet_value")

@@ -7,10 +7,9 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.errors import CatalogError
 from shelfwright.functions.nested import flatten
 from shelfwright.functions.versions import parse_version
-from shelfwright.operators.changes import change_set, due_sunset
+from shelfwright.operators.changes import run_changes
 from shelfwright.operators.documents import DroppedRows, search_documents
 from shelfwright.operators.flat import FLAT_COLUMNS, file_facts, flat_join
 from shelfwright.operators.merging import conform
@@ -20,6 +19,7 @@ from shelfwright.operators.scoping import EVERYTHING, Scope, as_of, only_release
 from shelfwright.schemas import DOCUMENT, INDEX_NAME, VERSION, with_fields
 from shelfwright.sinks.payload_files import read_change_set
 from shelfwright.sources.staging import Staging, read_staging
+from shelfwright.storage.scratch import leaves_no_scratch
 from shelfwright.storage.table import StoredTable
 from shelfwright.storage.workspace import Workspace
 
@@ -38,6 +38,7 @@ def flat_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
     return table.read()
 
 
+@leaves_no_scratch
 def index_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create the search index anew, with one nested document per live public file."""
     index = Workspace(spark, work_dir).index()
@@ -45,6 +46,7 @@ def index_build(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return flatten(index.read())
 
 
+@leaves_no_scratch
 def index_rollback(
     spark: SparkSession, data_dir: str, version: str = "6.0", work_dir: str | None = None
 ) -> DataFrame:
@@ -55,11 +57,13 @@ def index_rollback(
     return flatten(index.read())
 
 
+@leaves_no_scratch
 def index_sync_all(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert every live file's document, then delete the files that the newest release sunsets."""
     return _sync(spark, data_dir, EVERYTHING, work_dir)
 
 
+@leaves_no_scratch
 def index_sync_file(
     spark: SparkSession,
     data_dir: str,
@@ -70,6 +74,7 @@ def index_sync_file(
     return _sync(spark, data_dir, Scope.parse(public_ids), work_dir)
 
 
+@leaves_no_scratch
 def index_sync_release(
     spark: SparkSession, data_dir: str, version: str = "2.5", work_dir: str | None = None
 ) -> DataFrame:
@@ -77,6 +82,7 @@ def index_sync_release(
     return _sync(spark, data_dir, Scope.parse(version=version), work_dir)
 
 
+@leaves_no_scratch
 def change_set_apply(spark: SparkSession, data_dir: str, payload_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge an exported change set into the index, so that what was checked is exactly what gets applied."""
     changes = read_change_set(spark, payload_dir)
@@ -85,8 +91,9 @@ def change_set_apply(spark: SparkSession, data_dir: str, payload_dir: str, work_
     return flatten(index.read())
 
 
+@leaves_no_scratch
 def release_backfill(
-    spark: SparkSession, data_dir: str, releases_per_step: int = 20, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, releases_per_step: int = 4, work_dir: str | None = None
 ) -> DataFrame:
     """Fill an empty index as if every release had been run in order, resuming after a stop."""
     index = Workspace(spark, work_dir).index(f"{INDEX_NAME}_backfill")
@@ -106,11 +113,8 @@ def sync_index(staging: Staging, index: StoredTable, scope: Scope = EVERYTHING)
 
     Values take the types of the index's mapping, and fields that staging does not supply are kept.
     """
-    sunset = due_sunset(staging, scope)
-    if sunset is None:
-        raise CatalogError("no release row has a version, so there is no telling which files to delete")
     dropped = DroppedRows()
-    changes = change_set(staging, scope, sunset, dropped)
+    changes = run_changes(staging, scope, dropped)
     index.merge(changes.surviving_updates(), changes.deletes, rewrite=scope == EVERYTHING)
     index.annotate(**dropped.report())
 

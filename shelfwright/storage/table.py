@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwright.operators.joins import listed_keys
 from shelfwright.operators.merging import conform, empty_frame, merge_rows
 from shelfwright.schemas import with_fields
 from shelfwright.storage.files import SharedPath
@@ -72,21 +73,22 @@ class StoredTable:
         """The rows of the current or a given version. Later writes do not change what it returns.
 
         ``matching`` has some or all key columns, and selects the rows that agree with one of its own. If
-        it is small, they are picked out during the scan and the rest of the table is never shuffled.
+        it is small, its keys are named to the scan, which skips most of the files since they are sorted by key.
         """
         version = version or self.current()
+        select = self._selection(matching)
         if self._awaits_copy(version):
-            return self._select(self._original, matching)
-        rows = self._select(self._read_folders(_folders_of(version, _ROWS), self._schema(version)), matching)
+            return select(self._original)
+        rows = select(self._read_folders(_folders_of(version, _ROWS), self._schema(version)))
         if not _folders_of(version, _CHANGES):
             return rows
-        changes = self._select(self._changes(version), matching)
+        changes = select(self._changes(version))
         return self._overlay(rows, changes, changed_keys=changes)
 
-    def create(self, schema: T.StructType) -> StoredTable:
+    def create(self, schema: T.StructType, **notes: Any) -> StoredTable:
         """Create the table, empty and with an explicit schema, unless it exists."""
         if not self.exists():
-            self._publish(self.current(), {}, schema=schema.toNullable().jsonValue())
+            self._publish(self.current(), {}, schema=schema.toNullable().jsonValue(), **notes)
         return self
 
     def drop(self) -> None:
@@ -144,13 +146,14 @@ class StoredTable:
         else:
             self._add_folder(current, _CHANGES, filled, notes)
 
+    def temporary(self) -> StoredTable:
+        """A new table among this one's data folders, whose files it can take over where they lie."""
+        return StoredTable(self.spark, self.versions.new_folder(), self.key)
+
     def take_over(self, temporary: StoredTable, replacing: Version) -> None:
-        """Move the data of a temporary table under this name, provided that ``replacing`` is still current."""
+        """Point to the data of a table made by ``temporary``, provided that ``replacing`` is still current."""
         source = temporary.current()
-        (folder,) = source.folders.values()
-        target = self.versions.new_folder()
-        SharedPath(self.spark, folder).move_to(SharedPath(self.spark, target))
-        self._publish(replacing, {_ROWS: target}, **source.notes)
+        self._publish(replacing, source.folders, **source.notes)
 
     @cached_property
     def _original(self) -> DataFrame:
@@ -174,11 +177,15 @@ class StoredTable:
     def _read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
 
-    def _select(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    def _selection(self, matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         if matching is None:
-            return rows
+            return lambda rows: rows
         shared = [name for name in self.key if name in matching.columns]
-        return rows.join(matching, shared, "left_semi").select(*rows.columns)
+        listed = listed_keys(matching, shared[0])
+        if listed is not None and len(shared) == 1:
+            return lambda rows: rows.where(listed)
+        near = F.lit(True) if listed is None else listed
+        return lambda rows: rows.where(near).join(matching, shared, "left_semi").select(*rows.columns)
 
     def _changes(self, version: Version) -> DataFrame:
         schema = with_fields(self._schema(version), _deleted=T.BooleanType(), _version=T.IntegerType())
@@ -235,7 +242,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.versions.new_folder()
-        rows.write.parquet(folder)
+        (rows.sortWithinPartitions(*self.key) if self.key else rows).write.parquet(folder)
         return folder
 
     def _publish(self, current: Version, folders: dict[str, str], **notes: Any) -> None:
