@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.nested import flatten
-from shelfwright.operators.changes import change_set, due_sunset
+from shelfwright.operators.changes import run_changes
 from shelfwright.operators.documents import search_documents
-from shelfwright.operators.drift import drift
 from shelfwright.operators.flat import file_facts
 from shelfwright.operators.merging import conform
 from shelfwright.operators.replay import net_of_calls
-from shelfwright.operators.scoping import Scope, only_public_ids
+from shelfwright.operators.scoping import Scope
 from shelfwright.sources.staging import read_staging
 from shelfwright.sources.tables import read_table
+from shelfwright.storage.scratch import leaves_no_scratch, materialize
 from shelfwright.storage.workspace import Workspace, read_index
 
 
@@ -23,14 +23,14 @@ def index_sync_preview(
     version: str | None = None,
     index_dir: str | None = None,
 ) -> DataFrame:
-    """Tell what a run would do to each document that it has an action for, without writing anything.
+    """Tell what a run would do to each document that it has an action for, without changing the index.
 
     The outcome is created, updated or unchanged for an upsert, and deleted or not_found for a delete.
     An id with both actions is deleted, and ``has_upsert`` shows that it takes a live file out of search.
     """
     scope = Scope.parse(public_id, version)
     staging, index = read_staging(spark, data_dir), read_index(spark, data_dir, index_dir)
-    changes = change_set(staging, scope, due_sunset(staging, scope))
+    changes = run_changes(staging, scope)
     fields = [name for name in changes.updates.columns if name in index.columns]
     sent, stored, n_deletes = F.col("sent"), F.col("stored"), F.coalesce("count", F.lit(0))
     outcome = (
@@ -49,22 +49,33 @@ def index_sync_preview(
     )
 
 
+@leaves_no_scratch
 def index_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild just the missing and stale documents and delete the orphans, so that no drift remains.
+    """Write just the missing and stale documents and delete the orphans, so that the index equals a fresh build.
 
-    Unlike the full run, this leaves sound documents alone and also removes files sunset long ago.
+    Every field that staging supplies is compared, lists slot by slot; the other fields are kept. Unlike the full
+    run, this leaves sound documents alone and also removes files sunset long ago. The table ``repaired_documents``
+    lists what was done.
     """
     workspace = Workspace(spark, work_dir)
-    staging, index = read_staging(spark, data_dir), workspace.working_index(data_dir)
-    repaired = workspace.table("repaired_documents")
-    repaired.replace(drift(staging, index.read()).where(F.col("status") != "same"))
-    is_orphan = F.col("status") == "orphan"
-    outdated = repaired.read().where(~is_orphan).select(F.col("doc_id").alias("dl_file_id"))
-    rebuilt = search_documents(file_facts(only_public_ids(staging, outdated)))
-    index.merge(rebuilt, deletes=repaired.read().where(is_orphan))
+    index = workspace.working_index(data_dir)
+    documents, current = search_documents(file_facts(read_staging(spark, data_dir))), index.read()
+    fields = F.struct(*(name for name in documents.drop("doc_id").columns if name in current.columns))
+    built, stored = F.col("built"), F.col("stored")
+    status = F.when(stored.isNull(), "missing").when(built.isNull(), "orphan").otherwise("stale")
+    faults = materialize(
+        conform(documents, current.schema)
+        .select("doc_id", fields.alias("built"))
+        .join(current.select("doc_id", fields.alias("stored")), "doc_id", "full")
+        .where(~built.eqNullSafe(stored))
+        .select("doc_id", status.alias("status"), built)
+    )
+    workspace.table("repaired_documents").replace(faults.drop("built"))
+    index.merge(faults.where(built.isNotNull()).select("doc_id", "built.*"), deletes=faults.where(built.isNull()))
     return flatten(index.read())
 
 
+@leaves_no_scratch
 def request_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring an index restored from a backup to where running every accepted call in order would take it."""
     index = Workspace(spark, work_dir).working_index(data_dir)

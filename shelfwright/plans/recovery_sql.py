@@ -1,7 +1,6 @@
 """In DuckDB SQL: the calls that a replay stands for, and what the other recovery jobs return."""
 
 from shelfwright.plans.indexing_sql import BUILT_INDEX, NEWEST_RELEASE, STORED_INDEX, deletes_sql, synced_sql
-from shelfwright.plans.inspection_sql import INDEX_DRIFT
 from shelfwright.plans.logs_sql import ROUTED_REQUESTS
 
 CALLS_IN_ORDER = f"""
@@ -31,8 +30,4 @@ FULL_RUN_OUTCOMES = f"""
                 ELSE 'updated' END AS outcome
     FROM actions GROUP BY doc_id"""
 
-REPAIRED_INDEX = synced_sql(
-    BUILT_INDEX,
-    f"SELECT doc_id FROM file_cases ANTI JOIN ({BUILT_INDEX}) USING (doc_id)",
-    f"doc_id IN (SELECT doc_id FROM ({INDEX_DRIFT}) WHERE status <> 'same')",
-)
+REPAIRED_INDEX = synced_sql(BUILT_INDEX, f"SELECT doc_id FROM file_cases ANTI JOIN ({BUILT_INDEX}) USING (doc_id)")

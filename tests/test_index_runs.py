@@ -1,6 +1,7 @@
 """The runs that change a stored index, against doing the same one action at a time."""
 
 from decimal import Decimal
+from functools import reduce
 from pathlib import Path
 
 import pytest
@@ -21,11 +22,12 @@ from shelfwright.plans.indexing import (
 from shelfwright.plans.inspection import index_drift
 from shelfwright.plans.recovery import index_repair, index_sync_preview, request_replay
 from shelfwright.plans.recovery_sql import CALLS_IN_ORDER
+from shelfwright.schemas import CASE_LISTS, STAGING
 from shelfwright.storage.workspace import Workspace
 from tests.support.brute_force import Index
-from tests.support.catalogs import at, published, release
+from tests.support.catalogs import at, published, read_rows, release
 from tests.support.messy import VERSIONS
-from tests.support.results import assert_same_rows, by_key, rows_of, sql_rows
+from tests.support.results import assert_same_rows, by_key, rows_of, sql_rows, tuples_of
 from tests.support.stops import stopping_at
 
 
@@ -125,6 +127,53 @@ def test_a_backfill_resumes_with_the_releases_not_yet_applied(spark, messy, mess
     assert index.current() == finished
 
 
+def test_with_default_steps_a_stopped_backfill_keeps_its_work(spark, catalog, work_dir):
+    versions = [f"{number}.0" for number in range(1, 7)]
+    rows = [release(number, version) for number, version in enumerate(versions, 1)]
+    data_dir = catalog(**published(*versions) | {"ar_file_info": rows})
+    index = Workspace(spark, work_dir).index("file_cases_backfill")
+    with stopping_at("file_cases_backfill", published=True):
+        release_backfill(spark, data_dir, work_dir=work_dir)
+    assert index.notes["applied_releases"] == versions[:4]
+
+    assert sorted(by_key(release_backfill(spark, data_dir, work_dir=work_dir))) == versions
+    written_by_rerun = list(index.current().folders.values())[-1]
+    assert sorted(by_key(spark.read.parquet(written_by_rerun))) == versions[4:]
+
+
+def test_a_preview_fails_where_the_run_would(spark, catalog):
+    with pytest.raises(CatalogError):
+        index_sync_preview(spark, catalog(**published("a") | {"ar_file_info": [release(1, None)]}))
+
+
+def test_a_repair_mends_every_field_and_keeps_those_added_by_hand(spark, catalog, work_dir):
+    paths = ["file_id", "access", "dois", *CASE_LISTS]
+    tables = published(*paths, "sound", "missing")
+    plain_dir = catalog(**tables)
+    expected = Index().run({name: read_rows(plain_dir, name) for name in STAGING})
+    for doc_id in (*paths, "sound"):
+        size = str(expected.documents[doc_id]["file_size"])
+        expected.update(doc_id, {"file_size": size, "doi": "old", "curator_note": "by hand"})
+    damaged = Index([document | {"doc_id": doc_id} for doc_id, document in expected.documents.items()])
+    damaged.delete("missing")
+    for path in paths:
+        wrong = "wrong" if path in ("file_id", "access") else ["wrong"]
+        damaged.update(path, reduce(lambda value, name: {name: value}, reversed(path.split(".")), wrong))
+    data_dir = catalog(**tables, file_cases=[*damaged.documents.values(), ("orphan",)])
+
+    repaired = Workspace(spark, work_dir).table("repaired_documents")
+    for faults in ([*((path, "stale") for path in paths), ("missing", "missing"), ("orphan", "orphan")], []):
+        assert_same_rows(index_repair(spark, data_dir, work_dir), expected.rows())
+        assert tuples_of(repaired.read(), "doc_id", "status") == sorted(faults, key=repr)
+
+
+def test_a_repaired_sample_index_equals_a_fresh_build(spark, sample_data):
+    data_dir = str(sample_data / "sf0.01")
+    built = index_build(spark, data_dir)
+    expected = built.withColumn("file_size", built["file_size"].cast("string"))
+    assert_same_rows(index_repair(spark, data_dir).select(*built.columns), expected)
+
+
 def test_a_repair_leaves_no_drift(spark, messy_dir, work_dir):
     index_repair(spark, messy_dir, work_dir)
     assert {row["status"] for row in rows_of(index_drift(spark, messy_dir, f"{work_dir}/file_cases"))} == {"same"}
