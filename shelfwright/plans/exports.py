@@ -13,7 +13,7 @@ from shelfwright.functions.nested import flatten
 from shelfwright.functions.values import constant_list
 from shelfwright.functions.versions import version_equals
 from shelfwright.operators.changes import change_set, due_sunset
-from shelfwright.operators.documents import DroppedRows, repository_documents
+from shelfwright.operators.documents import DroppedRows, for_publication, repository_documents
 from shelfwright.operators.flat import FLAT_COLUMNS, ROW_ORDER, file_facts, flat_join
 from shelfwright.operators.merging import empty_frame
 from shelfwright.operators.ordering import number_rows
@@ -26,6 +26,7 @@ from shelfwright.sinks.json_documents import read_json, write_json, write_json_a
 from shelfwright.sinks.payload_files import read_payload, write_payload
 from shelfwright.sources.staging import Staging, read_staging
 from shelfwright.storage.files import SharedPath
+from shelfwright.storage.scratch import leaves_no_scratch
 from shelfwright.storage.versions import VersionedFolder
 from shelfwright.storage.workspace import Workspace
 
@@ -33,6 +34,7 @@ _RELEASE_FOLDER = "source_release="
 _RELEASE_COUNT = struct(release_version=VERSION, file_count=T.LongType())
 
 
+@leaves_no_scratch
 def change_set_export(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +54,7 @@ def change_set_export(
     return flatten(read_payload(spark, draft.folder))
 
 
+@leaves_no_scratch
 def repository_export(
     spark: SparkSession,
     data_dir: str,
@@ -66,11 +69,12 @@ def repository_export(
     facts = file_facts(scope.narrow(staging))
     documents = repository_documents(facts, newest_release_column(staging), dropped)
     with Workspace(spark, work_dir).export("repository").publishing() as draft:
-        write_json(documents, draft.folder)
+        write_json(for_publication(documents), draft.folder)
         draft.notes |= dropped.report()
     return read_json(spark, draft.folder, documents.schema)
 
 
+@leaves_no_scratch
 def repository_export_by_release(
     spark: SparkSession, data_dir: str, version: str | None = None, work_dir: str | None = None
 ) -> DataFrame:
@@ -84,7 +88,7 @@ def repository_export_by_release(
     documents = repository_documents(facts, newest_release_column(staging))
 
     with Workspace(spark, work_dir).export("repository_by_release").publishing() as draft:
-        write_json(documents, draft.folder, folder_per="source_release")
+        write_json(for_publication(documents), draft.folder, folder_per="source_release")
         earlier = {} if scope == EVERYTHING else draft.replaces.folders
         draft.parts = {name: folder for name, folder in earlier.items() if Decimal(name) != scope.version}
         for name in SharedPath(spark, draft.folder).names(f"{_RELEASE_FOLDER}*"):
@@ -97,6 +101,7 @@ def repository_export_by_release(
     return written.select(folder_release.cast(VERSION).alias("source_release"), "*")
 
 
+@leaves_no_scratch
 def repository_array_export(
     spark: SparkSession, data_dir: str, documents_per_array: int = 100, work_dir: str | None = None
 ) -> DataFrame:

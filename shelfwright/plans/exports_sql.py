@@ -35,6 +35,11 @@ def repository_sql(flat: str, more_keys: str = "") -> str:
         GROUP BY ALL"""
 
 
+def published_sql(documents: str) -> str:
+    """Repository documents with null for an empty id."""
+    return f"SELECT * REPLACE (nullif(file_id, '') AS file_id) FROM ({documents})"
+
+
 def actions_sql(documents: str, deletes: str) -> str:
     """The actions of a payload, without their text, whose spacing and escapes are free."""
     return f"""
@@ -66,8 +71,10 @@ RELEASE_RUN_ACTIONS = actions_sql(documents_sql(_RELEASE_ROWS), deletes_sql("3.1
 
 REPOSITORY_DOCUMENTS = repository_sql(flat_sql())
 
-REPOSITORY_DOCUMENTS_BY_RELEASE = repository_sql(
-    flat_sql(f"{IS_LIVE} AND release_version IS NOT NULL"), ", r.release_version AS source_release"
+EXPORTED_DOCUMENTS = published_sql(REPOSITORY_DOCUMENTS)
+
+REPOSITORY_DOCUMENTS_BY_RELEASE = published_sql(
+    repository_sql(flat_sql(f"{IS_LIVE} AND release_version IS NOT NULL"), ", r.release_version AS source_release")
 )
 
 REPOSITORY_ARRAYS = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.nested import flatten
 from shelfwright.functions.versions import is_live, optional_version
 from shelfwright.operators.changes import change_set, due_sunset
-from shelfwright.operators.documents import repository_documents, search_documents
+from shelfwright.operators.documents import for_publication, repository_documents, search_documents
 from shelfwright.operators.flat import file_facts
 from shelfwright.operators.participants import (
     CHANGE_ORDER,
@@ -28,7 +28,7 @@ from shelfwright.plans.indexing import build_index
 from shelfwright.schemas import DOCUMENT, REPOSITORY_DOCUMENT, TEXT_LIST, VERSION, with_fields
 from shelfwright.session import run_together
 from shelfwright.sources.staging import Staging, read_staging
-from shelfwright.storage.scratch import materialize
+from shelfwright.storage.scratch import leaves_no_scratch, materialize
 from shelfwright.storage.table import StoredTable
 from shelfwright.storage.workspace import Workspace
 from shelfwright.streaming.batches import CATCH_UP, Pace, append_once, run_stream
@@ -91,9 +91,10 @@ def stream_release_documents(
         documents.merge(upserts, newest_release=None if newest is None else str(newest))
 
     run_stream(stream, add_releases, state, pace)
-    return documents.read()
+    return for_publication(documents.read())
 
 
+@leaves_no_scratch
 def stream_participant_reindex(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
