@@ -25,6 +25,7 @@ from shelfwright.plans import (
     indexing,
     inspection,
     intake,
+    lifecycle,
     logs,
     maintenance,
     models,
@@ -47,6 +48,7 @@ JOB_MODULES = (
     delivery,
     recovery,
     maintenance,
+    lifecycle,
     corrections,
     logs,
     inspection,
@@ -104,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen command, and save or print what it returns."""
     options = {name: _value_of(name, arguments) for name in _parameters(arguments.command)}
-    with scratch_scope(spark):
+    with scratch_scope():
         result = arguments.command(spark, **options)
         if not isinstance(result, DataFrame):
             print(result)

@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,3 +47,8 @@ def names_where(conditions: dict[str, Column]) -> Column:
 def known_bytes(size: Column | str) -> Column:
     """A file size for summing: null and negative sizes mean unknown and count as 0."""
     return F.greatest(size, F.lit(0))
+
+
+def constant_rows(spark: SparkSession, rows: list[dict], schema: T.StructType) -> DataFrame:
+    """A few rows as a DataFrame that needs no Python worker."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant_list(rows, schema)))

@@ -22,7 +22,7 @@ from shelfwright.schemas import DOCUMENT, PARTICIPANT_FIELDS, STUDY_ID_LIST, wit
 from shelfwright.session import run_together
 from shelfwright.sources.staging import Staging, read_staging
 from shelfwright.sources.tables import read_table
-from shelfwright.storage.scratch import materialize, materialize_measured
+from shelfwright.storage.scratch import leaves_no_scratch, materialize, materialize_measured
 from shelfwright.storage.workspace import Workspace
 
 
@@ -56,6 +56,7 @@ def participant_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
     return participants.read().join(statuses, "participant_id", "left").fillna({"status": "unchanged"})
 
 
+@leaves_no_scratch
 def participant_change_reindex(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the smallest change set that carries the pending participant changes into the search documents.
 
@@ -81,6 +82,7 @@ def participant_change_reindex(spark: SparkSession, data_dir: str, work_dir: str
     return flatten(change_set.read())
 
 
+@leaves_no_scratch
 def participant_withdrawal_scrub(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cut the slots of withdrawn participants out of the stored documents, without rebuilding the index.
 

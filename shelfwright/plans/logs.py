@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.nested import flatten
+from shelfwright.functions.values import constant_rows
 from shelfwright.operators.bulk_effects import apply_effects, net_effects
 from shelfwright.operators.bulk_lines import ACTION_ORDER, complete_actions, leftover_lines, pair_lines
 from shelfwright.operators.bulk_packing import chunk_payloads, place_in_chunks
 from shelfwright.operators.joins import flag_matches, skew_join
 from shelfwright.operators.ordering import sequence_groups
 from shelfwright.operators.requests import route_requests
-from shelfwright.schemas import INDEX_NAME
+from shelfwright.schemas import ID, INDEX_NAME, TEXT, struct
 from shelfwright.session import run_together
 from shelfwright.sources.tables import read_table
-from shelfwright.storage.scratch import materialize
+from shelfwright.storage.indexes import create_index
+from shelfwright.storage.scratch import leaves_no_scratch, materialize
 from shelfwright.storage.workspace import Workspace, read_index
 
+APPLIED_INDEXES = "applied_indexes"
+
 
 def request_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each logged call to its entry point, and tell whether its method and argument were valid."""
@@ -23,6 +27,7 @@ def request_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_requests(requests).select("request_id", "route", "argument", "status", "version_number")
 
 
+@leaves_no_scratch
 def bulk_log_parse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sort the payload lines into a table of complete actions and a quarantine, and say what each line is."""
     workspace = Workspace(spark, work_dir)
@@ -40,6 +45,7 @@ def bulk_log_parse(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return leftovers.union(first_lines).union(document_lines)
 
 
+@leaves_no_scratch
 def bulk_log_apply(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the logged updates and deletes to the index, with the result of doing so one by one in order."""
     workspace = Workspace(spark, work_dir)
@@ -55,6 +61,27 @@ def bulk_log_apply(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return flatten(index.read())
 
 
+@leaves_no_scratch
+def bulk_log_apply_all(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the log to the main index and every other that it updates, and count the documents of each.
+
+    An update creates its index, empty and with the main one's mapping; deletes alone create none.
+    """
+    workspace = Workspace(spark, work_dir)
+    main, counts = workspace.working_index(data_dir), []
+    pairs = materialize(_logged_pairs(spark, data_dir))
+    workspace.quarantine("bulk_line").replace(leftover_lines(pairs))
+    updated = complete_actions(pairs).where(F.col("action") == "update").select("index_name").distinct()
+    for name in sorted({INDEX_NAME, *(row.index_name for row in updated.collect())}):
+        index = main if name == INDEX_NAME else create_index(workspace, name, main.read().schema)
+        stored = index.read()
+        index.replace(apply_effects(stored, net_effects(complete_actions(pairs, name), stored.schema)))
+        counts.append({"index_name": name, "n_documents": index.read().count()})
+    applied = workspace.table(APPLIED_INDEXES)
+    applied.replace(constant_rows(spark, counts, struct(index_name=TEXT, n_documents=ID)))
+    return applied.read()
+
+
 def bulk_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the log to the last action on each document of each index, with counts of what came before."""
     actions = materialize(

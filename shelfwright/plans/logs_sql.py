@@ -96,3 +96,9 @@ INDEX_AFTER_LOG = f"""
         FROM ({_ACTIONS}) WHERE index_name = 'file_cases' GROUP BY ALL
     ) USING (doc_id)
     WHERE last_delete IS NULL OR updates IS NOT NULL"""
+
+DOCUMENTS_PER_INDEX = f"""
+    SELECT 'file_cases' AS index_name, count(*) AS n_documents FROM ({INDEX_AFTER_LOG})
+    UNION ALL
+    SELECT index_name, count(*) FILTER (last_action = 'update') FROM ({LAST_ACTIONS})
+    WHERE index_name <> 'file_cases' GROUP BY index_name HAVING sum(n_updates) > 0"""

@@ -9,10 +9,10 @@ from shelfwright.functions.nested import flatten
 from shelfwright.functions.values import non_empty, or_empty, value_set
 from shelfwright.operators.merging import conform, merge_rows
 from shelfwright.operators.releases import file_histories, public_id_histories
+from shelfwright.plans.lifecycle import back_up
 from shelfwright.schemas import INDEX_NAME, with_fields, without_fields
 from shelfwright.session import run_together
 from shelfwright.sources.staging import read_staging
-from shelfwright.storage.files import TemporaryFolder
 from shelfwright.storage.table import StoredTable
 from shelfwright.storage.workspace import Workspace
 
@@ -90,14 +90,14 @@ def retype_field(
     stored next to the index before it is touched. Once the field has the type, a rerun does nothing.
     """
     spark, documents = index.spark, index.read()
-    backup = StoredTable(spark, f"{index.path}_backup")
+    backup = StoredTable(spark, f"{index.path}_backup", ["doc_id"])
     report = StoredTable(spark, f"{index.path}_rejected_{field}")
     old_values = documents.select("doc_id", field)
     if documents.schema[field].dataType != new_type:
         converted = F.col(field).try_cast(new_type) if converted is None else converted
         run_together(
             spark,
-            lambda: backup.replace(documents),
+            lambda: back_up(documents, backup),
             lambda: report.replace(old_values.where(F.col(field).isNotNull() & converted.isNull())),
         )
         migrate_index(index, with_fields(documents.schema, **{field: new_type}), {field: converted})
@@ -107,16 +107,18 @@ def retype_field(
 def migrate_index(index: StoredTable, mapping: T.StructType, new_values: dict[str, Column]) -> None:
     """Give the index a new mapping by way of a temporary index.
 
-    The index serves unchanged until the temporary one is full and counted, and then takes over its data
-    in one step. A run that stops earlier has changed nothing.
+    The index serves unchanged until the temporary one is full and counted, and then points to its data,
+    in one step that moves no file. A run that stops earlier has changed nothing.
     """
     version = index.current()
     documents = index.read(version)
-    with TemporaryFolder(index.spark, index.path, "temporary") as folder:
-        temporary = StoredTable(index.spark, folder).create(mapping)
+    temporary = index.temporary().create(mapping)
+    try:
         temporary.replace(conform(documents.withColumns(new_values), mapping))
         _check_same_count(documents, temporary.read())
         index.take_over(temporary, replacing=version)
+    finally:
+        temporary.drop()
 
 
 def _check_same_count(source: DataFrame, written: DataFrame) -> None:

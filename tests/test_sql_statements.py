@@ -21,6 +21,7 @@ from shelfwright.plans import (
     inspection_sql,
     intake,
     intake_sql,
+    lifecycle,
     logs,
     logs_sql,
     maintenance,
@@ -47,7 +48,7 @@ STATEMENTS = {
     indexing.index_sync_release: indexing_sql.INDEX_AFTER_RELEASE_RUN,
     indexing.release_backfill: indexing_sql.BACKFILLED_INDEX,
     exports.change_set_export: exports_sql.FULL_RUN_ACTIONS,
-    exports.repository_export: exports_sql.REPOSITORY_DOCUMENTS,
+    exports.repository_export: exports_sql.EXPORTED_DOCUMENTS,
     exports.repository_export_by_release: exports_sql.REPOSITORY_DOCUMENTS_BY_RELEASE,
     exports.repository_array_export: exports_sql.REPOSITORY_ARRAYS,
     exports.dump_all: exports_sql.FULL_DUMP,
@@ -58,6 +59,7 @@ STATEMENTS = {
     maintenance.index_retype_file_size: maintenance_sql.INDEX_WITH_NUMERIC_SIZES,
     maintenance.index_doi_to_array: maintenance_sql.INDEX_WITH_DOI_LISTS,
     maintenance.index_orphan_purge: maintenance_sql.PURGED_DOCUMENTS,
+    lifecycle.index_backup: maintenance_sql.COPIED_INDEX,
     inspection.index_mapping_profile: inspection_sql.FIELD_PROFILES,
     inspection.index_lookup: inspection_sql.REQUESTED_DOCUMENTS,
     inspection.index_case_slots: inspection_sql.CASE_SLOTS,
@@ -69,6 +71,7 @@ STATEMENTS = {
     logs.request_routing: logs_sql.ROUTED_REQUESTS,
     logs.bulk_log_parse: logs_sql.LINE_KINDS,
     logs.bulk_log_apply: logs_sql.INDEX_AFTER_LOG,
+    logs.bulk_log_apply_all: logs_sql.DOCUMENTS_PER_INDEX,
     logs.bulk_log_compact: logs_sql.LAST_ACTIONS,
     logs.bulk_item_results: logs_sql.ACTION_OUTCOMES,
     corrections.participant_decode: corrections_sql.DECODED_CHANGES,
@@ -98,7 +101,7 @@ STATEMENTS = {
     models.strategy_association_rules: models_sql.STRATEGY_RULES,
     documents.stream_file_requests_sync: documents_sql.INDEX_AFTER_FILE_REQUESTS,
     documents.stream_link_documents: indexing_sql.BUILT_INDEX,
-    documents.stream_release_documents: exports_sql.REPOSITORY_DOCUMENTS,
+    documents.stream_release_documents: exports_sql.EXPORTED_DOCUMENTS,
     documents.stream_participant_reindex: corrections_sql.CORRECTED_INDEX,
     payloads.stream_bulk_apply: logs_sql.INDEX_AFTER_LOG,
     monitors.stream_release_counts: monitors_sql.RUNNING_RELEASE_COUNTS,
@@ -107,7 +110,7 @@ STATEMENTS = {
     monitors.stream_request_delivery: monitors_sql.REQUEST_DELIVERIES,
 }
 
-NEED_A_RELEASE = (indexing.index_sync_all, indexing.index_sync_file)
+NEED_A_RELEASE = (indexing.index_sync_all, indexing.index_sync_file, recovery.index_sync_preview)
 
 CASES = [
     pytest.param(job, data, id=f"{job.__name__}-{data}")
