@@ -55,9 +55,11 @@ def classified_releases(staging: Staging) -> DataFrame:
 
 
 def flat_join(staging: Staging) -> DataFrame:
-    """All flat rows, with the columns of all seven tables. The longest link table is joined last."""
-    releases = skew_join(classified_releases(staging), doi_links(staging), "file_id", "left")
-    files = skew_join(releases, staging.data_file, "file_id")
+    """All flat rows, with the columns of all seven tables. The longest link table is joined last.
+
+    The first two joins share one partitioning; a shuffle comes between them only if a hot file had to be split.
+    """
+    files = classified_releases(staging).join(doi_links(staging), "file_id", "left").join(staging.data_file, "file_id")
     return skew_join(participant_links(staging), files, "file_id")
 
 

@@ -14,6 +14,7 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Jobs and stream batches reuse more generated classes than the default cache of 100 holds.
         "spark.sql.codegen.cache.maxEntries": "5000",
