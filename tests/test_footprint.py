@@ -1,7 +1,7 @@
 """How much the jobs read, and what they leave behind."""
 
+import json
 from pathlib import Path
-from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,21 +15,33 @@ from tests.support.catalogs import published, release
 from tests.support.results import rows_of
 
 
-def records_read(spark, action):
-    """The records that all scans of an action deliver, by the stage metrics that the session keeps in memory."""
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
-
-
-def test_a_single_file_run_reads_about_as_much_from_ten_times_the_data(spark, catalog, tmp_path, settings):
+@pytest.fixture
+def records_read(spark, tmp_path_factory):
+    """Counts the records that all scans of an action deliver, from an event log that is kept for just that long."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def count(action):
+        folder = tmp_path_factory.mktemp("events")
+        place = jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    return count
+
+
+def test_a_single_file_run_reads_no_more_from_ten_times_the_data(spark, catalog, tmp_path, settings, records_read):
     settings({"parquet.page.row.count.limit": "100"})
 
     def read_by_run(n_files):
@@ -40,19 +52,18 @@ def test_a_single_file_run_reads_about_as_much_from_ten_times_the_data(spark, ca
             pq.write_table(pq.read_table(path), path, row_group_size=100)
         staging, index = read_staging(spark, data_dir), Workspace(spark, str(tmp_path / str(n_files))).index()
         indexing.build_index(staging, index)
-        return records_read(spark, lambda: indexing.sync_index(staging, index, Scope.parse("id-0"))) + records_read(
-            spark, lambda: rows_of(index.read(matching=spark.sql("SELECT 'id-0' AS doc_id")))
-        )
+        by_run = records_read(lambda: indexing.sync_index(staging, index, Scope.parse("id-0")))
+        return by_run + records_read(lambda: rows_of(index.read(matching=spark.sql("SELECT 'id-0' AS doc_id"))))
 
     small, large = read_by_run(2_000), read_by_run(20_000)
     assert 0 < large < 1.5 * small < 3_000
 
 
 @pytest.mark.parametrize("job", [indexing.index_build, facets.facet_counts, inspection.index_drift])
-def test_the_participant_links_are_scanned_once(spark, catalog, job):
+def test_the_participant_links_are_scanned_once(spark, catalog, records_read, job):
     dangling = [(1, 2 * number) for number in range(10_000)]
     data_dir = catalog(**published("a") | {"file_participant": [(1, 1), *dangling]})
-    assert 10_000 < records_read(spark, lambda: rows_of(job(spark, data_dir))) < 11_000
+    assert 10_000 < records_read(lambda: rows_of(job(spark, data_dir))) < 11_000
 
 
 def scratch_files(spark):
