@@ -88,7 +88,7 @@ def commands_of(*modules: Any) -> dict[str, Callable[..., Any]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[Any] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, and the table commands under ``table``."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
@@ -97,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="shelfwright", description="Index and report on a file catalog.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
-    _add_commands(jobs, commands_of(*JOB_MODULES), common)
+    _add_commands(jobs, commands_of(*modules), common)
     table = jobs.add_parser("table", help=_summary(table_commands))
     _add_commands(table.add_subparsers(required=True, metavar="COMMAND"), commands_of(table_commands), common)
     return parser
@@ -116,9 +116,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.show(arguments.show)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[Any] = JOB_MODULES) -> None:
     """Parse the arguments, and only then start a session and run the command in it."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfwright").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
