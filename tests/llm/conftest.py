@@ -11,3 +11,9 @@ def corpus_dir(sample_data):
 @pytest.fixture
 def odd_docs(spark):
     return documents(spark, ODD_ROWS)
+
+
+@pytest.fixture
+def many_partitions(many_partitions, monkeypatch):
+    """Also makes every lookup table count as too large to broadcast."""
+    monkeypatch.setattr("shelfwright.llm.rows.BROADCAST_BYTES", -1)

@@ -13,7 +13,7 @@ CLEAN = [(100 + n, prose(300, n), "en", f"source {n % 3}") for n in range(60)]
 ITEM = prose(20, "item")
 
 
-def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
+def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, many_partitions):
     planted = [
         (1, "12345 !!!", "en", "source 0"),
         (2, "совсем другой язык " * 20, None, "source 0"),
