@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 # Where ``parse_whole`` puts the parsed value.
 ROOT = "$[0]"
 
-_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
-_STRICT_AND_UNLIMITED = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | _NO_LIMITS
+# Options that lift the size limits of the JSON reader.
+NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_STRICT_AND_UNLIMITED = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | NO_LIMITS
 
 # No option lifts the parser's limit on the length of a member name.
 _OVERLONG_NAME = r'[{,]\s*+"(?:[^"\\]|\\.){50000,}+"\s*+:'

@@ -64,7 +64,9 @@ def as_of(staging: Staging, version: Decimal) -> Staging:
 
 def only_public_ids(staging: Staging, ids: DataFrame) -> Staging:
     """The catalog of all versions of the files whose ``dl_file_id`` is among the distinct ``ids``."""
-    return _narrowed(staging, "data_file", skew_join(staging.data_file, ids, "dl_file_id", "left_semi"))
+    files, listed = staging.data_file, listed_keys(ids, "dl_file_id")
+    named = skew_join(files, ids, "dl_file_id", "left_semi") if listed is None else files.where(listed)
+    return _narrowed(staging, "data_file", named)
 
 
 def public_ids_of(staging: Staging, rows: DataFrame) -> DataFrame:

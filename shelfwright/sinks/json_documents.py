@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwright.functions.json_values import NO_LIMITS
 from shelfwright.operators.ordering import number_rows
 from shelfwright.storage.scratch import materialize
 
@@ -27,4 +28,4 @@ def write_json_arrays(documents: DataFrame, folder: str, key: str, length: int)
 
 def read_json(spark: SparkSession, folders: str | list[str], schema: T.StructType) -> DataFrame:
     """Read written documents back. A line that is not valid JSON fails the job."""
-    return spark.read.json(folders, schema=schema, mode="FAILFAST")
+    return spark.read.options(**NO_LIMITS).json(folders, schema=schema, mode="FAILFAST")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwright.functions.json_values import NO_LIMITS
 from shelfwright.operators.changes import ChangeSet
 from shelfwright.schemas import DOCUMENT, TEXT, struct, without_fields
 from shelfwright.session import run_together
@@ -96,7 +97,7 @@ def _with_target(texts: DataFrame, seq: int, verb: str) -> DataFrame:
 
 
 def _parse(line: Column, schema: T.StructType) -> Column:
-    return F.from_json(line, schema, {"mode": "FAILFAST"})
+    return F.from_json(line, schema, {"mode": "FAILFAST"} | NO_LIMITS)
 
 
 def _action_line(verb: str, index_name: str) -> Column:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from shelfwright.errors import CatalogError
-from shelfwright.operators import scoping
+from shelfwright.operators import joins, scoping
 from shelfwright.operators.requests import ALL_FILES_PATH, ONE_FILE_PATH, ONE_RELEASE_PATH
 from shelfwright.plans.exports import change_set_export, dump_release, repository_export
 from shelfwright.plans.indexing import (
@@ -58,8 +58,10 @@ def test_runs_build_on_each_other(spark, messy, messy_dir, work_dir):
         assert_same_rows(index_sync_release(spark, messy_dir, version, work_dir), expected.rows())
 
 
-def test_a_release_with_too_many_files_to_broadcast(spark, messy, messy_dir, monkeypatch, many_partitions):
-    monkeypatch.setattr(scoping, "MAX_BROADCAST_FILES", 0)
+@pytest.mark.parametrize("limit", [0, 1_000])
+def test_a_release_of_too_many_files_to_list_or_broadcast(spark, messy, messy_dir, monkeypatch, many_partitions, limit):
+    monkeypatch.setattr(scoping, "MAX_BROADCAST_FILES", limit)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
     expected = Index(messy["file_cases"]).run(messy, version=Decimal("3.1"))
     assert_same_rows(index_sync_release(spark, messy_dir, "3.1"), expected.rows())
 
