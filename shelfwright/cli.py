@@ -95,7 +95,7 @@ def build_parser(modules: Sequence[Any] = JOB_MODULES) -> argparse.ArgumentParse
     common.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
     common.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
 
-    parser = argparse.ArgumentParser(prog="shelfwright", description="Index and report on a file catalog.")
+    parser = argparse.ArgumentParser(prog="shelfwright", description="Run a job on the tables of a data folder.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     _add_commands(jobs, commands_of(*modules), common)
     table = jobs.add_parser("table", help=_summary(table_commands))
