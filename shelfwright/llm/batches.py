@@ -12,7 +12,7 @@ from shelfwright.llm.text import or_empty
 # Working arrays are some twenty times as large as the text that they describe.
 CHUNK_BYTES = 2**20
 
-Kernel = Callable[[list[bytes]], dict[str, pa.Array | np.ndarray]]
+Kernel = Callable[..., dict[str, pa.Array | np.ndarray]]
 
 
 def text_bytes() -> Column:
@@ -20,14 +20,19 @@ def text_bytes() -> Column:
     return or_empty("text").cast("binary").alias("text")
 
 
-def map_texts(docs: DataFrame, carried: Sequence[Column | str], kernel: Kernel, added: str) -> DataFrame:
-    """For each document the ``carried`` columns, and those that the kernel computes and ``added`` declares."""
+def map_texts(
+    docs: DataFrame, carried: Sequence[Column | str], kernel: Kernel, added: str, passed: Sequence[str] = ()
+) -> DataFrame:
+    """For each document the ``carried`` columns, and those that the kernel computes and ``added`` declares.
+
+    The kernel gets a list of texts, and a further list for each of the carried columns that ``passed`` names.
+    """
     rows = docs.select(*carried, text_bytes())
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             kept = {name: chunk[name] for name in chunk.schema.names if name != "text"}
-            yield pa.record_batch(kept | kernel(chunk["text"].to_pylist()))
+            yield pa.record_batch(kept | kernel(*(chunk[name].to_pylist() for name in ("text", *passed))))
 
     return rows.mapInArrow(apply, StructType([*rows.drop("text").schema, *StructType.fromDDL(added)]))
 

@@ -1,14 +1,13 @@
 """Quality classification by hierarchical empirical Bayes.
 
-A logistic classifier on text statistics gives each document a likelihood ratio. Its prior is the quality of its
-neighbours: the mean of its folder, shrunk towards that of its host, shrunk towards that of the corpus. How hard
-each level shrinks is estimated from the corpus, by comparing the variance between groups with that within them.
-Sparse sites thus stay near the global prior, and sites matter only as far as they really differ. A document's own
-evidence is taken out of its prior.
+A good document is well formed and not toxic. For each of the two, a logistic classifier gives it a likelihood ratio.
+Its prior is the quality of its neighbours: the mean of its folder, shrunk towards that of its host, shrunk towards
+that of the corpus. How hard each level shrinks is estimated from the corpus, by comparing the variance between groups
+with that within them. Sparse sites thus stay near the global prior, and sites matter only as far as they really
+differ. A document's own evidence is taken out of its prior.
 """
 
 import math
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.batches import map_texts, row_lists
+from shelfwright.llm.logistic import Logistic
+from shelfwright.llm.quality_evidence import MAX_CUES, N_CUE_FEATURES, N_FORM_FEATURES, Cues, form_features
 from shelfwright.llm.rows import lookup_join
 from shelfwright.llm.web import first_folder
 from shelfwright.operators.joins import skew_join
@@ -24,112 +25,88 @@ from shelfwright.storage.scratch import materialize, materialize_measured
 
 MAX_LABELLED = 20_000
 
-# The penalty on the weights of standardised features. It also keeps a fit on one class finite.
-_RIDGE = 1.0
-_NEWTON_STEPS = 25
-
 # A parent counts as between so many documents, and as the middle number where the data cannot tell.
 _WEAKEST_PRIOR, _DEFAULT_PRIOR, _STRONGEST_PRIOR = 2.0, 20.0, 10_000.0
 _LEAST_PROBABILITY = 1e-6
 
-# The kinds of character whose share of a text is a feature: capitals, digits, prose punctuation and other symbols.
-_CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:'\"()-", "!#$%&*+/<=>?@[\\]^_`{|}~")
-_CLASS_MEMBERS = np.array([[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES], float)
-_N_FEATURES = len(_CHARACTER_CLASSES) + 8
-
-
-def text_features(text: bytes) -> list[float]:
-    """Statistics of a whole text that do not depend on its language. An empty text has all of them at zero or one."""
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-    n_words, n_bytes = max(len(words), 1), max(lengths.sum(), 1)
-    return [
-        *_CLASS_MEMBERS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / n_bytes,
-        math.log(n_words),
-        1 / math.sqrt(n_words),
-        math.log(n_bytes / n_words),
-        np.count_nonzero(lengths == 1) / n_words,
-        np.count_nonzero((lengths > 1) & (lengths < 5)) / n_words,
-        len(set(words)) / n_words,
-        sum(map(len, set(lines))) / max(sum(map(len, lines)), 1),
-        math.log(n_words / max(len(lines), 1)),
-    ]
-
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model over ``text_features``, and the log odds of good quality among its training rows."""
+    """The classifier of good ``form``, and that of ``toxicity`` with the ``cues`` that it counts."""
 
-    weights: np.ndarray
-    intercept: float
-    base_log_odds: float
+    form: Logistic
+    toxicity: Logistic
+    cues: Cues
 
     @classmethod
-    def train(cls, docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> "QualityModel":
+    def train(
+        cls, docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_cues: int = MAX_CUES
+    ) -> "QualityModel":
         """Fit on at most ``max_labelled`` documents, picked by a hash of their id; only their features are collected.
 
-        ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null labels are ignored and repeated ones
-        averaged. Without any label, the model finds every text good with probability one half.
+        ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 1 for yes and 0 for no. Null labels are ignored.
+        Repeated ones are averaged, and a document is toxic if most of them say so. Copies of a text count once.
+        Without labels every text is well formed with probability one half, and without cues none is toxic.
         """
-        order = F.xxhash64("doc_id")
-        known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("good"))
-        chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(order).limit(max_labelled)), "doc_id")
+        sample = _labelled_sample(docs, labels, max_labelled)
+        cues = Cues.learn(sample, max_cues)
 
-        def kernel(texts: list[bytes]) -> dict[str, pa.Array]:
-            return {"features": row_lists(np.array([text_features(text) for text in texts]))}
+        def kernel(texts: list[bytes], toxic: list[bool | None]) -> dict[str, pa.Array]:
+            features = [form_features(text) + cues.features(text, own) for text, own in zip(texts, toxic, strict=True)]
+            return {"features": row_lists(np.array(features))}
 
-        sample = map_texts(chosen, ["doc_id", "good"], kernel, "features array<double>")
-        sample = sample.orderBy(order, "features").limit(max_labelled).toArrow()
-        features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
-        return cls._fit(features, sample["good"].to_numpy()) if len(sample) else cls(np.zeros(_N_FEATURES), 0.0, 0.0)
-
-    @classmethod
-    def _fit(cls, features: np.ndarray, good: np.ndarray) -> "QualityModel":
-        centre, scale = features.mean(axis=0), features.std(axis=0).clip(0.01)
-        design = np.column_stack([(features - centre) / scale, np.ones(len(good))])
-        fitted = np.zeros(_N_FEATURES + 1)
-        for _ in range(_NEWTON_STEPS):
-            predicted = (1 + np.tanh(design @ fitted / 2)) / 2
-            curvature = (design.T * predicted * (1 - predicted)) @ design + _RIDGE * np.eye(len(fitted))
-            step = np.linalg.solve(curvature, design.T @ (good - predicted) - _RIDGE * fitted)
-            fitted += step / max(1.0, np.abs(step).max())
-        weights = fitted[:-1] / scale
-        base_log_odds = math.log((good.sum() + 1) / ((1 - good).sum() + 1))
-        return cls(weights, float(fitted[-1] - weights @ centre), base_log_odds)
+        rows = map_texts(sample, ["text_hash", "good", "toxic"], kernel, "features array<double>", passed=["toxic"])
+        rows = rows.withColumn("toxic", F.col("toxic").cast("double")).toArrow().sort_by("text_hash")
+        features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FORM_FEATURES + N_CUE_FEATURES)
+        of_form, of_cues = np.hsplit(features, [N_FORM_FEATURES])
+        harmless = Logistic.constant(N_CUE_FEATURES, math.log(_LEAST_PROBABILITY))
+        toxicity = Logistic.fit(of_cues, rows["toxic"].to_numpy()) if cues.counts else harmless
+        return cls(Logistic.fit(of_form, rows["good"].to_numpy()), toxicity, cues)
 
     def log_odds(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
-        """For every row the ``carried`` columns and the ``log_odds`` that it is good, by its text alone."""
-        weights, intercept = self.weights, self.intercept
+        """For every row the ``carried`` columns and its text's ``log_odds`` of good form and ``toxic_log_odds``."""
 
         def kernel(texts: list[bytes]) -> dict[str, np.ndarray]:
-            return {"log_odds": np.array([text_features(text) for text in texts]) @ weights + intercept}
+            return {
+                "log_odds": self.form.log_odds([form_features(text) for text in texts]),
+                "toxic_log_odds": self.toxicity.log_odds([self.cues.features(text) for text in texts]),
+            }
 
-        return map_texts(docs, carried, kernel, "log_odds double")
+        return map_texts(docs, carried, kernel, "log_odds double, toxic_log_odds double")
 
 
-def classify_quality(pages: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """For every row its ``id``, ``text_quality``, ``host_prior``, ``path_prior``, ``quality`` and ``accepted``.
+def classify_quality(
+    pages: DataFrame, model: QualityModel, threshold: float = 0.5, max_toxicity: float = 0.5
+) -> DataFrame:
+    """For every row its ``id``, the posteriors ``quality`` and ``toxicity``, and whether it is ``accepted``.
 
     ``pages`` has an ``id`` of any type, ``text``, ``host`` and ``path``. A row without a path takes its host's prior,
-    and one without a host the corpus's. A row is accepted if its posterior ``quality`` is at least ``threshold``.
-    Repeated rows all count.
+    and one without a host the corpus's; ``text_quality``, ``host_prior`` and ``path_prior`` show what ``quality`` came
+    from. A row is accepted if that is at least ``threshold`` and its toxicity at most ``max_toxicity``. Repeated rows
+    all count.
     """
     host = F.nullif(F.col("host"), F.lit(""))
     folder = F.when(host.isNotNull() & F.col("path").isNotNull(), F.xxhash64(host, first_folder("path")))
     scored = model.log_odds(pages, "id", host.alias("host"), folder.alias("folder"))
-    return pool_evidence(scored, model.base_log_odds).withColumn("accepted", F.col("quality") >= threshold)
+    scored = pool_evidence(scored, model.toxicity.base_log_odds, "toxic_log_odds").select(
+        "id", "host", "folder", "log_odds", F.col("quality").alias("toxicity")
+    )
+    accepted = (F.col("quality") >= threshold) & (F.col("toxicity") <= max_toxicity)
+    return pool_evidence(scored, model.form.base_log_odds).select(
+        "id", "text_quality", "host_prior", "path_prior", "quality", "toxicity", accepted.alias("accepted")
+    )
 
 
-def pool_evidence(scored: DataFrame, base_log_odds: float) -> DataFrame:
-    """Combine any classifier's ``log_odds`` for each ``id`` with the posteriors of its ``host`` and ``folder``.
+def pool_evidence(scored: DataFrame, base_log_odds: float, evidence: str = "log_odds") -> DataFrame:
+    """Combine any classifier's log odds, in ``evidence``, with the posteriors of each row's ``host`` and ``folder``.
 
-    A folder belongs to one host. ``base_log_odds`` is the prior that the classifier's odds already hold.
+    This adds ``text_quality``, ``host_prior``, ``path_prior`` and ``quality``. A folder belongs to one host.
+    ``base_log_odds`` is the prior that the classifier's odds already hold.
     """
     own = F.col("text_quality")
     placed = F.col("host").isNotNull()
     rows, corpus = materialize_measured(
-        scored.withColumn("text_quality", _probability(F.col("log_odds"))),
+        scored.withColumn("text_quality", _probability(F.col(evidence))),
         mean=F.avg(own),
         placed_n=F.count_if(placed),
         placed_sum=F.sum(F.when(placed, own)),
@@ -147,9 +124,9 @@ def pool_evidence(scored: DataFrame, base_log_odds: float) -> DataFrame:
     rows = lookup_join(rows, folders.select("folder", F.struct("n", "sum").alias("of_folder")), "folder", "left")
     host_prior = _shrunk(F.col("of_host"), own, F.lit(corpus["mean"] or 0.0), host_strength)
     path_prior = _shrunk(F.col("of_folder"), own, host_prior, folder_strength)
-    quality = _probability(_log_odds(path_prior) + F.col("log_odds") - base_log_odds)
+    quality = _probability(_log_odds(path_prior) + F.col(evidence) - base_log_odds)
     posteriors = {"host_prior": host_prior, "path_prior": path_prior, "quality": quality}
-    return rows.withColumns(posteriors).select("id", own, *posteriors)
+    return rows.withColumns(posteriors).drop("of_host", "of_folder")
 
 
 def prior_strength(groups: DataFrame) -> float:
@@ -174,6 +151,18 @@ def prior_strength(groups: DataFrame) -> float:
     return min(max(within / between, _WEAKEST_PRIOR), _STRONGEST_PRIOR) if between > 0 else _STRONGEST_PRIOR
 
 
+def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct texts with ``text_hash``, ``good`` and ``toxic``, from one scan of the corpus."""
+    order = F.xxhash64("doc_id").alias("order")
+    known = labels.dropna("all", subset=["quality", "toxic"]).groupBy("doc_id")
+    known = known.agg(F.avg("quality").alias("good"), (F.avg("toxic") > 0.5).alias("toxic"))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(order).limit(size)), "doc_id")
+    chosen = materialize(chosen.withColumns({"text_hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()}))
+    firsts = chosen.groupBy("text_hash").agg(F.min(F.struct(order, "row")).alias("first"))
+    firsts = firsts.orderBy("first.order", "text_hash").limit(size).select("first.row")
+    return chosen.join(F.broadcast(materialize(firsts)), "row", "left_semi")
+
+
 def _shrunk(group: Column, own: Column, parent: Column, strength: float) -> Column:
     return F.coalesce((group["sum"] - own + strength * parent) / (group["n"] - 1 + strength), parent)
 

@@ -94,7 +94,7 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the quality of every document and every page. A row has either a ``doc_id`` or a ``page_id``."""
+    """Tell junk and toxic texts from good ones, in both tables. A row has either a ``doc_id`` or a ``page_id``."""
     judged = classify_quality(_documents_and_pages(spark, data_dir), _quality_model(spark, data_dir))
     return judged.select("id.*", "*").drop("id")
 
@@ -103,12 +103,12 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block the address of every page.
 
     Rules are mined from all pages. A page's label is the verdict of a hand-written rule, or else that of the text
-    classifier which the quality labels train.
+    classifier which the labels train: junk and toxic pages are blocked.
     """
     pages = read_corpus_table(spark, data_dir, "pages")
     texts = pages.select("url", web.visible_text("html").alias("text"))
     scored = _quality_model(spark, data_dir).log_odds(texts, "url")
-    by_content = F.when(F.col("log_odds") < 0, BLOCK).otherwise(ALLOW)
+    by_content = F.when((F.col("log_odds") < 0) | (F.col("toxic_log_odds") > 0), BLOCK).otherwise(ALLOW)
     labelled = scored.select("url", F.coalesce(site_rule("url", SITE_RULES)["verdict"], by_content).alias("verdict"))
     return judge_urls(pages, mine_rules(labelled), SITE_RULES)
 

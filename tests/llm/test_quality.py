@@ -8,7 +8,7 @@ import pytest
 from shelfwright.llm import queries
 from shelfwright.llm.quality import QualityModel, classify_quality, pool_evidence, prior_strength
 from shelfwright.llm.tables import SCHEMAS, read_corpus_table
-from tests.llm.corpora import ODD_ROWS, frame
+from tests.llm.corpora import ODD_ROWS, documents, frame, prose
 from tests.support.catalogs import read_rows
 from tests.support.results import by_key, rows_of
 
@@ -18,7 +18,7 @@ AS_PAGES = ("doc_id AS id", "text", "source AS host", "lang AS path")
 def test_held_out_labels_are_predicted(spark, corpus_dir):
     docs, labels = (read_corpus_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     model = QualityModel.train(docs, labels.where("doc_id % 3 > 0"), max_labelled=250)
-    result = by_key(classify_quality(docs.selectExpr(*AS_PAGES), model), "id")
+    result = by_key(classify_quality(docs.selectExpr(*AS_PAGES), model, max_toxicity=1.0), "id")
     for quality, least in ((1, 0.97), (0, 0.8)):
         held_out = rows_of(labels.where(f"doc_id % 3 = 0 AND quality = {quality}"))
         assert sum(result[row["doc_id"]]["accepted"] == quality for row in held_out) >= least * len(held_out) > 0
@@ -27,9 +27,35 @@ def test_held_out_labels_are_predicted(spark, corpus_dir):
 def test_the_job_covers_all_documents_and_pages(spark, corpus_dir):
     result = rows_of(queries.quality_classifier(spark, corpus_dir))
     for table, key in (("documents", "doc_id"), ("pages", "page_id")):
-        verdicts = [row["accepted"] for row in result if row[key] is not None]
+        verdicts = [row["quality"] >= 0.5 for row in result if row[key] is not None]
         assert len(verdicts) == len(read_rows(corpus_dir, table))
         assert 0.75 < sum(verdicts) / len(verdicts) < 0.95
+    assert all(row["accepted"] == (row["quality"] >= 0.5 and row["toxicity"] <= 0.5) for row in result)
+    accepted = {row["doc_id"] for row in result if row["accepted"]}
+    labels = read_rows(corpus_dir, "labels")
+    right = [(row["doc_id"] in accepted) == (row["quality"] == 1 and row["toxic"] == 0) for row in labels]
+    assert sum(right) >= 0.95 * len(right)
+
+
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, sample_data):
+    docs, labels = (read_corpus_table(spark, str(sample_data / "sf0.1"), name) for name in ("documents", "labels"))
+    model = QualityModel.train(docs, labels.where("doc_id % 3 > 0"))
+    result = by_key(classify_quality(docs.selectExpr(*AS_PAGES), model), "id")
+    held_out = rows_of(labels.where("doc_id % 3 = 0 AND quality = 1"))
+    toxic, clean = ([result[row["doc_id"]]["accepted"] for row in held_out if row["toxic"] == kind] for kind in (1, 0))
+    assert sum(toxic) < 0.15 * len(toxic)
+    assert sum(clean) > 0.99 * len(clean)
+
+
+def test_copies_of_one_toxic_text_do_not_turn_its_other_words_into_cues(spark, many_partitions):
+    # "Zorblat" and "snarfle" are insults made up for the test.
+    rows = [(n, prose(40, n) + (" Zorblat, snarfle!" if n < 20 else "")) for n in range(100)]
+    rows += [(n, rows[0][1]) for n in range(-50, 0)]
+    labels = frame(spark, [(n, None, int(n < 20)) for n, _ in rows], SCHEMAS["labels"])
+    model = QualityModel.train(documents(spark, rows), labels)
+    assert {word for word in model.cues.counts if len(word) > 3} == {b"zorblat", b"snarfle"}
+    new = documents(spark, [(1, prose(40, 0)), (2, f"SNARFLE {prose(40, 'new')} (zorblat)"), (3, None)])
+    assert [row["doc_id"] for row in rows_of(model.log_odds(new, "doc_id")) if row["toxic_log_odds"] > 0] == [2]
 
 
 def test_neighbours_settle_a_borderline_text_and_sparse_sites_stay_near_the_corpus(spark, many_partitions):
@@ -57,7 +83,12 @@ def test_the_strength_of_a_known_prior_is_recovered(spark):
 
 
 @pytest.mark.parametrize(
-    "labels", [[], [(8, 1), (8, 1), (4, 1)], [(1, 0), (2, None), (None, 1), (8, 1), (8, 0), (77, 1)]]
+    "labels",
+    [
+        [],
+        [(8, 1), (8, 1), (4, 1)],
+        [(1, 0, 1), (2, None, 0), (None, 1, 1), (8, 1, 1), (8, 0, 0), (77, 1), (4, None, 1), (5, None, 1), (-9, 1, 0)],
+    ],
 )
 def test_odd_rows_with_no_labels_one_class_or_odd_labels(spark, odd_docs, labels):
     model = QualityModel.train(odd_docs, frame(spark, labels, SCHEMAS["labels"]))
@@ -65,3 +96,4 @@ def test_odd_rows_with_no_labels_one_class_or_odd_labels(spark, odd_docs, labels
     assert len(result) == len(ODD_ROWS)
     assert all(math.isfinite(row["quality"]) and 0 <= row["quality"] <= 1 for row in result)
     assert labels or all(row["quality"] == pytest.approx(0.5) for row in result)
+    assert all(0 <= row["toxicity"] <= (1 if model.cues.counts else 0.001) for row in result)
