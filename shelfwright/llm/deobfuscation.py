@@ -17,6 +17,7 @@ _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
 _REPLACEMENTS = {pair[0]: pair[1] for pair in _LOOKALIKES.split()} | dict.fromkeys(_INVISIBLE, "")
+_SPELLED_DIGIT = "(?:{})(?![a-z])".format("|".join(f"{name}(?<![a-z]{name})" for name in _DIGIT_NAMES))
 _OPENING, _CLOSING = r" ?[\[({<] ?", r" ?[\])}>] ?"
 
 
@@ -61,9 +62,16 @@ def _plain_character(character: str) -> str:
     return folded.lower() if folded.isascii() else character
 
 
+def _plain_digit(spelled: str) -> str:
+    return str(_DIGIT_NAMES.index(spelled.rstrip(", -")))
+
+
 _CASCADE = (
     Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), _plain_character),
-    *(_to_sign(str(digit), rf"{name}(?<![a-z]{name})(?![a-z])", name) for digit, name in enumerate(_DIGIT_NAMES)),
+    # Digits that are spelled one after another make one number, so the gaps between them go too.
+    Transducer(re.compile(rf"{_SPELLED_DIGIT}(?:(?:,? |-)(?={_SPELLED_DIGIT}))?"), _plain_digit, _DIGIT_NAMES),
+    _to_sign("@", r"%40|&(?:#0{0,4}64|#x0{0,4}40|commat);", "%40", "&"),
+    _to_sign(".", r"%2e|&(?:#0{0,4}46|#x0{0,4}2e|period);", "%2e", "&"),
     # A bare "at" is an ordinary word, so it counts only before a name whose dot is disguised as well.
     _to_sign("@", rf" at (?=[a-z0-9.-]++(?: dot |{_OPENING}(?:dot|\.){_CLOSING}))", " at "),
     _to_sign("@", rf"{_OPENING}(?:at|@){_CLOSING}| @ |_at_", *"[({<", " @ ", "_at_"),

@@ -93,3 +93,17 @@ def test_odd_rows_and_masking(spark):
     expected = [(doc_id, text or "") for doc_id, text, *_ in ODD_ROWS] + masked
     assert tuples_of(mask_personal_data(docs), "doc_id", "text") == sorted(expected, key=repr)
     assert find_personal_data(docs).where("size(spans) = 0").count() == len(ODD_ROWS)
+
+
+@pytest.mark.parametrize(
+    ("kind", "disguise"),
+    [
+        ("ip", "one nine two dot zero dot two dot One-Four"),
+        ("phone", "plus one, two, zero, two, five, five, five, zero, one, four, three"),
+        ("email", "ann%40example%2Eorg"),
+        ("email", "ann&#64;example&#x2E;org"),
+    ],
+)
+def test_numbers_spelled_digit_by_digit_and_encoded_signs(kind, disguise):
+    text = f"Someone wrote 😀 {disguise} and one or two more things."
+    assert [(span.kind, text[span.start : span.end]) for span in spans_in(text)] == [(kind, disguise)]
