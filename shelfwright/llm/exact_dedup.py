@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.llm.rows import lookup_join, sieve
+from shelfwright.llm.rows import anti_join, lookup_join, sieve
 from shelfwright.llm.text import ascii_lower, or_empty
 from shelfwright.operators.joins import skew_join
 from shelfwright.session import session_with
@@ -82,9 +82,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     names = [name if re.fullmatch("(?i)doc_id|text", name) else f"other_{n}" for n, name in enumerate(docs.columns)]
     docs.toDF(*names).write.parquet(path)
-    dropped = deduplicate_files(spark, path).where(~F.col("kept")).select("locator")
+    dropped = deduplicate_files(spark, path).where(~F.col("kept"))
     packed = spark.read.parquet(path).select(_locator(), F.struct(*names).alias("row"))
-    return lookup_join(packed, dropped, "locator", "left_anti").select("row.*").toDF(*docs.columns)
+    return anti_join(packed, dropped, "locator").select("row.*").toDF(*docs.columns)
 
 
 def _normal_text() -> Column:

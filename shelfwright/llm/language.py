@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.batches import byte_grams, chunks, map_texts, row_lists, segment_sums, text_bytes
-from shelfwright.llm.rows import lookup_join
+from shelfwright.llm.rows import anti_join, lookup_join
 from shelfwright.llm.text import once
 from shelfwright.llm.web import host_ending
 from shelfwright.storage.scratch import materialize_measured
@@ -138,8 +138,8 @@ def keep_identified(
     host, declared = (F.lit(evidence).cast("string") for evidence in (host, declared))
     identity = F.struct("doc_id", F.xxhash64("text", host.isNull(), host, declared).alias("evidence")).alias("id")
     pages = docs.select(identity, "text", host.alias("host"), declared.alias("declared"))
-    rejected = identify_languages(pages, model, min_confidence).where(~F.col("accepted")).select("id")
-    return lookup_join(docs.select(identity, F.struct("*").alias("row")), rejected, "id", "left_anti").select("row.*")
+    rejected = identify_languages(pages, model, min_confidence).where(~F.col("accepted"))
+    return anti_join(docs.select(identity, F.struct("*").alias("row")), rejected, "id").select("row.*")
 
 
 def _primary_tag(tag: str) -> Column:

@@ -14,6 +14,9 @@ BROADCAST_BYTES = 16 * 2**20
 # A sieve has at most 2 to this power words of 64 bits, however many keys it holds.
 _SIEVE_ADDRESS_BITS = 20
 
+# With this many keys a sieve lets about a sixth of the strangers through; with more it no longer repays a scan.
+SIEVE_KEYS = 16 * 2**_SIEVE_ADDRESS_BITS
+
 
 def row_key() -> Column:
     """A never null join key, equal only for rows that repeat both ``doc_id`` and ``text``."""
@@ -22,16 +25,30 @@ def row_key() -> Column:
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join with a narrow table: by broadcast if it measures small, else by a shuffle that splits hot keys."""
-    width = F.octet_length(F.to_json(F.struct(*table.columns)))
-    stored, measured = materialize_measured(table, size=F.sum(width))
-    small = (measured["size"] or 0) <= BROADCAST_BYTES
-    return skew_join(rows, F.broadcast(stored) if small else stored, key, how)
+    stored, n_bytes, _ = _measured(table)
+    return skew_join(rows, F.broadcast(stored) if n_bytes <= BROADCAST_BYTES else stored, key, how)
+
+
+def anti_join(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The wide rows whose ``key`` is not in ``unwanted``, with as few of them shuffled as the number of keys allows.
+
+    Keys that measure small are broadcast. Up to ``SIEVE_KEYS`` fill a sieve, and only the rows that it suspects are
+    shuffled, at the price of a second scan. Beyond that all rows are. The result is the same in each case.
+    """
+    keys, n_bytes, n_keys = _measured(unwanted.select(key))
+    if n_bytes <= BROADCAST_BYTES:
+        return skew_join(rows, F.broadcast(keys), key, "left_anti")
+    if n_keys > SIEVE_KEYS:
+        return skew_join(rows, keys, key, "left_anti")
+    probes, suspected = _probed(rows, keys, key)
+    suspects, strangers = (probes.where(side).select(*rows.columns) for side in (suspected, ~suspected))
+    return skew_join(suspects, keys, key, "left_anti").unionByName(strangers)
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among ``keys``."""
     packed = docs.select(row_key(), F.struct("*").alias("row"))
-    return lookup_join(packed, keys.select("key"), "key", "left_anti").select("row.*")
+    return anti_join(packed, keys, "key").select("row.*")
 
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -45,10 +62,23 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     This is a Bloom filter of fixed size, held as a table of words. More keys only let more strangers through.
     """
+    probes, suspected = _probed(rows, wanted, key)
+    return probes.where(suspected).select(*rows.columns)
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, int, int]:
+    """The table in scratch files, the bytes of its rows as JSON, and their number."""
+    width = F.octet_length(F.to_json(F.struct(*table.columns)))
+    stored, totals = materialize_measured(table, n_bytes=F.sum(width), n_rows=F.count("*"))
+    return stored, totals["n_bytes"] or 0, totals["n_rows"]
+
+
+def _probed(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The rows beside their word of the sieve, and the never null condition that their key may be in it."""
     code = F.xxhash64(key)
     address = F.shiftrightunsigned(code, 64 - _SIEVE_ADDRESS_BITS).alias("address")
     places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
     words = wanted.groupBy(address).agg(F.bit_or(bits).alias("word"))
-    probes = rows.select("*", address, bits.alias("bits")).join(F.broadcast(words), "address")
-    return probes.where(F.col("word").bitwiseAND(F.col("bits")) == F.col("bits")).select(*rows.columns)
+    probes = rows.select("*", address, bits.alias("bits")).join(F.broadcast(words), "address", "left")
+    return probes, F.col("word").isNotNull() & (F.col("word").bitwiseAND(F.col("bits")) == F.col("bits"))

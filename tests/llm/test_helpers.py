@@ -24,6 +24,25 @@ def test_a_sieve_passes_all_wanted_rows_and_few_others(spark):
     assert len(passed) < 10_100
 
 
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "sieve_keys", "is_split"), [(10**6, 0, False), (0, 10**6, True), (0, 10, False)]
+)
+def test_an_anti_join_keeps_the_same_rows_under_each_plan(
+    spark, many_partitions, monkeypatch, capsys, broadcast_bytes, sieve_keys, is_split
+):
+    monkeypatch.setattr(rows, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(rows, "SIEVE_KEYS", sieve_keys)
+    # So small a sieve suspects many strangers, which the exact join must give back.
+    monkeypatch.setattr(rows, "_SIEVE_ADDRESS_BITS", 2)
+    pages = [(number, f"text {number}") for number in [None, *range(500)]] * 2
+    unwanted = frame(spark, [(number,) for number in [None, 0, *range(0, 600, 5)]], "id long")
+    kept = rows.anti_join(frame(spark, pages, "id long, text string"), unwanted, "id")
+    kept.explain()
+    assert ("Union" in capsys.readouterr().out) == is_split
+    expected = [(number, text) for number, text in pages if number is None or number % 5]
+    assert tuples_of(kept, "id", "text") == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize("width", [1, 3, 7])
 def test_byte_grams_are_the_same_however_a_text_is_cut_into_pieces(monkeypatch, width):
     monkeypatch.setattr(batches, "CHUNK_BYTES", 4)
