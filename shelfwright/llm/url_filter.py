@@ -66,7 +66,8 @@ def mine_rules(
     ``labelled`` has ``url`` and ``verdict``. All rows that say allow or block count, repeated ones too. A rule must
     hold for ``min_support`` of them and for ``min_count``, and beat by ``min_gain`` the confidence of every rule that
     lacks one of its tokens. The combinations of an address double with each frequent token, so one that has more
-    than ``max_tokens`` is fitted on those that say most about the verdict. Matching always uses all tokens.
+    than ``max_tokens`` proposes rules only from those that say most about the verdict. The confidence and support
+    that a rule must reach are still counted on all tokens of all rows, and matching uses all tokens too.
     """
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     examples, totals = materialize_measured(
@@ -83,15 +84,21 @@ def mine_rules(
 
     ranked = F.sort_array(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("signal", "token"))), asc=False)
     baskets = lookup_join(uses, frequent, "token", "left").groupBy("row", "verdict").agg(ranked.alias("ranked"))
-    baskets = baskets.select(F.array_append(F.slice("ranked.token", 1, max_tokens), F.col("verdict")).alias("items"))
+    items = F.array_append(F.slice("ranked.token", 1, max_tokens), F.col("verdict"))
+    baskets, trimmed = materialize_measured(
+        baskets.select(items.alias("items"), (F.size("ranked") > max_tokens).alias("trimmed")), n=F.count_if("trimmed")
+    )
     # Half a row less keeps rounding from raising the count that FP-growth derives from the share.
     miner = FPGrowth(minSupport=(least - 0.5) / n_examples, minConfidence=min_confidence)
-    found = miner.fit(materialize(baskets)).associationRules.select(
+    found = miner.fit(baskets).associationRules.select(
         F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
     )
     rules = _without_redundant(materialize(found.where(F.col("verdict").isin(ALLOW, BLOCK))), min_gain)
     postings = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
-    return postings.groupBy(*rules.columns).agg(F.min_by("token", F.struct("n", "token")).alias("rarest"))
+    index = postings.groupBy(*rules.columns).agg(F.min_by("token", F.struct("n", "token")).alias("rarest"))
+    if not trimmed["n"]:
+        return index
+    return _recounted(index, examples, n_examples).where(F.col("confidence") >= min_confidence)
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -102,10 +109,8 @@ def judge_urls(pages: DataFrame, mined: DataFrame, site_rules: Sequence[SiteRule
     ``mined_verdict`` and ``confidence``. A null address, or one without ``://``, has an empty host and path.
     """
     addresses = pages.select("url").distinct().withColumn("present", url_tokens("url"))
-    candidates = lookup_join(addresses.withColumn("rarest", F.explode("present")), mined, "rarest")
-    matches = candidates.where(F.size(F.array_except("tokens", "present")) == 0)
     merit = F.struct("confidence", "support", "verdict", (-F.size("tokens")).alias("brevity"), "tokens")
-    best = matches.groupBy("url").agg(F.max(merit).alias("best"))
+    best = _matches(addresses, mined).groupBy("url").agg(F.max(merit).alias("best"))
     judged = lookup_join(pages.select("page_id", "url"), best, "url", "left")
     return judged.withColumn("written", site_rule("url", site_rules)).select(
         "page_id",
@@ -119,6 +124,20 @@ def judge_urls(pages: DataFrame, mined: DataFrame, site_rules: Sequence[SiteRule
     )
 
 
+def _matches(addresses: DataFrame, index: DataFrame) -> DataFrame:
+    """Each address with every rule whose tokens are all ``present`` in it, found under the rule's rarest token."""
+    candidates = lookup_join(addresses.withColumn("rarest", F.explode("present")), index, "rarest")
+    return candidates.where(F.size(F.array_except("tokens", "present")) == 0)
+
+
+def _recounted(index: DataFrame, examples: DataFrame, n_examples: int) -> DataFrame:
+    """The rules with their figures over whole addresses. Trimming hides counterexamples as well as examples."""
+    matches = _matches(examples.select(F.col("tokens").alias("present"), F.col("verdict").alias("label")), index)
+    n_right = F.count_if(F.col("label") == F.col("verdict"))
+    figures = (n_right / F.count("*")).alias("confidence"), (n_right / n_examples).alias("support")
+    return matches.groupBy("tokens", "verdict", "rarest").agg(*figures).select(*index.columns)
+
+
 def _without_redundant(rules: DataFrame, min_gain: float) -> DataFrame:
     shortened = rules.withColumn("token", F.explode("tokens"))
     shortened = shortened.withColumn("rest", F.array_remove("tokens", F.col("token")))

@@ -60,6 +60,15 @@ def test_mining_and_matching_agree_with_trying_every_combination(spark, many_par
         assert row["confidence"] == pytest.approx(max(fitting, default=None))
 
 
+def test_tokens_left_out_of_mining_still_count_for_and_against_a_rule(spark):
+    counts = {("shop", "block"): 20, ("shop.safe", "allow"): 20, ("bets", "block"): 18, ("bets.safe", "allow"): 2}
+    counts[("safe", "allow")] = 20
+    labelled = [(f"http://{host}/", verdict) for (host, verdict), n in counts.items() for _ in range(n)]
+    mined = mine_rules(frame(spark, labelled, LABELLED), max_tokens=1)
+    found = {(*row["tokens"], row["verdict"]): (row["confidence"], row["support"]) for row in rows_of(mined)}
+    assert found == {("host:safe", "allow"): (1.0, 42 / 80), ("host:bets", "block"): (18 / 20, 18 / 80)}
+
+
 def test_odd_addresses(spark):
     long_path = "/" + "/".join(words(3000, 0))
     labelled = [(f"http://spam.test{long_path}", "block")] * 10 + [(None, "block"), ("http://a.test/", None)]
