@@ -3,18 +3,24 @@
 FP-growth finds the combinations of URL tokens that often come with a verdict. Rules are pruned by support, by
 confidence, and where a shorter rule does as well. An inverted index files each rule under its rarest token, so an
 address is tested only against the few rules that it may satisfy. Hand-written rules overrule the mined ones.
+
+Every frequent token of every address takes part. Combinations double with each token, so two steps save work, and
+neither loses a rule: tokens that occur in exactly the same rows are mined as one, and where addresses are long even
+then, rules are grown token by token for as long as they can still gain.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm.rows import lookup_join
 from shelfwright.llm.web import url_host, url_path, url_query
+from shelfwright.operators.joins import flag_matches
 from shelfwright.storage.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -65,9 +71,8 @@ def mine_rules(
 
     ``labelled`` has ``url`` and ``verdict``. All rows that say allow or block count, repeated ones too. A rule must
     hold for ``min_support`` of them and for ``min_count``, and beat by ``min_gain`` the confidence of every rule that
-    lacks one of its tokens. The combinations of an address double with each frequent token, so one that has more
-    than ``max_tokens`` proposes rules only from those that say most about the verdict. The confidence and support
-    that a rule must reach are still counted on all tokens of all rows, and matching uses all tokens too.
+    lacks one of its tokens. ``max_tokens`` chooses the method and never the result: FP-growth lists all frequent
+    combinations, so it is used only while no address has more tokens than that to combine.
     """
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     examples, totals = materialize_measured(
@@ -78,27 +83,19 @@ def mine_rules(
     least = max(min_count, math.ceil(min_support * totals["n"]), 1)
     n_examples = max(totals["n"], least)
     uses = examples.select("row", "verdict", F.explode_outer("tokens").alias("token"))
-    surplus = F.count_if(F.col("verdict") == BLOCK) - F.count("*") * (totals["blocked"] / n_examples)
-    tokens = uses.groupBy("token").agg(F.count("*").alias("n"), (surplus * surplus / F.count("*")).alias("signal"))
-    frequent = materialize(tokens.where(F.col("n") >= least))
-
-    ranked = F.sort_array(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("signal", "token"))), asc=False)
-    baskets = lookup_join(uses, frequent, "token", "left").groupBy("row", "verdict").agg(ranked.alias("ranked"))
-    items = F.array_append(F.slice("ranked.token", 1, max_tokens), F.col("verdict"))
-    baskets, trimmed = materialize_measured(
-        baskets.select(items.alias("items"), (F.size("ranked") > max_tokens).alias("trimmed")), n=F.count_if("trimmed")
-    )
-    # Half a row less keeps rounding from raising the count that FP-growth derives from the share.
-    miner = FPGrowth(minSupport=(least - 0.5) / n_examples, minConfidence=min_confidence)
-    found = miner.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-    )
-    rules = _without_redundant(materialize(found.where(F.col("verdict").isin(ALLOW, BLOCK))), min_gain)
-    postings = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
-    index = postings.groupBy(*rules.columns).agg(F.min_by("token", F.struct("n", "token")).alias("rarest"))
-    if not trimmed["n"]:
-        return index
-    return _recounted(index, examples, n_examples).where(F.col("confidence") >= min_confidence)
+    # Tokens of the same rows add nothing to each other, which keeps them out of one rule only if a gain is demanded.
+    fingerprint = F.bit_xor(F.xxhash64("row")) if min_gain > 0 else F.first("token")
+    tokens = uses.dropna(subset="token").groupBy("token").agg(F.count("*").alias("n"), fingerprint.alias("fingerprint"))
+    frequent = materialize(_with_leaders(tokens.where(F.col("n") >= least), uses))
+
+    items = F.sort_array(F.collect_set("leader")).alias("items")
+    baskets = lookup_join(uses, frequent, "token", "left").groupBy("row", "verdict").agg(items).drop("row")
+    baskets, sizes = materialize_measured(baskets, n_long=F.count_if(F.size("items") > max_tokens))
+    if sizes["n_long"] and min_gain > 0:
+        found = _mined_by_levels(baskets, least, n_examples, min_confidence, min_gain)
+    else:
+        found = _mined_by_fp_growth(baskets, least, n_examples, min_confidence)
+    return _spelled_out(_without_redundant(materialize(found), min_gain), frequent)
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -130,17 +127,101 @@ def _matches(addresses: DataFrame, index: DataFrame) -> DataFrame:
     return candidates.where(F.size(F.array_except("tokens", "present")) == 0)
 
 
-def _recounted(index: DataFrame, examples: DataFrame, n_examples: int) -> DataFrame:
-    """The rules with their figures over whole addresses. Trimming hides counterexamples as well as examples."""
-    matches = _matches(examples.select(F.col("tokens").alias("present"), F.col("verdict").alias("label")), index)
-    n_right = F.count_if(F.col("label") == F.col("verdict"))
-    figures = (n_right / F.count("*")).alias("confidence"), (n_right / n_examples).alias("support")
-    return matches.groupBy("tokens", "verdict", "rarest").agg(*figures).select(*index.columns)
+def _with_leaders(tokens: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each ``token`` with its count ``n`` and a ``leader`` that occurs in exactly the same rows, if only itself.
+
+    Equal fingerprints propose the leader and the rows confirm it, so a collision joins nothing.
+    """
+    proposed = materialize(tokens.withColumn("leader", F.min("token").over(Window.partitionBy("n", "fingerprint"))))
+    followers = lookup_join(uses, proposed.where(F.col("token") != F.col("leader")), "token")
+    strays = followers.join(uses.select("row", F.col("token").alias("leader")), ["row", "leader"], "left_anti")
+    leader = F.when(F.col("strays"), F.col("token")).otherwise(F.col("leader")).alias("leader")
+    return flag_matches(proposed, strays.select("token").distinct(), "token", "strays").select("token", "n", leader)
+
+
+def _mined_by_fp_growth(baskets: DataFrame, least: int, n_examples: int, min_confidence: float) -> DataFrame:
+    """All rules that are frequent and confident enough."""
+    # Half a row less keeps rounding from raising the count that FP-growth derives from the share.
+    miner = FPGrowth(minSupport=(least - 0.5) / n_examples, minConfidence=min_confidence)
+    model = miner.fit(baskets.select(F.array_append("items", F.col("verdict")).alias("items")))
+    found = model.associationRules.select(
+        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
+    )
+    return found.where(F.col("verdict").isin(ALLOW, BLOCK))
+
+
+def _mined_by_levels(
+    baskets: DataFrame, least: int, n_examples: int, min_confidence: float, min_gain: float
+) -> DataFrame:
+    """The same rules but for some redundant ones. With each rule come all shorter ones within it, as its rivals.
+
+    A token that removes no counterexample from a combination removes none from a longer one, so all of these are
+    redundant. So is whatever extends a combination with too few counterexamples left to make up ``min_gain``.
+    """
+    lowest_rival = least / (least + F.col("n_wrong"))
+    can_gain = (lowest_rival < min_confidence) | (lowest_rival + min_gain <= 1)
+    rule = F.struct("tokens", "verdict").alias("rule")
+    counts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK))
+    sides = F.stack(F.lit(2), F.lit(ALLOW), ALLOW, BLOCK, F.lit(BLOCK), BLOCK, ALLOW)
+    reached = materialize(baskets.groupBy("items").agg(*counts)).select(
+        "items", F.array().cast("array<string>").alias("tokens"), sides.alias("verdict", "n_right", "n_wrong")
+    )
+    levels = []
+    while True:
+        extended = _extended(reached)
+        sums = (F.sum(name).alias(name) for name in ("n_right", "n_wrong"))
+        level = extended.groupBy("tokens", "verdict").agg(*sums).where(F.col("n_right") >= least)
+        if levels:
+            level = _with_fewer_counterexamples(level, levels[-1].where(can_gain))
+        level, totals = materialize_measured(level, n_growing=F.count_if(can_gain))
+        levels.append(level)
+        if not totals["n_growing"]:
+            break
+        reached = lookup_join(extended.select("*", rule), level.where(can_gain).select(rule), "rule", "left_semi")
+    confidence = (F.col("n_right") / (F.col("n_right") + F.col("n_wrong"))).alias("confidence")
+    support = (F.col("n_right") / n_examples).alias("support")
+    found = reduce(DataFrame.unionByName, levels).select("tokens", "verdict", confidence, support)
+    return found.where(F.col("confidence") >= min_confidence)
+
+
+def _extended(reached: DataFrame) -> DataFrame:
+    """Each row once for each of its ``items``, which joins the ``tokens``. Only the later items remain."""
+    return reached.select("*", F.posexplode("items").alias("place", "item")).select(
+        F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+        F.array_append("tokens", F.col("item")).alias("tokens"),
+        "verdict",
+        "n_right",
+        "n_wrong",
+    )
+
+
+def _with_fewer_counterexamples(level: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations that, whichever token is left out, are among ``shorter`` and have more counterexamples there."""
+    rivals = shorter.select(F.col("tokens").alias("rest"), "verdict", F.col("n_wrong").alias("rival"))
+    wins = _shortened(level).join(rivals, ["rest", "verdict"]).where(F.col("n_wrong") < F.col("rival"))
+    return wins.groupBy(*level.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
 
 
 def _without_redundant(rules: DataFrame, min_gain: float) -> DataFrame:
-    shortened = rules.withColumn("token", F.explode("tokens"))
-    shortened = shortened.withColumn("rest", F.array_remove("tokens", F.col("token")))
     rivals = rules.select(F.col("tokens").alias("rest"), "verdict", F.col("confidence").alias("rival"))
-    beaten = shortened.join(rivals, ["rest", "verdict"]).where(F.col("confidence") < F.col("rival") + min_gain)
+    beaten = _shortened(rules).join(rivals, ["rest", "verdict"]).where(F.col("confidence") < F.col("rival") + min_gain)
     return rules.join(beaten.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
+
+
+def _shortened(rules: DataFrame) -> DataFrame:
+    """Each rule once for each of its tokens, with the ``rest`` of them."""
+    return rules.withColumn("token", F.explode("tokens")).withColumn("rest", F.array_remove("tokens", F.col("token")))
+
+
+def _spelled_out(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Rules over leaders as one rule for each choice among the tokens that they lead, with its ``rarest``."""
+    rules, sizes = materialize_measured(rules, longest=F.max(F.size("tokens")))
+    groups = frequent.groupBy("leader").agg(F.collect_list(F.struct("n", "token")).alias("group"))
+    postings = rules.withColumn("leader", F.explode("tokens")).join(groups, "leader")
+    spelled = postings.groupBy(*rules.columns).agg(F.collect_list("group").alias("groups"))
+    choices = [f"choice_{place}" for place in range(sizes["longest"] or 1)]
+    for place, name in enumerate(choices):
+        spelled = spelled.withColumn(name, F.explode_outer(F.get("groups", place)))
+    chosen = F.array_compact(F.array(*choices))
+    tokens, rarest = F.sort_array(chosen["token"]).alias("tokens"), F.array_min(chosen)["token"].alias("rarest")
+    return spelled.select(tokens, "verdict", "confidence", "support", rarest)

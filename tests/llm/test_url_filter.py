@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwright.llm import queries, queries_sql
 from shelfwright.llm.url_filter import judge_urls, mine_rules
@@ -15,22 +16,35 @@ LABELLED = "url string, verdict string"
 PAGE = "page_id long, url string, verdict string, tokens string"
 
 
-def plain_rules(examples, least):
-    subsets = [(part, verdict) for tokens, verdict in examples for n in range(1, 5) for part in combinations(tokens, n)]
-    totals = Counter(part for part, _ in subsets)
+def plain_rules(examples, least, min_gain=0.02):
+    subsets, totals = Counter(), Counter()
+    for (tokens, verdict), count in Counter((tuple(tokens), verdict) for tokens, verdict in examples).items():
+        for part in (part for n in range(len(tokens)) for part in combinations(tokens, n + 1)):
+            subsets[part, verdict] += count
+            totals[part] += count
     rules = {
         (part, verdict): (count / totals[part], count / len(examples))
-        for (part, verdict), count in Counter(subsets).items()
+        for (part, verdict), count in subsets.items()
         if count >= least and count / totals[part] >= 0.8
     }
 
     def is_redundant(part, verdict):
         rivals = [rules[rest, verdict][0] for rest in combinations(part, len(part) - 1) if (rest, verdict) in rules]
-        return any(rules[part, verdict][0] < rival + 0.02 for rival in rivals)
+        return any(rules[part, verdict][0] < rival + min_gain for rival in rivals)
 
     return {rule: figures for rule, figures in rules.items() if not is_redundant(*rule)}
 
 
+def labelled_paths(spark, paths):
+    return frame(spark, [("http:///" + "/".join(folders), verdict) for folders, verdict in paths], LABELLED)
+
+
+def assert_all_rules(mined, paths, **thresholds):
+    examples = [(sorted(f"path:{folder}" for folder in folders), verdict) for folders, verdict in paths]
+    found = [((tuple(row["tokens"]), row["verdict"]), (row["confidence"], row["support"])) for row in rows_of(mined)]
+    assert sorted(found) == sorted(plain_rules(examples, **thresholds).items())
+
+
 def test_the_job_applies_the_hand_written_rules_first(spark, corpus_dir):
     result = queries.url_filter(spark, corpus_dir)
     expected = corpus_sql(corpus_dir, queries_sql.HAND_WRITTEN_URL_RULES)
@@ -69,6 +83,37 @@ def test_tokens_left_out_of_mining_still_count_for_and_against_a_rule(spark):
     assert found == {("host:safe", "allow"): (1.0, 42 / 80), ("host:bets", "block"): (18 / 20, 18 / 80)}
 
 
+@pytest.mark.parametrize("also_elsewhere", [False, True], ids=["own template", "shared template"])
+def test_a_long_template_does_not_crowd_out_the_token_that_decides(spark, also_elsewhere):
+    template = words(14, "template")
+    paths = [([*template, "casino"], "block")] * 30 + [(template, "allow")] * 970
+    paths += [(["spam"], "block")] * 870 + [(["news"], "allow")] * 1116
+    paths += [([word if also_elsewhere else "news"], "allow") for word in template]
+    mined = mine_rules(labelled_paths(spark, paths))
+    assert_all_rules(mined, paths, least=15)
+    pages = labelled_paths(spark, paths[29:31]).withColumnRenamed("verdict", "page_id")
+    assert tuples_of(judge_urls(pages, mined), "page_id", "verdict") == [("allow", "allow"), ("block", "block")]
+
+
+@pytest.mark.parametrize(("max_tokens", "min_gain"), [(12, 0.02), (1, 0.02), (1, 0.15), (1, 0)])
+def test_both_methods_find_the_same_rules(spark, many_partitions, max_tokens, min_gain):
+    chance = random.Random(2)
+    groups = ["ab", "cd", "e", "f", "g"]
+    drawn = ["".join(group for group in groups if chance.random() < 0.6) for _ in range(500)]
+    paths = [(each, "block" if (set("acef") <= set(each)) != (chance.random() < 0.1) else "allow") for each in drawn]
+    mined = mine_rules(labelled_paths(spark, paths), min_gain=min_gain, max_tokens=max_tokens)
+    assert_all_rules(mined, paths, least=10, min_gain=min_gain)
+
+
+def test_sixty_frequent_tokens_of_different_rows_are_mined_even_if_all_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda row: F.lit(0))
+    template = sorted(set(words(60, "template")))
+    paths = [([*template, "casino"], "block")] * 30 + [(template, "allow"), (["casino"], "allow")] * 30
+    mined = mine_rules(labelled_paths(spark, paths + [([word], "allow") for word in template]))
+    found = {(frozenset(row["tokens"]), row["verdict"], row["confidence"]) for row in rows_of(mined)}
+    assert found == {(frozenset({"path:casino", f"path:{word}"}), "block", 1.0) for word in template}
+
+
 def test_odd_addresses(spark):
     long_path = "/" + "/".join(words(3000, 0))
     labelled = [(f"http://spam.test{long_path}", "block")] * 10 + [(None, "block"), ("http://a.test/", None)]
