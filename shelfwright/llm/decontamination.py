@@ -12,8 +12,9 @@ signatures here are asymmetric, and tuned for each partition of the items by siz
 Pairs whose signatures share enough values are verified on the shingles themselves. No pair is missed, and
 everything runs in Spark's own functions.
 
-Words are runs of letters and digits in lower case, so case, punctuation and spacing hide nothing. A text with fewer
-words than a shingle has them all as its only shingle; one without words, or a null one, matches nothing.
+Words are runs of letters and digits in lower case, so case, punctuation and spacing hide nothing. An item with fewer
+words than a shingle has them all as its only shingle, and documents are also cut into windows of its width, so it is
+found wherever its words stand in a row. A text without words, or a null one, matches nothing.
 """
 
 from decimal import Decimal
@@ -72,18 +73,21 @@ def contained_items(
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     share = F.lit(Decimal(str(threshold)))
     signed = materialize(_sign_items(items, share, shingle_words))
+    widths = _item_widths(signed) or [shingle_words]
     texts = docs.select(row_key(), "text")
-    candidates = materialize(_candidates(texts, signed, shingle_words))
-    return _verify(texts, signed, candidates, shingle_words)
+    candidates = materialize(_candidates(texts, signed, widths))
+    return _verify(texts, signed, candidates, widths)
 
 
-def _shingles(width: int) -> Column:
-    """The shingles of ``text``, repeats included; null if it has no word."""
+def _shingles(*widths: int) -> Column:
+    """The shingles of ``text`` in each width, repeats included; null if it has no word."""
 
-    def of_words(words: Column) -> Column:
+    def of_width(words: Column, width: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        shingles = F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
-        return F.when(F.size(words) > 0, shingles)
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+
+    def of_words(words: Column) -> Column:
+        return F.when(F.size(words) > 0, F.concat(*(of_width(words, width) for width in widths)))
 
     return once(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), of_words)
 
@@ -106,6 +110,12 @@ def _sign_items(items: DataFrame, share: Column, width: int) -> DataFrame:
     )
 
 
+def _item_widths(signed: DataFrame) -> list[int]:
+    """The numbers of words that the items' shingles have. One row is collected for each."""
+    widths = signed.where(F.col("size") > 0).select(F.size(F.split(F.get("shingles", 0), " ")))
+    return sorted(width for (width,) in widths.distinct().collect())
+
+
 def _signature_ceiling(signed: DataFrame, n_shingles: Column) -> Column:
     """The highest hash in a document's signature; null if it is too short for any item.
 
@@ -117,11 +127,11 @@ def _signature_ceiling(signed: DataFrame, n_shingles: Column) -> Column:
     return F.coalesce(*ceilings, F.lit(None).cast("long"))
 
 
-def _candidates(texts: DataFrame, signed: DataFrame, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, signed: DataFrame, widths: list[int]) -> DataFrame:
     """The pairs of ``key`` and ``item`` whose signatures share as much as containment demands."""
     # A word and the gap after it take two bytes at least, which bounds a document's size before it is cut up.
     bounded = texts.withColumn("ceiling", _signature_ceiling(signed, (F.octet_length("text") + 1) / 2))
-    hashes = bounded.select("key", "ceiling", F.explode(_shingles(width))).withColumn("hash", F.xxhash64("col"))
+    hashes = bounded.select("key", "ceiling", F.explode(_shingles(*widths))).withColumn("hash", F.xxhash64("col"))
     signatures = hashes.where(F.col("hash") <= F.col("ceiling")).select("key", "hash")
 
     least_shared = F.size("signature") - (F.col("size") - F.col("needed"))
@@ -131,10 +141,10 @@ def _candidates(texts: DataFrame, signed: DataFrame, width: int) -> DataFrame:
     return counted.where(F.col("count") >= F.col("least_shared")).select("key", "item")
 
 
-def _verify(texts: DataFrame, signed: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+def _verify(texts: DataFrame, signed: DataFrame, candidates: DataFrame, widths: list[int]) -> DataFrame:
     """Count shared shingles as text. A document is cut up once, however many items it is suspected of."""
     item_shingles = signed.select("item", "size", "needed", F.explode("shingles").alias("shingle"))
-    suspects = sieve(texts, candidates, "key").select("key", F.explode(_shingles(width)).alias("shingle"))
+    suspects = sieve(texts, candidates, "key").select("key", F.explode(_shingles(*widths)).alias("shingle"))
     present = sieve(suspects, item_shingles, "shingle")
     sought = skew_join(candidates, item_shingles, "item")
     shared = sought.join(present, ["key", "shingle"], "left_semi").groupBy("key", "item", "size", "needed").count()

@@ -7,11 +7,13 @@ def _ascii_lower(text: str) -> str:
     return f"translate(coalesce({text}, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
-def _shingles(table: str, key: str) -> str:
+def _shingles(table: str, key: str, narrowest: int = 5) -> str:
     return rf"""
         SELECT DISTINCT {key},
-               unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
-        FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS w FROM {table}) WHERE len(w) > 0"""
+               unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, greatest(len(w) - n + 2, 2))]) AS shingle
+        FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS w FROM {table}),
+             range({narrowest}, 6) AS widths(n)
+        WHERE len(w) > 0"""
 
 
 _WORDS = rf"regexp_extract_all({_ascii_lower('text')}, '[^\x20\x09-\x0D]+')"
@@ -21,7 +23,7 @@ CONTAMINATED_DOCUMENTS = f"""
         SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM ({_shingles("benchmark", "item_id")})
     ), contained AS (
         SELECT doc_id, item_id, count(*) / size AS share
-        FROM items JOIN ({_shingles("documents", "doc_id")}) USING (shingle)
+        FROM items JOIN ({_shingles("documents", "doc_id", narrowest=1)}) USING (shingle)
         GROUP BY doc_id, item_id, size HAVING 5 * count(*) >= 4 * size
     )
     SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items, coalesce(max(share), 0) AS containment,

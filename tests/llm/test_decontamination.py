@@ -5,7 +5,7 @@ import random
 from shelfwright.llm import queries, queries_sql
 from shelfwright.llm.decontamination import contained_items, contamination_report, drop_contaminated
 from shelfwright.llm.tables import SCHEMAS
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus_sql, documents, frame, words
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus_sql, documents, frame, words, write_corpus
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 
 ODD_ITEMS = [
@@ -52,6 +52,28 @@ def test_items_of_every_size_are_found_down_to_the_threshold_and_no_further(spar
     assert 0.8 in found.values()
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, tmp_path, many_partitions):
+    items = {size: [f"item{size}word{place}" for place in range(size)] for size in range(1, 7)}
+    before, after = words(20, "before"), words(20, "after")
+    texts = [sum(items.values(), [])]
+    for item in items.values():
+        texts += [item, [*item, "more"], item + after, before + item, before + item + after + item]
+        texts += [item[:-1], before + item[::-1], before + item[:-1] + after + item[-1:]]
+    data_dir = write_corpus(
+        tmp_path,
+        documents=[(doc_id, " ".join(text).upper()) for doc_id, text in enumerate(texts)],
+        benchmark=[(item_id, ", ".join(item)) for item_id, item in items.items()],
+    )
+    inside = [
+        [size for size, item in items.items() if any(text[start : start + size] == item for start in range(len(text)))]
+        for text in texts
+    ]
+    report = queries.benchmark_decontamination(spark, data_dir)
+    found = {row["doc_id"]: (row["n_items"], row["item_id"], row["containment"]) for row in rows_of(report)}
+    assert found == {doc_id: (len(ids), ids[0], 1.0) if ids else (0, None, 0.0) for doc_id, ids in enumerate(inside)}
+    assert_same_rows(report, corpus_sql(data_dir, queries_sql.CONTAMINATED_DOCUMENTS))
+
+
 def test_odd_rows_on_both_sides(spark, odd_docs):
     items = frame(spark, ODD_ITEMS, SCHEMAS["benchmark"])
     report = rows_of(contamination_report(odd_docs, items))
