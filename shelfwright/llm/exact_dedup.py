@@ -8,10 +8,13 @@ expires. For each digest it retains a count and the id and *locator* (file and r
 to arrive and the one that stays. It holds no text. When a digest is hit again, both texts are fetched by their
 locators and compared in full, so even a digest collision cannot merge different texts. Tasks combine their copies
 before the shuffle, so a huge group is one row of state. Everything runs in Spark's own functions.
+
+The decisions are kept as plain Parquet, partitioned by batch id.
 """
 
 import re
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +23,13 @@ from pyspark.sql.types import StructType
 from shelfwright.llm.rows import anti_join, lookup_join, sieve
 from shelfwright.llm.text import ascii_lower, or_empty
 from shelfwright.operators.joins import skew_join
+from shelfwright.operators.merging import empty_frame
 from shelfwright.session import session_with
 from shelfwright.sources.tables import stream_files
+from shelfwright.storage.files import SharedPath
 from shelfwright.storage.scratch import materialize, scratch_folder
 from shelfwright.storage.workspace import Workspace
-from shelfwright.streaming.batches import CATCH_UP, append_once, run_stream
+from shelfwright.streaming.batches import CATCH_UP, run_stream
 
 # State lies on disk, and all partitions of an executor share one small cache.
 _STATE_SETTINGS = {
@@ -65,15 +70,17 @@ def deduplicate_files(
     session = session_with(spark, _STATE_SETTINGS)
     state = Workspace(session, state_dir)
     schema = session.read.parquet(path).select("doc_id", "text").schema
-    decisions = state.table("decisions").create(StructType.fromDDL(_DECISIONS))
+    decisions = SharedPath(spark, f"{state.path}/decisions")
+    if (decisions / "versions").exists():
+        raise ValueError(f"{decisions} is not partitioned by batch id; start again with a new state folder")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         corpus = batch.sparkSession.read.schema(schema).parquet(path)
-        append_once(decisions, _verified(materialize(batch), corpus), batch_id)
+        _write_once(_verified(materialize(batch), corpus), decisions / f"batch_id={batch_id}")
 
     ledger = _digest_new_files(stream_files(session, path, schema, files_per_batch), state, digest, files_per_batch)
     run_stream(ledger.unionByName(_keyed_state(ledger), allowMissingColumns=True), decide, state, CATCH_UP, "update")
-    return _report(Workspace(spark, state_dir).table("decisions").read(), spark.read.schema(schema).parquet(path))
+    return _report(_read_decisions(spark, decisions), spark.read.schema(schema).parquet(path))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -142,6 +149,27 @@ def _fetch(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialize(texts)
 
 
+def _write_once(rows: DataFrame, partition: SharedPath) -> None:
+    """Write a batch unless that is done. Each attempt has its own folder, so nothing is overwritten or removed."""
+    if not _finished_attempts(partition):
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{partition}/attempt={uuid4()}")
+
+
+def _finished_attempts(partition: SharedPath) -> list[str]:
+    return [str(partition / name) for name in partition.names() if (partition / name / "_SUCCESS").exists()]
+
+
+def _read_decisions(spark: SparkSession, decisions: SharedPath) -> DataFrame:
+    """The rows of one finished attempt for each batch."""
+    schema, folders = StructType.fromDDL(_DECISIONS), []
+    for name in decisions.names("batch_id=*"):
+        if not (finished := _finished_attempts(decisions / name)):
+            raise FileNotFoundError(f"no finished write in {decisions / name}")
+        folders.append(finished[0])
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_frame(spark, schema)
+
+
 def _report(decisions: DataFrame, corpus: DataFrame) -> DataFrame:
     """Give every row the latest state of its digest. Where texts collided, group them by their bytes instead."""
     latest = F.max(F.struct("group_size", "keeper")).alias("group")

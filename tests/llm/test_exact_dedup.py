@@ -1,18 +1,19 @@
 """Exact copies, in one run and across runs."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shelfwright.llm import queries, queries_sql
+from shelfwright.llm import exact_dedup, queries, queries_sql
 from shelfwright.llm.exact_dedup import deduplicate_files, drop_exact_copies
 from shelfwright.llm.tables import SCHEMAS
 from tests.llm.corpora import CLASHING_NAMES, arrow_table, corpus_sql, write_corpus
 from tests.support.results import assert_same_rows, rows_of, tuples_of
-from tests.support.stops import stopping_at
+from tests.support.stops import Stopped
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -22,11 +23,32 @@ def test_the_job_matches_grouping_by_text(spark, corpus_dir):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
-def test_state_outlives_runs_and_a_stop(spark, tmp_path, work_dir):
+def test_decisions_are_plain_parquet_partitioned_by_batch(spark, tmp_path, work_dir):
+    for rows in ([(1, "red")], [(2, "RED")]):
+        queries.exact_dedup(spark, write_corpus(tmp_path / "data", documents=rows), work_dir)
+    assert tuples_of(spark.read.parquet(f"{work_dir}/exact_dedup/decisions"), "batch_id", "doc_id") == [(0, 1), (1, 2)]
+
+
+def test_decisions_in_a_stored_table_are_refused_rather_than_overlooked(spark, tmp_path, work_dir):
+    Path(work_dir, "exact_dedup/decisions/versions").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new state folder"):
+        queries.exact_dedup(spark, write_corpus(tmp_path / "data"), work_dir)
+
+
+@pytest.mark.parametrize("finished", [False, True], ids=["during the write", "after the write"])
+def test_state_outlives_runs_and_a_stop(spark, tmp_path, work_dir, finished):
+    write_once = exact_dedup._write_once
+
+    def write_and_stop(rows, partition):
+        write_once(rows, partition)
+        if not finished:
+            next(Path(str(partition)).glob("*/_SUCCESS")).unlink()
+        raise Stopped("stopped on purpose")
+
     data_dir = write_corpus(tmp_path / "with space", documents=[(5, "Red"), (2, "red"), (9, "blue"), (4, "grey")])
     queries.exact_dedup(spark, data_dir, work_dir)
     write_corpus(data_dir, documents=[(7, "RED"), (1, "Blue"), (3, "green")])
-    with stopping_at("decisions"):
+    with patch.object(exact_dedup, "_write_once", write_and_stop), pytest.raises(Exception, match="on purpose"):
         queries.exact_dedup(spark, data_dir, work_dir)
     assert tuples_of(queries.exact_dedup(spark, data_dir, work_dir), *DECISION) == [
         (1, 9, 2, False),
