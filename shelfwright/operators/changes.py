@@ -14,6 +14,7 @@ from shelfwright.operators.flat import file_facts
 from shelfwright.operators.joins import skew_join
 from shelfwright.operators.releases import newest_release
 from shelfwright.operators.scoping import Scope
+from shelfwright.operators.screening import screen
 from shelfwright.session import run_together
 from shelfwright.sources.staging import Staging
 from shelfwright.storage.scratch import materialize
@@ -29,16 +30,19 @@ class ChangeSet:
     updates: DataFrame
     deletes: DataFrame
 
-    def surviving_updates(self) -> DataFrame:
-        """The updates that no delete undoes."""
-        return self.updates.join(self.deletes.distinct(), "doc_id", "left_anti")
+    def surviving_updates(self, stored: bool = False) -> DataFrame:
+        """The updates that no delete undoes. If they are ``stored``, they are read twice rather than shuffled."""
+        if not stored:
+            return self.updates.join(self.deletes.distinct(), "doc_id", "left_anti")
+        clear, suspects = screen(self.updates, self.deletes, ["doc_id"])
+        return clear.unionByName(ChangeSet(suspects, self.deletes).surviving_updates())
 
 
 def change_set(
-    staging: Staging, scope: Scope, sunset: Decimal | None, dropped: DroppedRows | None = None
+    staging: Staging, scope: Scope, sunset: Decimal | None, dropped: DroppedRows | None = None, mark_sole: bool = False
 ) -> ChangeSet:
     """The documents in scope, and the deletes for one sunset. Files sunset earlier are not looked at again."""
-    return _changes(staging, scope, lambda: sunset, dropped)
+    return _changes(staging, scope, lambda: sunset, dropped, mark_sole)
 
 
 def run_changes(staging: Staging, scope: Scope, dropped: DroppedRows | None = None) -> ChangeSet:
@@ -54,14 +58,18 @@ def due_sunset(staging: Staging, scope: Scope) -> Decimal | None:
     return None if version is None else sunset_deleted_by(version)
 
 
-def sole_files(staging: Staging) -> DataFrame:
+def sole_files(staging: Staging, needed: DataFrame | None = None) -> DataFrame:
     """The files that have their public id to themselves, which are the only ones that a run deletes.
 
-    Under a shared id, another version may have taken the place of the one that was sunset.
+    Under a shared id, another version may have taken the place of the one that was sunset. Files
+    whose ``file_id`` is not among the ``needed`` may be left out, which spares shuffling their ids.
     """
+    files = staging.data_file.where(F.col("dl_file_id").isNotNull())
+    if needed is not None:
+        _, named = screen(files, needed, ["file_id"])
+        _, files = screen(files, named, ["dl_file_id"])
     return (
-        staging.data_file.where(F.col("dl_file_id").isNotNull())
-        .groupBy("dl_file_id")
+        files.groupBy("dl_file_id")
         .agg(F.count("*").alias("n_files"), F.min("file_id").alias("file_id"))
         .where(F.col("n_files") == 1)
         .drop("n_files")
@@ -84,20 +92,30 @@ def deletes_by_release(staging: Staging, versions: list[Decimal]) -> DataFrame:
 
 
 def _changes(
-    staging: Staging, scope: Scope, find_sunset: Callable[[], Decimal | None], dropped: DroppedRows | None
+    staging: Staging,
+    scope: Scope,
+    find_sunset: Callable[[], Decimal | None],
+    dropped: DroppedRows | None,
+    mark_sole: bool = False,
 ) -> ChangeSet:
     in_scope = scope.narrow(staging)
 
     def deletes() -> DataFrame:
         """They are few and used twice, so they are stored."""
         candidates = staging if scope.public_ids is None else in_scope
-        ended = skew_join(candidates.ar_file_info.where(~is_live()), sole_files(candidates), "file_id")
-        ids = ended.select(F.col("dl_file_id").alias("doc_id"), "release_sunset_version")
+        ended = candidates.ar_file_info.where(~is_live())
+
+        def ids_of(rows: DataFrame) -> DataFrame:
+            files = sole_files(candidates, needed=rows if scope.public_ids is None else None)
+            return skew_join(rows, files, "file_id").select(F.col("dl_file_id").alias("doc_id"))
+
         # Finding the newest release takes a scan of all release rows, which named files seldom call for.
-        sunset = None if scope.public_ids is not None and ended.isEmpty() else find_sunset()
+        sunset = None if scope.public_ids is not None and ids_of(ended).isEmpty() else find_sunset()
         if sunset is None:
-            return ids.select("doc_id").limit(0)
-        return materialize(ids.where(version_equals("release_sunset_version", sunset)).select("doc_id"))
+            return ids_of(ended).limit(0)
+        return materialize(ids_of(ended.where(version_equals("release_sunset_version", sunset))))
+
+    def updates() -> DataFrame:
+        return search_documents(file_facts(in_scope, mark_sole=mark_sole), dropped)
 
-    spark = staging.data_file.sparkSession
-    return ChangeSet(*run_together(spark, lambda: search_documents(file_facts(in_scope), dropped), deletes))
+    return ChangeSet(*run_together(staging.data_file.sparkSession, updates, deletes))

@@ -70,12 +70,24 @@ class DroppedRows:
 
 
 def fold_facts(facts: DataFrame, dropped: DroppedRows | None = None, **aggregates: Column) -> DataFrame:
-    """One row per document, with its ``first`` flat row, its number of flat rows and further aggregates."""
-    groups = facts.groupBy("dl_file_id", *_release_key(facts)).agg(
-        F.min("release").alias("first"),
-        F.sum(F.when(F.col("is_release"), F.col("n_rows"))).alias("n_rows"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
+    """One row per document, with its ``first`` flat row, its number of flat rows and further aggregates.
+
+    The facts come partitioned by file, and those marked ``is_sole`` are folded where they are. That saves
+    a shuffle of most documents, unless the next step needs them partitioned by public id anyway.
+    """
+
+    def fold(rows: DataFrame, *finer: str) -> DataFrame:
+        groups = rows.groupBy(*finer, "dl_file_id", *_release_key(facts)).agg(
+            F.min("release").alias("first"),
+            F.sum(F.when(F.col("is_release"), F.col("n_rows"))).alias("n_rows"),
+            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        )
+        return groups.drop(*finer)
+
+    if "is_sole" in facts.columns:
+        groups = fold(facts.where("is_sole"), "file_id").union(fold(facts.where("NOT is_sole")))
+    else:
+        groups = fold(facts)
     return (dropped.watch(groups) if dropped else groups).where(F.col("dl_file_id").isNotNull())
 
 

@@ -64,7 +64,10 @@ def flat_join(staging: Staging) -> DataFrame:
 
 
 def file_facts(
-    staging: Staging, per_release: bool = False, participant_fields: Sequence[str] = PARTICIPANT_FIELDS
+    staging: Staging,
+    per_release: bool = False,
+    participant_fields: Sequence[str] = PARTICIPANT_FIELDS,
+    mark_sole: bool = False,
 ) -> DataFrame:
     """What the flat rows say, without multiplying them out.
 
@@ -79,12 +82,15 @@ def file_facts(
 
     Files without flat rows have no facts. Files without a public id keep only their release facts, which
     is enough to count their rows. With ``per_release`` the facts are given once for each release of the
-    file, named in ``source_release``, as if that release were the only one.
+    file, named in ``source_release``, as if that release were the only one. ``mark_sole`` adds ``is_sole``,
+    which holds only if no other file has the same public id; see ``fold_facts``.
 
     The participant links, the largest table, are joined once and stored, with just the ``participant_fields``.
     """
     links = materialize(participant_links(staging).select("file_id", "participant_id", *participant_fields))
-    facts = skew_join(_unweighted_facts(staging, links), _counted_files(staging, links, per_release), "file_id")
+    counts = _counted_files(staging, links, per_release, mark_sole)
+    # The wide file rows come last and are shuffled once: both joins share a partitioning unless a hot file is split.
+    facts = skew_join(_unweighted_facts(staging, links), counts, "file_id").join(staging.data_file, "file_id")
     is_link, is_release = F.col("kind") == _LINK, F.col("kind") == _RELEASE
     if per_release:
         facts = facts.where(~is_release | (F.col("release.release_version") == F.col("source_release")))
@@ -102,6 +108,7 @@ def file_facts(
         n_rows.alias("n_rows"),
         is_link.alias("is_link"),
         is_release.alias("is_release"),
+        *([(F.col("n_sharing") == 0).alias("is_sole")] if mark_sole else []),
         "participant",
         F.when(is_release, F.struct("file_id", "release.*", *FILE_FIELDS)).alias("release"),
         F.coalesce(no_citation, "citation").alias("citation"),
@@ -127,20 +134,28 @@ def _unweighted_facts(staging: Staging, links: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [people, releases, citations])
 
 
-def _counted_files(staging: Staging, links: DataFrame, per_release: bool) -> DataFrame:
-    """The files that have flat rows, with the number of their links and release rows."""
+def _counted_files(staging: Staging, links: DataFrame, per_release: bool, mark_sole: bool) -> DataFrame:
+    """Each ``file_id`` that has both links and release rows, with their numbers."""
     releases = classified_releases(staging)
     counted = {"n_links": links, "n_dois": staging.doi_files}
-    files = staging.data_file
-    if per_release:
-        by_release = releases.groupBy("file_id", F.col("release_version").alias("source_release"))
-        files = files.join(by_release.agg(F.count("*").alias("n_releases")).dropna(), "file_id")
-    else:
+    if not per_release:
         counted["n_releases"] = releases
+    if mark_sole:
+        counted["n_sharing"] = _sharing_files(staging)
     tagged = [rows.select("file_id", F.lit(tag).alias("tag")) for tag, rows in enumerate(counted.values())]
     counts = (
         reduce(DataFrame.union, tagged)
         .groupBy("file_id")
         .agg(*(F.count_if(F.col("tag") == tag).alias(name) for tag, name in enumerate(counted)))
     )
-    return files.join(counts, "file_id").where("n_links > 0 AND n_releases > 0")
+    if per_release:
+        by_release = releases.groupBy("file_id", F.col("release_version").alias("source_release"))
+        counts = counts.join(by_release.agg(F.count("*").alias("n_releases")).dropna(), "file_id")
+    return counts.where("n_links > 0 AND n_releases > 0")
+
+
+def _sharing_files(staging: Staging) -> DataFrame:
+    """All files that share their public id, and the rare ones that share only its hash."""
+    files = staging.data_file.dropna(subset="dl_file_id").select("file_id", F.xxhash64("dl_file_id").alias("hash"))
+    shared = files.groupBy("hash").count().where("count > 1")
+    return skew_join(files, shared, "hash", "left_semi")

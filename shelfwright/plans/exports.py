@@ -47,7 +47,7 @@ def change_set_export(
     scope = Scope.parse(public_id, version)
     staging = read_staging(spark, data_dir)
     dropped = DroppedRows()
-    changes = change_set(staging, scope, due_sunset(staging, scope), dropped)
+    changes = change_set(staging, scope, due_sunset(staging, scope), dropped, mark_sole=True)
     with Workspace(spark, work_dir).export("change_set").publishing() as draft:
         write_payload(changes, draft.folder, index_name)
         draft.notes |= dropped.report()

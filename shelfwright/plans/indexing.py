@@ -87,7 +87,7 @@ def change_set_apply(spark: SparkSession, data_dir: str, payload_dir: str, work_
     """Merge an exported change set into the index, so that what was checked is exactly what gets applied."""
     changes = read_change_set(spark, payload_dir)
     index = Workspace(spark, work_dir).working_index(data_dir)
-    index.merge(changes.surviving_updates(), changes.deletes)
+    index.merge(changes.surviving_updates(stored=True), changes.deletes)
     return flatten(index.read())
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,14 +17,18 @@ from pyspark.sql import types as T
 
 from shelfwright.operators.joins import listed_keys
 from shelfwright.operators.merging import conform, empty_frame, merge_rows
+from shelfwright.operators.screening import key_hash, screen, screen_by_hash, without_keys
 from shelfwright.schemas import with_fields
 from shelfwright.storage.files import SharedPath
-from shelfwright.storage.scratch import materialize
+from shelfwright.storage.scratch import scratch_folder
 from shelfwright.storage.versions import Version, VersionedFolder
 
 # Once a table has this many folders they are combined, which bounds the work that a read has to do.
 MAX_FOLDERS = 16
 
+# Changes of more bytes than this are too many to broadcast, so rows are screened by key before they are joined.
+MAX_UNSCREENED_BYTES = 8 * 2**20
+
 _ROWS, _CHANGES = "rows", "changes"
 
 Check = Callable[[DataFrame], None]
@@ -83,7 +88,7 @@ class StoredTable:
         if not _folders_of(version, _CHANGES):
             return rows
         changes = select(self._changes(version))
-        return self._overlay(rows, changes, changed_keys=changes)
+        return self._overlay(rows, changes, changes, screened=False)
 
     def create(self, schema: T.StructType, **notes: Any) -> StoredTable:
         """Create the table, empty and with an explicit schema, unless it exists."""
@@ -137,12 +142,15 @@ class StoredTable:
         schema = self._schema(current)
         kept = [name for name in schema.names if upserts is not None and name not in upserts.columns]
         changes = self._as_changes(schema, upserts, deletes).withColumn("_version", F.lit(current.number + 1))
+        screened = False
         if kept or self._awaits_copy(current):
             # They are about to be joined with the table, which needs no shuffle if they are known to be few.
-            changes = materialize(changes)
-        filled = self._with_stored_values(current, changes, kept) if kept else changes
+            folder = scratch_folder(self.spark)
+            changes.write.parquet(folder, compression=self._codec())
+            changes, screened = self._read_folders([folder], changes.schema), self._are_large([folder])
+        filled = self._with_stored_values(current, changes, kept, screened) if kept else changes
         if self._awaits_copy(current):
-            self._replace(current, self._overlay(self._original, filled, changed_keys=changes), **notes)
+            self._replace(current, self._overlay(self._original, filled, changes, screened), **notes)
         else:
             self._add_folder(current, _CHANGES, filled, notes)
 
@@ -199,15 +207,38 @@ class StoredTable:
             changes.append(conform(upserts, schema).withColumn("_deleted", F.lit(False)))
         return reduce(DataFrame.union, changes)
 
-    def _with_stored_values(self, current: Version, changes: DataFrame, columns: list[str]) -> DataFrame:
+    def _are_large(self, folders: list[str]) -> bool:
+        return sum(SharedPath(self.spark, folder).size() for folder in folders) > MAX_UNSCREENED_BYTES
+
+    def _with_stored_values(
+        self, current: Version, changes: DataFrame, columns: list[str], screened: bool
+    ) -> DataFrame:
         """Fill in columns from the stored rows, unless the same merge deletes those first."""
-        stored = self.read(current, matching=changes).select(*self.key, *columns)
-        remaining = stored.join(changes.where("_deleted"), self.key, "left_anti")
-        return changes.drop(*columns).join(remaining, self.key, "left").select(*changes.columns)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
-        untouched = rows.join(changed_keys, self.key, "left_anti").select(*rows.columns)
-        return untouched.union(self._newest(changes).where(~F.col("_deleted")).select(*rows.columns))
+        def fill(rows: DataFrame, stored: DataFrame) -> DataFrame:
+            remaining = stored.select(*self.key, *columns).join(changes.where("_deleted"), self.key, "left_anti")
+            return rows.drop(*columns).join(remaining, self.key, "left").select(*changes.columns)
+
+        if not screened:
+            return fill(changes, self.read(current, matching=changes))
+        with_values = self.read(current).where(reduce(or_, (F.col(name).isNotNull() for name in columns)))
+        clear, suspects = screen(changes, with_values, self.key)
+        return clear.union(self._newest(fill(suspects, with_values)))
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame, changed_keys: DataFrame, screened: bool) -> DataFrame:
+        if screened:
+            untouched = without_keys(rows, changed_keys, self.key)
+            settled, contested = screen_by_hash(changes, self._contested(changed_keys), self.key)
+            newest = settled.union(self._newest(contested))
+        else:
+            untouched, newest = rows.join(changed_keys, self.key, "left_anti"), self._newest(changes)
+        return untouched.select(*rows.columns).union(newest.where(~F.col("_deleted")).select(*rows.columns))
+
+    def _contested(self, changes: DataFrame) -> DataFrame:
+        """The hashes of the keys that are written more than once, or deleted after they were written."""
+        written_in = F.when(~F.col("_deleted"), F.col("_version"))
+        is_contested = (F.count(written_in) > 1) | (F.max(written_in) < F.max("_version"))
+        return changes.groupBy(key_hash(self.key)).agg(is_contested.alias("contested")).where("contested")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_deleted"))
@@ -242,9 +273,13 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.versions.new_folder()
-        (rows.sortWithinPartitions(*self.key) if self.key else rows).write.parquet(folder)
+        (rows.sortWithinPartitions(*self.key) if self.key else rows).write.parquet(folder, compression=self._codec())
         return folder
 
+    def _codec(self) -> str:
+        """Rows consist largely of hexadecimal ids, which Spark's default codec hardly shrinks."""
+        return self.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
     def _publish(self, current: Version, folders: dict[str, str], **notes: Any) -> None:
         self.versions.publish(current, folders, **current.notes | notes | {"key": self.key})
 
