@@ -104,7 +104,7 @@ def release_backfill(
 def build_index(staging: Staging, index: StoredTable) -> None:
     """Write all documents under the current mapping. An earlier index serves until they are complete."""
     dropped = DroppedRows()
-    index.replace(conform(search_documents(file_facts(staging), dropped), DOCUMENT))
+    index.replace(conform(search_documents(file_facts(staging, mark_sole=True), dropped), DOCUMENT))
     index.annotate(**dropped.report())
 
 

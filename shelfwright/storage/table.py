@@ -88,7 +88,8 @@ class StoredTable:
         if not _folders_of(version, _CHANGES):
             return rows
         changes = select(self._changes(version))
-        return self._overlay(rows, changes, changes, screened=False)
+        screened = matching is None and self._are_large(_folders_of(version, _CHANGES))
+        return self._overlay(rows, changes, changes, screened)
 
     def create(self, schema: T.StructType, **notes: Any) -> StoredTable:
         """Create the table, empty and with an explicit schema, unless it exists."""

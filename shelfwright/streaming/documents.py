@@ -122,7 +122,7 @@ def stream_participant_reindex(
             lambda: winners.merge(winning),
             lambda: participants.merge(*upserts_and_deletes(winning)),
         )
-        rebuilt = search_documents(file_facts(touched.replacing(participant=participants.read())))
+        rebuilt = search_documents(file_facts(touched.replacing(participant=participants.read()), mark_sole=True))
         index.merge(rebuilt, deletes=touched.data_file.select(F.col("dl_file_id").alias("doc_id")))
 
     run_stream(stream, apply_changes, state, pace)

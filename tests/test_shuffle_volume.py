@@ -9,8 +9,9 @@ from shelfwright.operators import screening
 from shelfwright.plans import exports, indexing
 from shelfwright.storage import table as table_module
 from shelfwright.storage.workspace import Workspace
+from shelfwright.streaming.documents import stream_participant_reindex
 from tests.support.brute_force import Index
-from tests.support.catalogs import published
+from tests.support.catalogs import at, published
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 
 N_FILES, TEXT_LENGTH = 400, 10_000
@@ -85,3 +86,11 @@ def test_exporting_and_applying_shuffle_the_files_once(spark, catalog, work_dir,
 def test_a_screened_merge_equals_doing_the_run(spark, messy, messy_dir, work_dir, as_if_large, monkeypatch):
     monkeypatch.setattr(screening, "FILTER_WORDS", 2)
     assert_same_rows(round_trip(spark, messy_dir, work_dir), Index(messy["file_cases"]).run(messy).rows())
+
+
+def test_a_correction_to_every_document_shuffles_none_of_them(spark, catalog, times_shuffled):
+    data_dir = catalog(**long_named_files(), participant_change=[(1, 1, at(0), False, b"10-2")])
+    rows, times = times_shuffled(lambda: stream_participant_reindex(spark, data_dir))
+    assert [row["cases_samples_participant_id"] for row in rows] == [["10-2"]] * N_FILES
+    # The file rows move once for the first build and once for the rebuild.
+    assert 0 < times < 2.5
