@@ -78,17 +78,14 @@ def sole_files(staging: Staging, needed: DataFrame | None = None) -> DataFrame:
 
 def deletable_sunsets(staging: Staging) -> DataFrame:
     """One row per sole file and sunset that it has; ``n_actions`` counts the release rows behind it."""
-    sunsets = (
-        staging.ar_file_info.where(~is_live())
-        .groupBy("file_id", "release_sunset_version")
-        .agg(F.count("*").alias("n_actions"))
-    )
-    return sole_files(staging).join(sunsets, "file_id")
+    ended = staging.ar_file_info.where(~is_live())
+    sunsets = ended.groupBy("file_id", "release_sunset_version").agg(F.count("*").alias("n_actions"))
+    return sole_files(staging, needed=ended).join(sunsets, "file_id")
 
 
-def deletes_by_release(staging: Staging, versions: list[Decimal]) -> DataFrame:
-    """``deletable_sunsets`` once for each of the versions whose run acts on it, as ``release_version``."""
-    return deletable_sunsets(staging).withColumn("release_version", F.explode(runs_deleting_row(versions)))
+def deletes_by_release(sunsets: DataFrame, versions: list[Decimal]) -> DataFrame:
+    """Each of the ``deletable_sunsets`` once for each of the versions whose run acts on it, as ``release_version``."""
+    return sunsets.withColumn("release_version", F.explode(runs_deleting_row(versions)))
 
 
 def _changes(

@@ -23,10 +23,13 @@ from shelfwright.storage.scratch import materialize_measured
 Merge = tuple[DataFrame, DataFrame]
 
 
-def net_of_releases(staging: Staging, versions: list[Decimal], published: Staging) -> Merge:
-    """Run these releases in ascending order. ``published`` is the catalog narrowed to their live rows."""
-    documents = search_documents(file_facts(published, per_release=True))
-    deletes = deletes_by_release(staging, versions).selectExpr("dl_file_id AS doc_id", "release_version AS turn")
+def net_of_releases(sunsets: DataFrame, versions: list[Decimal], published: Staging) -> Merge:
+    """Run these releases in ascending order.
+
+    ``sunsets`` are the ``deletable_sunsets`` of the whole catalog, and ``published`` is narrowed to their live rows.
+    """
+    documents = search_documents(file_facts(published, per_release=True, mark_sole=True))
+    deletes = deletes_by_release(sunsets, versions).selectExpr("dl_file_id AS doc_id", "release_version AS turn")
     return _last_standing(documents.withColumnRenamed("source_release", "turn"), deletes)
 
 

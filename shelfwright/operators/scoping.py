@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.versions import in_force_at, is_live, optional_version, version_equals
 from shelfwright.operators.joins import MAX_LISTED_KEYS, listed_keys, skew_join
+from shelfwright.operators.screening import screen
 from shelfwright.schemas import VERSION
 from shelfwright.sources.staging import Staging
 from shelfwright.storage.scratch import materialize, materialize_measured
@@ -81,7 +82,8 @@ def public_ids_of(staging: Staging, rows: DataFrame) -> DataFrame:
 def _narrowed(staging: Staging, table: str, rows: DataFrame) -> Staging:
     """The catalog with just these rows in one table, and with other files left out where that is cheap.
 
-    A handful of files are named to the scans, more are broadcast to them, and many are left to the later joins.
+    A handful of files are named to the scans, and more are broadcast to them. Many are condensed into a filter,
+    and the few other files that pass it are left to the later joins.
     """
     rows, found = materialize_measured(rows, count=F.count("*"), low=F.min("file_id"), high=F.max("file_id"))
     listed = listed_keys(rows, "file_id") if found["count"] <= MAX_LISTED_KEYS else None
@@ -90,4 +92,6 @@ def _narrowed(staging: Staging, table: str, rows: DataFrame) -> Staging:
     if listed is None and found["count"] <= MAX_BROADCAST_FILES:
         keys = F.broadcast(rows.select("file_id"))
         others = {name: other.join(keys, "file_id", "left_semi") for name, other in others.items()}
+    elif listed is None:
+        others = {name: screen(other, rows, ["file_id"])[1] for name, other in others.items()}
     return staging.replacing(**others, **{table: rows})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.nested import flatten
 from shelfwright.functions.versions import parse_version
-from shelfwright.operators.changes import run_changes
+from shelfwright.operators.changes import deletable_sunsets, run_changes
 from shelfwright.operators.documents import DroppedRows, search_documents
 from shelfwright.operators.flat import FLAT_COLUMNS, file_facts, flat_join
 from shelfwright.operators.merging import conform
@@ -19,7 +19,7 @@ from shelfwright.operators.scoping import EVERYTHING, Scope, as_of, only_release
 from shelfwright.schemas import DOCUMENT, INDEX_NAME, VERSION, with_fields
 from shelfwright.sinks.payload_files import read_change_set
 from shelfwright.sources.staging import Staging, read_staging
-from shelfwright.storage.scratch import leaves_no_scratch
+from shelfwright.storage.scratch import leaves_no_scratch, materialize
 from shelfwright.storage.table import StoredTable
 from shelfwright.storage.workspace import Workspace
 
@@ -129,11 +129,14 @@ def backfill_index(staging: Staging, index: StoredTable, releases_per_step: int)
     applied = set(index.create(BACKFILLED_DOCUMENT).notes.get("applied_releases", []))
     versions = release_versions(staging)
     pending = list(dropwhile(lambda version: str(version) in applied, versions))
+    if not pending:
+        return
+    sunsets = materialize(deletable_sunsets(staging))
     for start in range(0, len(pending), releases_per_step):
         step = pending[start : start + releases_per_step]
         in_step = F.col("release_version").between(step[0], step[-1])
         published = staging if step == versions else only_releases(staging, in_step)
-        upserts, deletes = net_of_releases(staging, step, published)
+        upserts, deletes = net_of_releases(sunsets, step, published)
         applied_now = [str(version) for version in versions if version <= step[-1]]
         index.merge(upserts.withColumnRenamed("turn", "written_by"), deletes, applied_releases=applied_now)
         log.info("applied releases %s to %s", step[0], step[-1])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.values import constant_list
 from shelfwright.functions.versions import BEYOND_ALL_VERSIONS, is_live, runs_deleting_row
-from shelfwright.operators.changes import deletes_by_release
+from shelfwright.operators.changes import deletable_sunsets, deletes_by_release
 from shelfwright.operators.intervals import merge_intervals
 from shelfwright.operators.joins import flag_matches
 from shelfwright.operators.releases import (
@@ -41,7 +41,7 @@ def release_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_deletes(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Preview what the run of each release would delete, and flag files that are in fact still live."""
     staging = read_staging(spark, data_dir)
-    deletes = deletes_by_release(staging, release_versions(staging))
+    deletes = deletes_by_release(deletable_sunsets(staging), release_versions(staging))
     deletes = flag_matches(deletes, live_file_ids(staging), "file_id", "still_live")
     return flag_indexed(deletes, read_index(spark, data_dir, index_dir)).select(
         "release_version", "dl_file_id", "n_actions", "still_live", "in_index"

@@ -5,13 +5,13 @@ import random
 
 import pytest
 
-from shelfwright.operators import screening
+from shelfwright.operators import scoping, screening
 from shelfwright.plans import exports, indexing
 from shelfwright.storage import table as table_module
 from shelfwright.storage.workspace import Workspace
 from shelfwright.streaming.documents import stream_participant_reindex
 from tests.support.brute_force import Index
-from tests.support.catalogs import at, published
+from tests.support.catalogs import at, published, release
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 
 N_FILES, TEXT_LENGTH = 400, 10_000
@@ -94,3 +94,14 @@ def test_a_correction_to_every_document_shuffles_none_of_them(spark, catalog, ti
     assert [row["cases_samples_participant_id"] for row in rows] == [["10-2"]] * N_FILES
     # The file rows move once for the first build and once for the rebuild.
     assert 0 < times < 2.5
+
+
+def test_a_backfill_step_shuffles_only_its_own_files(spark, catalog, times_shuffled, monkeypatch):
+    monkeypatch.setattr(scoping, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(scoping, "MAX_BROADCAST_FILES", 0)
+    versions = {doc_id: f"{n % 2 + 1}.0" for n, doc_id in enumerate(IDS)}
+    releases = [release(n, version) for n, version in enumerate(versions.values(), 1)]
+    data_dir = catalog(**long_named_files() | {"ar_file_info": releases})
+    rows, times = times_shuffled(lambda: indexing.release_backfill(spark, data_dir, releases_per_step=1))
+    assert sorted((row["doc_id"], str(row["written_by"])) for row in rows) == sorted(versions.items())
+    assert 0 < times < 2.5
