@@ -16,9 +16,10 @@ from shelfwright.operators.flat import file_facts
 from shelfwright.operators.joins import skew_join
 from shelfwright.operators.requests import route_requests
 from shelfwright.operators.scoping import EVERYTHING, only_public_ids, only_releases
+from shelfwright.operators.screening import screen
 from shelfwright.schemas import VERSION
 from shelfwright.sources.staging import Staging
-from shelfwright.storage.scratch import materialize_measured
+from shelfwright.storage.scratch import materialize, materialize_measured
 
 Merge = tuple[DataFrame, DataFrame]
 
@@ -44,22 +45,30 @@ def net_of_calls(staging: Staging, requests: DataFrame) -> Merge:
         last_full_run=F.max(F.when(route == "all", F.col("turn"))),
     )
     last_full_run = found["last_full_run"]
-    whole_documents, whole_deletes = _whole_file_runs(staging, calls.where(route == "file"), last_full_run)
+    file_calls = calls.where(route == "file")
+    whole_documents, whole_deletes = _whole_file_runs(staging, file_calls, last_full_run)
     documents, deletes = _release_runs(staging, calls.where(route == "release"), last_full_run)
-    return _last_standing(whole_documents.unionByName(documents), whole_deletes.unionByName(deletes))
+    documents = materialize(documents)
+    deletes = materialize(_with_turn(whole_deletes, file_calls, last_full_run).unionByName(deletes))
+
+    # A document that no release run writes and no run deletes stands whatever its turn, and needs no shuffle.
+    rivals = documents.select("doc_id").union(deletes.select("doc_id"))
+    unrivalled, contested = screen(whole_documents, rivals, ["doc_id"])
+    standing, deletes = _last_standing(_with_turn(contested, file_calls, last_full_run).unionByName(documents), deletes)
+    return unrivalled.union(standing.select(*unrivalled.columns)), deletes
 
 
 def _whole_file_runs(staging: Staging, calls: DataFrame, last_full_run: list[int] | None) -> Merge:
     """To any one id, a full run and a single-file run do the same."""
-    asked = calls.selectExpr("argument AS doc_id", "turn")
     covered = staging if last_full_run else only_public_ids(staging, calls.selectExpr("argument AS dl_file_id"))
-    changes = change_set(covered, EVERYTHING, due_sunset(staging, EVERYTHING))
+    changes = change_set(covered, EVERYTHING, due_sunset(staging, EVERYTHING), mark_sole=True)
+    return changes.updates, changes.deletes.distinct()
+
+
+def _with_turn(actions: DataFrame, file_calls: DataFrame, last_full_run: list[int] | None) -> DataFrame:
+    asked = file_calls.selectExpr("argument AS doc_id", "turn")
     turn = F.greatest("turn", F.lit(last_full_run).cast("array<bigint>"))
-    updates, deletes = (
-        actions.join(asked, "doc_id", "left").withColumn("turn", turn)
-        for actions in (changes.updates, changes.deletes.distinct())
-    )
-    return updates, deletes
+    return actions.join(asked, "doc_id", "left").withColumn("turn", turn)
 
 
 def _release_runs(staging: Staging, calls: DataFrame, last_full_run: list[int] | None) -> Merge:

@@ -80,5 +80,5 @@ def request_replay(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Bring an index restored from a backup to where running every accepted call in order would take it."""
     index = Workspace(spark, work_dir).working_index(data_dir)
     requests = read_table(spark, data_dir, "index_request")
-    index.merge(*net_of_calls(read_staging(spark, data_dir), requests), rewrite=True)
+    index.merge(*net_of_calls(read_staging(spark, data_dir), requests))
     return flatten(index.read())

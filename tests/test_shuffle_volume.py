@@ -6,7 +6,8 @@ import random
 import pytest
 
 from shelfwright.operators import scoping, screening
-from shelfwright.plans import exports, indexing
+from shelfwright.operators.requests import ALL_FILES_PATH, ONE_RELEASE_PATH
+from shelfwright.plans import exports, indexing, recovery
 from shelfwright.storage import table as table_module
 from shelfwright.storage.workspace import Workspace
 from shelfwright.streaming.documents import stream_participant_reindex
@@ -105,3 +106,15 @@ def test_a_backfill_step_shuffles_only_its_own_files(spark, catalog, times_shuff
     rows, times = times_shuffled(lambda: indexing.release_backfill(spark, data_dir, releases_per_step=1))
     assert sorted((row["doc_id"], str(row["written_by"])) for row in rows) == sorted(versions.items())
     assert 0 < times < 2.5
+
+
+def test_a_replay_shuffles_only_the_documents_that_runs_compete_for(spark, catalog, times_shuffled):
+    tables = long_named_files()
+    tables["ar_file_info"].append(release(1, "2.0"))
+    requests = [(1, at(0), "PUT", ALL_FILES_PATH), (2, at(1), "PUT", ONE_RELEASE_PATH + "2")]
+    stored = [{"doc_id": doc_id, "file_name": long_text(doc_id)[::-1]} for doc_id in IDS]
+    data_dir = catalog(**tables, file_cases=stored, index_request=requests)
+    rows, times = times_shuffled(lambda: recovery.request_replay(spark, data_dir))
+    assert [row["cases_samples_participant_id"] for row in rows] == [["10-1"]] * N_FILES
+    assert all(row["file_name"] == long_text(row["doc_id"]) for row in rows)
+    assert 0 < times < 1.5
