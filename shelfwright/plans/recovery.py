@@ -61,17 +61,23 @@ def index_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None
     index = workspace.working_index(data_dir)
     documents, current = search_documents(file_facts(read_staging(spark, data_dir))), index.read()
     fields = F.struct(*(name for name in documents.drop("doc_id").columns if name in current.columns))
+    kept = [name for name in current.columns if name not in documents.columns]
+    # The id is in the struct because Parquet cannot store an empty one.
+    compared = current.select("doc_id", fields.alias("stored"), F.struct("doc_id", *kept).alias("kept"))
     built, stored = F.col("built"), F.col("stored")
     status = F.when(stored.isNull(), "missing").when(built.isNull(), "orphan").otherwise("stale")
     faults = materialize(
         conform(documents, current.schema)
         .select("doc_id", fields.alias("built"))
-        .join(current.select("doc_id", fields.alias("stored")), "doc_id", "full")
+        .join(compared, "doc_id", "full")
         .where(~built.eqNullSafe(stored))
-        .select("doc_id", status.alias("status"), built)
+        .select("doc_id", status.alias("status"), built, "kept")
     )
-    workspace.table("repaired_documents").replace(faults.drop("built"))
-    index.merge(faults.where(built.isNotNull()).select("doc_id", "built.*"), deletes=faults.where(built.isNull()))
+    workspace.table("repaired_documents").replace(faults.select("doc_id", "status"))
+    # With their kept fields the documents are whole, so the merge need not look them up again.
+    kept_values = (F.col("kept")[name].alias(name) for name in kept)
+    mended = faults.where(built.isNotNull()).select("doc_id", "built.*", *kept_values)
+    index.merge(mended, deletes=faults.where(built.isNull()))
     return flatten(index.read())
 
 

@@ -118,3 +118,17 @@ def test_a_replay_shuffles_only_the_documents_that_runs_compete_for(spark, catal
     assert [row["cases_samples_participant_id"] for row in rows] == [["10-1"]] * N_FILES
     assert all(row["file_name"] == long_text(row["doc_id"]) for row in rows)
     assert 0 < times < 1.5
+
+
+def test_a_repair_shuffles_the_stored_documents_only_to_compare_them(spark, catalog, times_shuffled):
+    stored = [{"doc_id": doc_id, "curator_note": long_text(doc_id)} for doc_id in IDS]
+    data_dir = catalog(**published(*IDS), file_cases=stored)
+    rows, times = times_shuffled(lambda: recovery.index_repair(spark, data_dir))
+    assert tuples_of(rows, *stored[0]) == tuples_of(stored, *stored[0])
+    assert {row["access"] for row in rows} == {"open"}
+    assert 0 < times < 1.5
+
+
+def test_a_repair_needs_no_kept_fields(spark, catalog, work_dir):
+    indexing.index_build(spark, catalog(**published("a")), work_dir)
+    assert tuples_of(recovery.index_repair(spark, catalog(**published("b")), work_dir), "doc_id") == [("b",)]
