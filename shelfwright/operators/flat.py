@@ -5,7 +5,7 @@ link) and one of its live release rows with that row's metadata. Repeated links
 defined over the flat rows of a public id, taken in ``ROW_ORDER``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -38,6 +38,8 @@ FLAT_COLUMNS = (
 
 _LINK, _RELEASE, _CITATION = range(3)
 
+Choice = Callable[[DataFrame], DataFrame]
+
 
 def participant_links(staging: Staging) -> DataFrame:
     """The links to known participants, with their values."""
@@ -68,6 +70,7 @@ def file_facts(
     per_release: bool = False,
     participant_fields: Sequence[str] = PARTICIPANT_FIELDS,
     mark_sole: bool = False,
+    choose_releases: Choice = lambda releases: releases,
 ) -> DataFrame:
     """What the flat rows say, without multiplying them out.
 
@@ -82,13 +85,14 @@ def file_facts(
 
     Files without flat rows have no facts. Files without a public id keep only their release facts, which
     is enough to count their rows. With ``per_release`` the facts are given once for each release of the
-    file, named in ``source_release``, as if that release were the only one. ``mark_sole`` adds ``is_sole``,
+    file, named in ``source_release``, as if that release were the only one; ``choose_releases`` gets a row for
+    each ``file_id`` and ``source_release``, and keeps those that are wanted. ``mark_sole`` adds ``is_sole``,
     which holds only if no other file has the same public id; see ``fold_facts``.
 
     The participant links, the largest table, are joined once and stored, with just the ``participant_fields``.
     """
     links = materialize(participant_links(staging).select("file_id", "participant_id", *participant_fields))
-    counts = _counted_files(staging, links, per_release, mark_sole)
+    counts = _counted_files(staging, links, per_release, mark_sole, choose_releases)
     # The wide file rows come last and are shuffled once: both joins share a partitioning unless a hot file is split.
     facts = skew_join(_unweighted_facts(staging, links), counts, "file_id").join(staging.data_file, "file_id")
     is_link, is_release = F.col("kind") == _LINK, F.col("kind") == _RELEASE
@@ -134,7 +138,7 @@ def _unweighted_facts(staging: Staging, links: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [people, releases, citations])
 
 
-def _counted_files(staging: Staging, links: DataFrame, per_release: bool, mark_sole: bool) -> DataFrame:
+def _counted_files(staging: Staging, links: DataFrame, per_release: bool, mark_sole: bool, choose: Choice) -> DataFrame:
     """Each ``file_id`` that has both links and release rows, with their numbers."""
     releases = classified_releases(staging)
     counted = {"n_links": links, "n_dois": staging.doi_files}
@@ -150,7 +154,7 @@ def _counted_files(staging: Staging, links: DataFrame, per_release: bool, mark_s
     )
     if per_release:
         by_release = releases.groupBy("file_id", F.col("release_version").alias("source_release"))
-        counts = counts.join(by_release.agg(F.count("*").alias("n_releases")).dropna(), "file_id")
+        counts = counts.join(choose(by_release.agg(F.count("*").alias("n_releases")).dropna()), "file_id")
     return counts.where("n_links > 0 AND n_releases > 0")
 
 

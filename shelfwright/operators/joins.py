@@ -1,5 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +11,31 @@ from shelfwright.session import prefer
 # Up to this many keys are collected and named in a filter.
 MAX_LISTED_KEYS = 1_000
 
+# The largest shuffle partition to build a hash table from. Spark ignores a limit under its advisory partition size.
+MAX_HASHED_PARTITION = "64m"
+
 
 def always_split_skewed_joins(spark: SparkSession) -> None:
     """Have adaptive execution split a skewed join even where that costs one more shuffle."""
     prefer(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
 
 
+@contextmanager
+def hashing_small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let the joins that run inside the block hash a side whose partitions all prove small, and sort neither side.
+
+    Adaptive execution decides by the measured sizes, so larger partitions are still sorted and can spill.
+    """
+    setting = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    was_unset = spark.conf.get(setting, None) is None
+    prefer(spark, setting, MAX_HASHED_PARTITION)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(setting)
+
+
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always spread over many tasks.
 

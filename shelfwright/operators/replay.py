@@ -5,11 +5,13 @@ that wrote one, unless that run or a later one deletes it. The result is the ups
 merge. An id that is deleted and later written again is in both, and so starts afresh.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwright.functions.values import constant_list
 from shelfwright.operators.changes import change_set, deletable_sunsets, deletes_by_release, due_sunset
 from shelfwright.operators.documents import search_documents
 from shelfwright.operators.flat import file_facts
@@ -24,14 +26,28 @@ from shelfwright.storage.scratch import materialize, materialize_measured
 Merge = tuple[DataFrame, DataFrame]
 
 
-def net_of_releases(sunsets: DataFrame, versions: list[Decimal], published: Staging) -> Merge:
-    """Run these releases in ascending order.
+def net_of_releases(sunsets: DataFrame, versions: list[Decimal], published: Staging, releases_per_step: int) -> Merge:
+    """Run these releases in ascending order, as one merge for each ``step``. Steps are numbered from 0.
 
     ``sunsets`` are the ``deletable_sunsets`` of the whole catalog, and ``published`` is narrowed to their live rows.
     """
-    documents = search_documents(file_facts(published, per_release=True, mark_sole=True))
-    deletes = deletes_by_release(sunsets, versions).selectExpr("dl_file_id AS doc_id", "release_version AS turn")
-    return _last_standing(documents.withColumnRenamed("source_release", "turn"), deletes)
+
+    def in_steps(rows: DataFrame, version: str) -> DataFrame:
+        position = F.array_position(constant_list(versions, VERSION), F.col(version)) - 1
+        return rows.withColumns({"turn": F.col(version), "step": F.floor(position / releases_per_step)})
+
+    deletes = in_steps(deletes_by_release(sunsets, versions), "release_version")
+
+    def last_of_each_step(releases: DataFrame) -> DataFrame:
+        standing, _ = _last_standing(in_steps(releases, "source_release"), deletes, ["step", "file_id"])
+        return standing.select(*releases.columns)
+
+    # Each file's runs are settled before any document is built. That leaves rivals only under shared public ids.
+    facts = file_facts(published, per_release=True, mark_sole=True, choose_releases=last_of_each_step)
+    unrivalled = in_steps(search_documents(facts.where("is_sole")), "source_release")
+    contested = in_steps(search_documents(facts.where("NOT is_sole")), "source_release")
+    standing, deleted = _last_standing(contested, deletes.withColumnRenamed("dl_file_id", "doc_id"), ["step", "doc_id"])
+    return unrivalled.union(standing.select(*unrivalled.columns)), deleted
 
 
 def net_of_calls(staging: Staging, requests: DataFrame) -> Merge:
@@ -94,9 +110,9 @@ def _release_runs(staging: Staging, calls: DataFrame, last_full_run: list[int] |
     )
 
 
-def _last_standing(documents: DataFrame, deletes: DataFrame) -> Merge:
-    age = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("turn")))
+def _last_standing(documents: DataFrame, deletes: DataFrame, key: Sequence[str] = ("doc_id",)) -> Merge:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("turn")))
     last_written = documents.withColumn("age", age).where(F.col("age") == 1)
-    last_deletes = deletes.groupBy("doc_id").agg(F.max("turn").alias("deleted_in"))
+    last_deletes = deletes.groupBy(*key).agg(F.max("turn").alias("deleted_in"))
     stands = F.col("deleted_in").isNull() | (F.col("turn") > F.col("deleted_in"))
-    return last_written.join(last_deletes, "doc_id", "left").where(stands), last_deletes
+    return last_written.join(last_deletes, list(key), "left").where(stands), last_deletes

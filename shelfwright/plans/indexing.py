@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import dropwhile
+from itertools import batched, dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from shelfwright.functions.versions import parse_version
 from shelfwright.operators.changes import deletable_sunsets, run_changes
 from shelfwright.operators.documents import DroppedRows, search_documents
 from shelfwright.operators.flat import FLAT_COLUMNS, file_facts, flat_join
+from shelfwright.operators.joins import hashing_small_partitions
 from shelfwright.operators.merging import conform
 from shelfwright.operators.releases import release_versions
 from shelfwright.operators.replay import net_of_releases
@@ -19,7 +20,7 @@ from shelfwright.operators.scoping import EVERYTHING, Scope, as_of, only_release
 from shelfwright.schemas import DOCUMENT, INDEX_NAME, VERSION, with_fields
 from shelfwright.sinks.payload_files import read_change_set
 from shelfwright.sources.staging import Staging, read_staging
-from shelfwright.storage.scratch import leaves_no_scratch, materialize
+from shelfwright.storage.scratch import leaves_no_scratch, materialize, materialize_by
 from shelfwright.storage.table import StoredTable
 from shelfwright.storage.workspace import Workspace
 
@@ -122,7 +123,7 @@ def sync_index(staging: Staging, index: StoredTable, scope: Scope = EVERYTHING)
 def backfill_index(staging: Staging, index: StoredTable, releases_per_step: int) -> None:
     """Apply the releases that the index has not recorded yet, and any that come after one of them.
 
-    Each step settles several releases in one pass over staging and records them together with its data.
+    One pass over staging works out all steps. Each is then merged, and records its releases together with its data.
     """
     if releases_per_step < 1:
         raise ValueError(f"a step needs at least one release, not {releases_per_step}")
@@ -132,13 +133,15 @@ def backfill_index(staging: Staging, index: StoredTable, releases_per_step: int)
     if not pending:
         return
     sunsets = materialize(deletable_sunsets(staging))
-    for start in range(0, len(pending), releases_per_step):
-        step = pending[start : start + releases_per_step]
-        in_step = F.col("release_version").between(step[0], step[-1])
-        published = staging if step == versions else only_releases(staging, in_step)
-        upserts, deletes = net_of_releases(sunsets, step, published)
+    published = staging if pending == versions else only_releases(staging, F.col("release_version") >= pending[0])
+    upserts, deletes = net_of_releases(sunsets, pending, published, releases_per_step)
+    with hashing_small_partitions(index.spark):
+        upserts = materialize_by(upserts.select("step", *DOCUMENT.names, F.col("turn").alias("written_by")), "step")
+    deletes = materialize_by(deletes.select("step", "doc_id"), "step")
+    for number, step in enumerate(batched(pending, releases_per_step)):
+        in_step = F.col("step") == number
         applied_now = [str(version) for version in versions if version <= step[-1]]
-        index.merge(upserts.withColumnRenamed("turn", "written_by"), deletes, applied_releases=applied_now)
+        index.merge(upserts.where(in_step), deletes.where(in_step), applied_releases=applied_now)
         log.info("applied releases %s to %s", step[0], step[-1])
 
 

@@ -62,6 +62,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """``materialize`` with a folder for each value of a column, so that a filter on it reads no other rows."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.partitionBy(column).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, together with aggregates over the rows that are taken in the same pass."""
     observation = Observation()

@@ -66,6 +66,14 @@ def test_the_participant_links_are_scanned_once(spark, catalog, records_read, jo
     assert 10_000 < records_read(lambda: rows_of(job(spark, data_dir))) < 11_000
 
 
+def test_a_backfill_reads_staging_no_more_often_for_more_steps(spark, catalog, records_read):
+    versions = ["1.0", "2.0", "3.0"]
+    dangling = [(1, 2 * number) for number in range(10_000)]
+    tables = {"file_participant": [(1, 1), *dangling], "ar_file_info": [release(1, version) for version in versions]}
+    data_dir = catalog(**published("a") | tables)
+    assert 10_000 < records_read(lambda: rows_of(indexing.release_backfill(spark, data_dir, 1))) < 11_000
+
+
 def scratch_files(spark):
     return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir())
 

@@ -143,6 +143,29 @@ def test_with_default_steps_a_stopped_backfill_keeps_its_work(spark, catalog, wo
     assert sorted(by_key(spark.read.parquet(written_by_rerun))) == versions[4:]
 
 
+def test_a_backfill_step_keeps_the_last_release_that_has_flat_rows(spark, catalog, work_dir, many_partitions):
+    tables = published("a", "shared", "shared", "shared", "back", "gone", None)
+    tables["file_participant"] = [(number, 1) for number in (1, 2, 3, 5, 6, 7, None)]
+    tables["ar_file_info"] = [
+        *(release(1), release(1), release(1, "2.0", kind=99), release(1, None), release(1, "4.0")),
+        *(release(2), release(3, "2.0"), release(4, "3.0")),
+        *(release(5, sunset="2.0"), release(5, "3.0"), release(6, sunset="2.0"), release(6, "2.0")),
+        *(release(7), release(None)),
+    ]
+    data_dir = catalog(**tables)
+    with stopping_at("file_cases_backfill", published=True):
+        release_backfill(spark, data_dir, 3, work_dir)
+    index = Workspace(spark, work_dir).index("file_cases_backfill")
+
+    def writers_and_slots():
+        rows = index.read().selectExpr("doc_id", "string(written_by) AS writer", "size(cases.tissue_source) AS slots")
+        return tuples_of(rows, *rows.columns)
+
+    assert writers_and_slots() == [("a", "1.0", 2), ("back", "3.0", 1), ("shared", "2.0", 1)]
+    release_backfill(spark, data_dir, 3, work_dir)
+    assert writers_and_slots() == [("a", "4.0", 1), ("back", "3.0", 1), ("shared", "2.0", 1)]
+
+
 def test_a_preview_fails_where_the_run_would(spark, catalog):
     with pytest.raises(CatalogError):
         index_sync_preview(spark, catalog(**published("a") | {"ar_file_info": [release(1, None)]}))
