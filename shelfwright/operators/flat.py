@@ -8,7 +8,7 @@ defined over the flat rows of a public id, taken in ``ROW_ORDER``.
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions.versions import is_live
@@ -71,6 +71,7 @@ def file_facts(
     participant_fields: Sequence[str] = PARTICIPANT_FIELDS,
     mark_sole: bool = False,
     choose_releases: Choice = lambda releases: releases,
+    store_links: bool = True,
 ) -> DataFrame:
     """What the flat rows say, without multiplying them out.
 
@@ -90,11 +91,18 @@ def file_facts(
     which holds only if no other file has the same public id; see ``fold_facts``.
 
     The participant links, the largest table, are joined once and stored, with just the ``participant_fields``.
+    They are then read twice, to count them and to list them. Without ``store_links`` they are not read again, and
+    each live file's are counted in one task. That suits search documents, which gather them into one row anyway.
     """
-    links = materialize(participant_links(staging).select("file_id", "participant_id", *participant_fields))
-    counts = _counted_files(staging, links, per_release, mark_sole, choose_releases)
+    links = participant_links(staging).select("file_id", "participant_id", *participant_fields)
+    # A participant's values repeat with every link, and compress in the shuffle only where those lie side by side.
+    links = materialize(links) if store_links else links.sortWithinPartitions("participant_id")
+    counts = _counted_files(staging, links if store_links else None, per_release, mark_sole, choose_releases)
+    facts = skew_join(_unweighted_facts(staging, links), counts, "file_id")
+    if not store_links:
+        facts = _with_counted_links(facts, per_release)
     # The wide file rows come last and are shuffled once: both joins share a partitioning unless a hot file is split.
-    facts = skew_join(_unweighted_facts(staging, links), counts, "file_id").join(staging.data_file, "file_id")
+    facts = facts.join(staging.data_file, "file_id")
     is_link, is_release = F.col("kind") == _LINK, F.col("kind") == _RELEASE
     if per_release:
         facts = facts.where(~is_release | (F.col("release.release_version") == F.col("source_release")))
@@ -138,11 +146,14 @@ def _unweighted_facts(staging: Staging, links: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [people, releases, citations])
 
 
-def _counted_files(staging: Staging, links: DataFrame, per_release: bool, mark_sole: bool, choose: Choice) -> DataFrame:
-    """Each ``file_id`` that has both links and release rows, with their numbers."""
+def _counted_files(
+    staging: Staging, links: DataFrame | None, per_release: bool, mark_sole: bool, choose: Choice
+) -> DataFrame:
+    """Each ``file_id`` that has release rows, and ``links`` if those are given, with their numbers."""
     releases = classified_releases(staging)
-    counted = {"n_links": links, "n_dois": staging.doi_files}
-    if not per_release:
+    counted = {} if links is None else {"n_links": links}
+    counted["n_dois"] = staging.doi_files
+    if links is None or not per_release:
         counted["n_releases"] = releases
     if mark_sole:
         counted["n_sharing"] = _sharing_files(staging)
@@ -154,8 +165,15 @@ def _counted_files(staging: Staging, links: DataFrame, per_release: bool, mark_s
     )
     if per_release:
         by_release = releases.groupBy("file_id", F.col("release_version").alias("source_release"))
-        counts = counts.join(choose(by_release.agg(F.count("*").alias("n_releases")).dropna()), "file_id")
-    return counts.where("n_links > 0 AND n_releases > 0")
+        chosen = choose(by_release.agg(F.count("*").alias("n_releases")).dropna())
+        counts = counts.drop("n_releases").join(chosen, "file_id")
+    return counts.where("n_releases > 0" if links is None else "n_links > 0 AND n_releases > 0")
+
+
+def _with_counted_links(facts: DataFrame, per_release: bool) -> DataFrame:
+    """The facts of the files that have links, with their number. The facts are already partitioned by file."""
+    of_file = Window.partitionBy("file_id", *(["source_release"] if per_release else []))
+    return facts.withColumn("n_links", F.count_if(F.col("kind") == _LINK).over(of_file)).where("n_links > 0")
 
 
 def _sharing_files(staging: Staging) -> DataFrame:

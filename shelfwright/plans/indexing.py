@@ -105,7 +105,9 @@ def release_backfill(
 def build_index(staging: Staging, index: StoredTable) -> None:
     """Write all documents under the current mapping. An earlier index serves until they are complete."""
     dropped = DroppedRows()
-    index.replace(conform(search_documents(file_facts(staging, mark_sole=True), dropped), DOCUMENT))
+    facts = file_facts(staging, mark_sole=True, store_links=False)
+    with hashing_small_partitions(index.spark):
+        index.replace(conform(search_documents(facts, dropped), DOCUMENT))
     index.annotate(**dropped.report())
 
 

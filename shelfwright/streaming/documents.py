@@ -14,6 +14,7 @@ from shelfwright.functions.versions import is_live, optional_version
 from shelfwright.operators.changes import change_set, due_sunset
 from shelfwright.operators.documents import for_publication, repository_documents, search_documents
 from shelfwright.operators.flat import file_facts
+from shelfwright.operators.joins import hashing_small_partitions
 from shelfwright.operators.participants import (
     CHANGE_ORDER,
     latest_changes,
@@ -122,8 +123,10 @@ def stream_participant_reindex(
             lambda: winners.merge(winning),
             lambda: participants.merge(*upserts_and_deletes(winning)),
         )
-        rebuilt = search_documents(file_facts(touched.replacing(participant=participants.read()), mark_sole=True))
-        index.merge(rebuilt, deletes=touched.data_file.select(F.col("dl_file_id").alias("doc_id")))
+        corrected = touched.replacing(participant=participants.read())
+        rebuilt = search_documents(file_facts(corrected, mark_sole=True, store_links=False))
+        with hashing_small_partitions(spark):
+            index.merge(rebuilt, deletes=touched.data_file.select(F.col("dl_file_id").alias("doc_id")))
 
     run_stream(stream, apply_changes, state, pace)
     return flatten(index.read())

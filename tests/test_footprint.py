@@ -11,7 +11,8 @@ from shelfwright.plans import exports, facets, indexing, inspection, logs, recov
 from shelfwright.sources.staging import read_staging
 from shelfwright.storage.scratch import scratch_scope
 from shelfwright.storage.workspace import Workspace
-from tests.support.catalogs import published, release
+from shelfwright.streaming.documents import stream_participant_reindex
+from tests.support.catalogs import at, published, release
 from tests.support.results import rows_of
 
 
@@ -74,6 +75,13 @@ def test_a_backfill_reads_staging_no_more_often_for_more_steps(spark, catalog, r
     assert 10_000 < records_read(lambda: rows_of(indexing.release_backfill(spark, data_dir, 1))) < 11_000
 
 
+def test_a_stream_of_corrections_reads_the_links_once_for_each_build(spark, catalog, records_read):
+    tables = {"file_participant": [(1, 1)] * 10_000, "participant_change": [(1, 1, at(0), False, b"10-2")]}
+    data_dir = catalog(**published("a") | tables)
+    # The first build, the search for the touched files and the rebuild.
+    assert 30_000 < records_read(lambda: rows_of(stream_participant_reindex(spark, data_dir))) < 31_000
+
+
 def scratch_files(spark):
     return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir())
 

@@ -6,8 +6,10 @@ import random
 import pytest
 
 from shelfwright.operators import scoping, screening
+from shelfwright.operators.flat import file_facts
 from shelfwright.operators.requests import ALL_FILES_PATH, ONE_RELEASE_PATH
 from shelfwright.plans import exports, indexing, recovery
+from shelfwright.sources.staging import read_staging
 from shelfwright.storage import table as table_module
 from shelfwright.storage.workspace import Workspace
 from shelfwright.streaming.documents import stream_participant_reindex
@@ -97,6 +99,12 @@ def test_a_correction_to_every_document_shuffles_none_of_them(spark, catalog, ti
     assert 0 < times < 2.5
 
 
+@pytest.mark.parametrize("per_release", [False, True])
+def test_links_counted_in_place_give_the_same_facts(spark, messy_dir, many_partitions, per_release):
+    staging = read_staging(spark, messy_dir)
+    assert_same_rows(file_facts(staging, per_release, store_links=False), file_facts(staging, per_release))
+
+
 def test_a_backfill_step_shuffles_only_its_own_files(spark, catalog, times_shuffled, monkeypatch):
     monkeypatch.setattr(scoping, "MAX_LISTED_KEYS", 0)
     monkeypatch.setattr(scoping, "MAX_BROADCAST_FILES", 0)
