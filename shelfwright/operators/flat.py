stream_release_documents: fold unshared files where they are joined

Symptom: Every half-built repository document was shuffled by public id, although most ids belong to one file whose facts already lie together.
Evidence: At 10 x sf0.1 the stream wrote and read 321 MB of shuffle, 175 MB of it in that one exchange, with 96 MB in its largest task.
Fix: Fold files that have their public id to themselves in place, and hash the small join sides of that stage. A Bloom filter of fixed size parts them from the others before the shuffle, so each file row is fetched once; index builds, backfills, replays and the participant stream share this split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 980 -> 734 s, shuffle 3.39 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.53 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 319 -> 138 MB; at 6 GB of input CPU 4484 -> 2303 s, shuffle 21.01 -> 11.76 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 9.00 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 979 -> 681 s, shuffle 3.03 -> 1.70 GB, spill 0.04 -> 0.00 GB, read 1.01 -> 1.47 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 539 -> 172 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.versions import is_live
 from shelfwright.operators.joins import skew_join
+from shelfwright.operators.screening import key_hash, screen_by_hash
 from shelfwright.schemas import FILE_FIELDS, METADATA_FIELDS, PARTICIPANT_FIELDS
 from shelfwright.sources.staging import Staging
 from shelfwright.storage.scratch import materialize
@@ -97,12 +98,20 @@ def file_facts(
     links = participant_links(staging).select("file_id", "participant_id", *participant_fields)
     # A participant's values repeat with every link, and compress in the shuffle only where those lie side by side.
     links = materialize(links) if store_links else links.sortWithinPartitions("participant_id")
-    counts = _counted_files(staging, links if store_links else None, per_release, mark_sole, choose_releases)
+    counts = _counted_files(staging, links if store_links else None, per_release, choose_releases)
     facts = skew_join(_unweighted_facts(staging, links), counts, "file_id")
     if not store_links:
         facts = _with_counted_links(facts, per_release)
+    if not mark_sole:
+        return _weighted_facts(facts, staging.data_file, per_release)
+    sole, sharing = (_weighted_facts(facts, files, per_release) for files in _sharing_files(staging))
+    return sole.withColumn("is_sole", F.lit(True)).union(sharing.withColumn("is_sole", F.lit(False)))
+
+
+def _weighted_facts(facts: DataFrame, files: DataFrame, per_release: bool) -> DataFrame:
+    """The counted facts of these files, with their files' values and ``n_rows``."""
     # The wide file rows come last and are shuffled once: both joins share a partitioning unless a hot file is split.
-    facts = facts.join(staging.data_file, "file_id")
+    facts = facts.join(files, "file_id")
     is_link, is_release = F.col("kind") == _LINK, F.col("kind") == _RELEASE
     if per_release:
         facts = facts.where(~is_release | (F.col("release.release_version") == F.col("source_release")))
@@ -120,7 +129,6 @@ def file_facts(
         n_rows.alias("n_rows"),
         is_link.alias("is_link"),
         is_release.alias("is_release"),
-        *([(F.col("n_sharing") == 0).alias("is_sole")] if mark_sole else []),
         "participant",
         F.when(is_release, F.struct("file_id", "release.*", *FILE_FIELDS)).alias("release"),
         F.coalesce(no_citation, "citation").alias("citation"),
@@ -146,17 +154,13 @@ def _unweighted_facts(staging: Staging, links: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [people, releases, citations])
 
 
-def _counted_files(
-    staging: Staging, links: DataFrame | None, per_release: bool, mark_sole: bool, choose: Choice
-) -> DataFrame:
+def _counted_files(staging: Staging, links: DataFrame | None, per_release: bool, choose: Choice) -> DataFrame:
     """Each ``file_id`` that has release rows, and ``links`` if those are given, with their numbers."""
     releases = classified_releases(staging)
     counted = {} if links is None else {"n_links": links}
     counted["n_dois"] = staging.doi_files
     if links is None or not per_release:
         counted["n_releases"] = releases
-    if mark_sole:
-        counted["n_sharing"] = _sharing_files(staging)
     tagged = [rows.select("file_id", F.lit(tag).alias("tag")) for tag, rows in enumerate(counted.values())]
     counts = (
         reduce(DataFrame.union, tagged)
@@ -176,8 +180,8 @@ def _with_counted_links(facts: DataFrame, per_release: bool) -> DataFrame:
     return facts.withColumn("n_links", F.count_if(F.col("kind") == _LINK).over(of_file)).where("n_links > 0")
 
 
-def _sharing_files(staging: Staging) -> DataFrame:
-    """All files that share their public id, and the rare ones that share only its hash."""
-    files = staging.data_file.dropna(subset="dl_file_id").select("file_id", F.xxhash64("dl_file_id").alias("hash"))
-    shared = files.groupBy("hash").count().where("count > 1")
-    return skew_join(files, shared, "hash", "left_semi")
+def _sharing_files(staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """The files that surely do not share their public id, and those that may. They part before any shuffle."""
+    key = ["dl_file_id"]
+    shared = staging.data_file.dropna(subset=key).groupBy(key_hash(key)).count().where("count > 1")
+    return screen_by_hash(staging.data_file, shared, key)

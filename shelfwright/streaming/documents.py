@@ -86,10 +86,11 @@ def stream_release_documents(
         labelled = optional_version(documents.notes.get("newest_release"))
         newest = _greater(labelled, newest_release(staging.replacing(ar_file_info=batch)))
         touched = _touched_by(batch.where(is_live()), staging.replacing(ar_file_info=releases.read()), documents)
-        upserts = repository_documents(file_facts(touched), F.lit(newest).cast(VERSION))
+        upserts = repository_documents(file_facts(touched, mark_sole=True), F.lit(newest).cast(VERSION))
         if labelled is not None and newest > labelled:
             upserts = upserts.unionByName(_unlabelled(documents.read(), except_for=touched))
-        documents.merge(upserts, newest_release=None if newest is None else str(newest))
+        with hashing_small_partitions(spark):
+            documents.merge(upserts, newest_release=None if newest is None else str(newest))
 
     run_stream(stream, add_releases, state, pace)
     return for_publication(documents.read())

@@ -8,14 +8,14 @@ import pytest
 from shelfwright.operators import scoping, screening
 from shelfwright.operators.flat import file_facts
 from shelfwright.operators.requests import ALL_FILES_PATH, ONE_RELEASE_PATH
-from shelfwright.plans import exports, indexing, recovery
+from shelfwright.plans import exports, exports_sql, indexing, recovery
 from shelfwright.sources.staging import read_staging
 from shelfwright.storage import table as table_module
 from shelfwright.storage.workspace import Workspace
-from shelfwright.streaming.documents import stream_participant_reindex
+from shelfwright.streaming.documents import stream_participant_reindex, stream_release_documents
 from tests.support.brute_force import Index
 from tests.support.catalogs import at, published, release
-from tests.support.results import assert_same_rows, rows_of, tuples_of
+from tests.support.results import assert_same_rows, rows_of, sql_rows, tuples_of
 
 N_FILES, TEXT_LENGTH = 400, 10_000
 IDS = [f"id-{number}" for number in range(N_FILES)]
@@ -105,6 +105,18 @@ def test_links_counted_in_place_give_the_same_facts(spark, messy_dir, many_parti
     assert_same_rows(file_facts(staging, per_release, store_links=False), file_facts(staging, per_release))
 
 
+def test_arriving_release_rows_shuffle_the_files_once(spark, catalog, times_shuffled):
+    data_dir = catalog(**long_named_files())
+    rows, times = times_shuffled(lambda: stream_release_documents(spark, data_dir))
+    assert {row["file_id"]: row["file_name"] for row in rows} == {doc_id: long_text(doc_id) for doc_id in IDS}
+    assert 0 < times < 1.5
+
+
+def test_release_documents_are_exact_however_full_the_filter(spark, messy_dir, many_partitions, monkeypatch):
+    monkeypatch.setattr(screening, "FILTER_WORDS", 1)
+    assert_same_rows(stream_release_documents(spark, messy_dir), sql_rows(messy_dir, exports_sql.EXPORTED_DOCUMENTS))
+
+
 def test_a_backfill_step_shuffles_only_its_own_files(spark, catalog, times_shuffled, monkeypatch):
     monkeypatch.setattr(scoping, "MAX_LISTED_KEYS", 0)
     monkeypatch.setattr(scoping, "MAX_BROADCAST_FILES", 0)
